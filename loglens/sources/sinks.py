@@ -42,25 +42,30 @@ def store_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     batch.drop("batch_id").write.mode("overwrite").parquet(f"{target}/batch_id={int(batch_id)}")
 
 
-def store_batches(batches: DataFrame, target: str) -> None:
+def store_batches(batches: DataFrame, target: str, block_size: int = 1000) -> None:
     """Store many batches at once, keyed by their ``batch_id`` column; a replayed batch keeps one copy.
 
-    Hashing on the batch id first puts each batch in one task, which also
-    satisfies the deduplication, so a single shuffle yields one file per batch.
+    Batches are grouped into blocks of ``block_size`` consecutive ids, one
+    folder per block, and every block written is replaced whole, so storing
+    the same batches again changes nothing.  Hashing on the block first puts
+    each block in one task, which also satisfies the deduplication: a single
+    shuffle yields one file per block.
     """
+    block = F.floor(F.col("batch_id") / F.lit(block_size)).cast("bigint").alias("batch_block")
     (
-        batches.repartition("batch_id")
+        batches.select("*", block)
+        .repartition("batch_block")
         .distinct()
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_block")
         .parquet(target)
     )
 
 
 def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read a batch-keyed store back, with ``batch_id`` typed by ``schema``."""
-    return spark.read.schema(schema).parquet(target)
+    """Read a batch-keyed store back (either layout), with ``batch_id`` typed by ``schema``."""
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
