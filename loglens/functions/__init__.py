@@ -1,6 +1,6 @@
 """Column expressions shared by batch and streaming jobs; all run inside the JVM."""
 
-from loglens.functions.ip import MAX_IPV4, ip_sort_key, ip_to_number, mask_ip
+from loglens.functions.ip import MAX_IPV4, ip_sort_key, ip_to_number, is_dotted_quad, mask_ip
 from loglens.functions.parse import (
     MESSAGE_FIELDS,
     MESSAGE_SCHEMA,
@@ -22,6 +22,7 @@ __all__ = [
     "encode_event_json",
     "ip_sort_key",
     "ip_to_number",
+    "is_dotted_quad",
     "mask_ip",
     "normalize_cik",
     "parse_event_json",

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated groups of one to three ASCII digits, anchored at the very end.
-DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
+# One to three ASCII digits with a value of 0-255 (leading zeros allowed).
+OCTET = r"(?:[0-9]{1,2}|[01][0-9]{2}|2[0-4][0-9]|25[0-5])"
+# Exactly four such groups separated by dots, anchored at the very end of the text.
+DOTTED_QUAD = rf"^{OCTET}\.{OCTET}\.{OCTET}\.{OCTET}\z"
 MAX_IPV4 = 2**32 - 1
 
 
@@ -25,19 +27,27 @@ def mask_ip(ip: Column | str) -> Column:
     return F.when(F.instr(ip, ".") > 0, F.concat(kept, F.lit("0"))).otherwise(ip)
 
 
+def is_dotted_quad(ip: Column | str) -> Column:
+    """True for exactly four groups of 1-3 ASCII digits, each 0-255 (a valid IPv4 text).
+
+    One regular-expression match; cheaper than the number itself, so filters
+    that only need validity should use this.
+    """
+    return _col(ip).rlike(DOTTED_QUAD)
+
+
 def ip_to_number(ip: Column | str) -> Column:
     """Dotted IPv4 text to its 32-bit number as BIGINT; null for anything malformed.
 
-    Exactly four groups of 1-3 ASCII digits, each 0-255, are required.
+    Exactly four groups of 1-3 ASCII digits, each 0-255, are required.  The text
+    is split once (shared by the four octets within a projection) and only
+    validated text is converted.
     """
     ip = _col(ip)
     parts = F.split(ip, r"\.")
-    octets = [F.get(parts, i).cast("bigint") for i in range(4)]
+    octets = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     number = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    valid = ip.rlike(DOTTED_QUAD)
-    for o in octets:
-        valid = valid & (o <= 255)
-    return F.when(valid, number)
+    return F.when(is_dotted_quad(ip), number)
 
 
 def ip_sort_key(ip_num: Column | str) -> Column:

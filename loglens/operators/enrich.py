@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import broadcast_if_small
+from loglens.session import broadcast_if_small, cached_lookup
 
 # The lookup is a reference table; above this many ids the join shuffles instead.
 MAX_BROADCAST_COMPANIES = 5_000_000
@@ -38,4 +38,4 @@ def enrich_company(
 
 def prepared_company_lookup(companies: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_COMPANIES) -> DataFrame:
     """The deduplicated lookup, size-checked and hinted once, for reuse across micro-batches."""
-    return broadcast_if_small(company_lookup(companies).cache(), max_broadcast_rows)
+    return cached_lookup(company_lookup(companies), max_broadcast_rows)

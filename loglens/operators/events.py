@@ -9,6 +9,7 @@ from loglens.functions import (
     WIRE_FIELDS,
     encode_event_json,
     ip_to_number,
+    is_dotted_quad,
     mask_ip,
     normalize_cik,
     parse_event_json,
@@ -67,10 +68,13 @@ def clean_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     ('bad_ip' or 'bad_time'), so bad input is inspected instead of vanishing.
     """
     typed = typed_requests(raw, keep=("ip", "date", "time"))
-    clean = typed.where(F.col("ip_num").isNotNull() & F.col("ts").isNotNull()).select(
+    # Validity of the address is tested by its pattern alone: filters are not
+    # shared with the projection, and the pattern is the cheap half of the number.
+    has_ip = is_dotted_quad("ip")
+    clean = typed.where(has_ip & F.col("ts").isNotNull()).select(
         "ip", "ip_num", "date", "ts", "cik", "code", "crawler"
     )
-    reason = F.when(F.col("ip_num").isNull(), F.lit("bad_ip")).when(F.col("ts").isNull(), F.lit("bad_time"))
+    reason = F.when(~has_ip, F.lit("bad_ip")).when(F.col("ts").isNull(), F.lit("bad_time"))
     quarantine = typed.where(reason.isNotNull()).select(
         F.col("raw_ip").alias("ip"), F.col("raw_date").alias("date"), F.col("raw_time").alias("time"),
         reason.alias("reason"),

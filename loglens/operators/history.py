@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions import is_dotted_quad
 from loglens.session import broadcast_if_small
 
 MAX_BROADCAST_REGION_IDS = 5_000_000
@@ -16,8 +17,10 @@ def rollup_requests(requests: DataFrame, grain: str) -> DataFrame:
     """Requests per address number and time grain ('second' or 'day').
 
     req_count counts non-null codes (0 when none), code is the largest code.
-    Rows without an address number or timestamp are left out.  The region is
-    attached afterwards, once per group rather than once per request.
+    Rows without an address number or timestamp are left out, tested on the
+    address pattern: a filter does not share work with the projection, and the
+    pattern is the cheap half of the number.  The region is attached
+    afterwards, once per group rather than once per request.
     """
     if grain == "second":
         bucket = F.date_trunc("second", F.col("ts")).alias("start")
@@ -25,8 +28,9 @@ def rollup_requests(requests: DataFrame, grain: str) -> DataFrame:
         bucket = F.to_date(F.col("ts")).alias("day")
     else:
         raise ValueError(f"unknown grain {grain!r}")
+    has_ip = is_dotted_quad("ip") if "ip" in requests.columns else F.col("ip_num").isNotNull()
     return (
-        requests.where(F.col("ip_num").isNotNull() & F.col("ts").isNotNull())
+        requests.where(has_ip & F.col("ts").isNotNull())
         .groupBy("ip_num", bucket)
         .agg(F.count("code").alias("req_count"), F.max("code").alias("code"))
     )

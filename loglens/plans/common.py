@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators.enrich import prepared_company_lookup
 from loglens.operators.events import typed_requests
 from loglens.operators.lookup import MAX_BROADCAST_INDEX_ROWS, floor_index, region_index
-from loglens.session import broadcast_if_small, cut_lineage, read_table, use_utc
+from loglens.session import read_table, use_utc, cached_lookup
 
 
 def start(spark: SparkSession) -> None:
@@ -21,15 +21,13 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared_region_index(spark: SparkSession, root: str) -> DataFrame:
-    """The geolocation index of the range table, materialised once and size-checked for broadcast."""
-    index = cut_lineage(region_index(read_table(spark, root, "ip_ranges")))
-    return broadcast_if_small(index, MAX_BROADCAST_INDEX_ROWS)
+    """The geolocation index of the range table, built once per job and size-checked for broadcast."""
+    return cached_lookup(region_index(read_table(spark, root, "ip_ranges")), MAX_BROADCAST_INDEX_ROWS)
 
 
 def prepared_floor_index(spark: SparkSession, root: str) -> DataFrame:
-    """The lower-bound (floor) index of the range table, materialised once and size-checked."""
-    index = cut_lineage(floor_index(read_table(spark, root, "ip_ranges")))
-    return broadcast_if_small(index, MAX_BROADCAST_INDEX_ROWS)
+    """The lower-bound (floor) index of the range table, built once per job and size-checked."""
+    return cached_lookup(floor_index(read_table(spark, root, "ip_ranges")), MAX_BROADCAST_INDEX_ROWS)
 
 
 def companies(spark: SparkSession, root: str) -> DataFrame:

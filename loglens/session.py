@@ -72,6 +72,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def cached_lookup(df: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Materialise a derived lookup in memory once, and hint a broadcast if its exact size allows.
+
+    Lookups built here (range indexes, deduplicated names) have short lineage, a
+    scan of one reference table, so a lost cached block is simply rebuilt.
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_broadcast_rows else cached
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
