@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "median_marker_size": geo.median_marker_size,
     "approx_median_marker_size": geo.approx_median_marker_size,
     "live_map_payload": geo.live_map_payload,
+    "live_map_json": geo.live_map_json,
     "weekly_place_totals": geo.weekly_place_totals,
     "heatmap_points": geo.heatmap_points,
     "weekly_heatmap": geo.weekly_heatmap,
@@ -74,6 +75,7 @@ JOBS: dict[str, Job] = {
     "list_orphan_regions": history.list_orphan_regions,
     "key_violations": history.key_violations,
     "load_serving_tables": history.load_serving_tables,
+    "serving_violations": history.serving_table_violations,
     # Lookups and archives.
     "scan_companies": lookups.scan_companies,
     "scan_ip_ranges": lookups.scan_ip_ranges,

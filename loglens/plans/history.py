@@ -209,6 +209,12 @@ def serving_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return result
 
 
+def serving_table_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key and not-null violations of every serving table, in one report."""
+    common.start(spark)
+    return serving_violations({name: read_table(spark, root, name) for name in SERVING_KEYS})
+
+
 def load_serving_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Create or replace the serving tables and report how many rows each received.
 

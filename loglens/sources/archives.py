@@ -48,27 +48,40 @@ def _split(line: str) -> list[str | None]:
     return fields + [None] * (len(LOG_COLUMNS) - len(fields))
 
 
-def _member_lines(content: bytes, member: str) -> tuple[list[str] | None, str | None]:
+def _member_lines(content: bytes, member: str) -> tuple[Iterator[str] | None, str | None]:
+    """The member's data lines (header and copies of it skipped), read lazily; or the problem."""
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            if member not in zf.namelist():
-                return None, "missing_member"
-            text = zf.read(member).decode("utf-8", errors="replace")
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        if member not in archive.namelist():
+            return None, "missing_member"
+        stream = io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace", newline="")
     except (zipfile.BadZipFile, EOFError, OSError, ValueError, zipfile.LargeZipFile):
         return None, "unreadable_archive"
-    lines = text.splitlines()
-    if not lines:
-        return [], None
-    header = lines[0]
-    return [ln for ln in lines[1:] if ln != header], None
+
+    def lines() -> Iterator[str]:
+        with archive, stream:
+            header = None
+            for raw_line in stream:
+                line = raw_line.rstrip("\r\n")
+                if header is None:
+                    header = line
+                elif line != header:
+                    yield line
+
+    return lines(), None
 
 
 def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for url, member, content in zip(batch["url"], batch["member"], batch["content"]):
             lines, _ = _member_lines(content, member)
-            for start in range(0, len(lines or []), CHUNK_LINES):
-                chunk = [[url, *_split(ln)] for ln in lines[start : start + CHUNK_LINES]]
+            chunk: list[list[str | None]] = []
+            for line in lines or []:
+                chunk.append([url, *_split(line)])
+                if len(chunk) >= CHUNK_LINES:
+                    yield pd.DataFrame(chunk, columns=["url", *LOG_COLUMNS])
+                    chunk = []
+            if chunk:
                 yield pd.DataFrame(chunk, columns=["url", *LOG_COLUMNS])
 
 

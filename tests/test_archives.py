@@ -36,3 +36,30 @@ def test_unpack_skips_headers_and_reports_problems(spark):
     assert (b.cik, b.code, b.browser, b.crawler) == (None, "404.0", None, "1.0")
     problems = sorted((r.url.rsplit("/", 1)[1], r.problem) for r in archive_problems(listing).collect())
     assert problems == [("log20170625.zip", "unreadable_archive"), ("log20170626.zip", "missing_member")]
+
+
+def test_ingest_equals_plain_unzip_of_real_archives(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    from loglens.plans.landing import ingest_log_archives
+
+    root = data_dir / "sf0.001"
+    listing = pq.read_table(root / "log_archives.parquet").to_pylist()
+    expected = []
+    for url in sorted({r["url"] for r in listing}):
+        row = min((r for r in listing if r["url"] == url), key=lambda r: r["path"])
+        member = url.rsplit("/", 1)[1].split(".", 1)[0] + ".csv"
+        try:
+            with zipfile.ZipFile(io.BytesIO(row["content"])) as zf:
+                if member not in zf.namelist():
+                    continue
+                lines = zf.read(member).decode("utf-8").splitlines()
+        except zipfile.BadZipFile:
+            continue
+        for line in lines[1:]:
+            if line == lines[0]:
+                continue
+            fields = [f if f != "" else None for f in line.split(",")][:15]
+            expected.append((url, *(fields + [None] * (15 - len(fields)))))
+    got = [tuple(r) for r in ingest_log_archives(spark, str(root)).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

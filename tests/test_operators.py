@@ -162,3 +162,28 @@ def test_branches_ignore_case_and_spaces(spark):
     got = sorted((r.company or "", r.state or "", r.n_branches) for r in branches_by_state(df).collect())
     assert got == [("", "", 1), ("ABC BANK", "OHIO", 2)]
     assert branches_by_state(df, company=" abc bank").count() == 1
+
+
+def test_map_json_round_trips_the_payload(spark):
+    import json
+
+    geo_counts = spark.createDataFrame(
+        [(dt.date(2017, 6, 24), "Chile", None, 3), (dt.date(2017, 6, 24), "Atlantis", None, 1)],
+        "day date, country string, state string, req_count bigint",
+    )
+    places = spark.createDataFrame([(1, "country", "Chile", -70.0, -30.0)], "seq bigint, level string, name string, lon double, lat double")
+    payload = geo.live_map_payload(geo.attach_coordinates(geo.resolve_place(geo_counts), geo.load_gazetteer(places)))
+    doc = json.loads(geo.map_payload_json(payload).first().json)
+    assert [m["name"] for m in doc["markers"]] == ["Chile"]
+    assert [line["from_name"] for line in doc["lines"]] == ["Chile", geo.HOME_COUNTRY]
+    assert doc["symbol_size"] == 6.0 and doc["hub"]["name"] == "New York"
+
+
+def test_serving_violations_cover_every_table(spark):
+    from loglens.plans.history import serving_violations
+
+    ranges = spark.createDataFrame([(1, 0, 5), (1, 6, 9)], "region_id bigint, lo bigint, hi bigint")
+    companies = spark.createDataFrame([("1", "A"), (None, "B")], "cik string, name string")
+    report = serving_violations({"ip_ranges": ranges, "companies": companies})
+    got = sorted((r.table, r.key, r.rule, r.n_rows) for r in report.collect())
+    assert got == [("companies", "{}", "null_cik", 1), ("ip_ranges", '{"region_id":1}', "duplicate_key", 2)]
