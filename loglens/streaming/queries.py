@@ -36,9 +36,11 @@ LATE_REPORT_SCHEMA = T.StructType(
 )
 
 
-def captured_topic(spark: SparkSession, root: str, max_files_per_trigger: int | None = None, name: str = "wire_events") -> DataFrame:
-    """The captured messages under ``root`` as a stream (files named ``<name>.parquet``)."""
-    options = {"pathGlobFilter": f"{name}.parquet"}
+def captured_topic(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, pattern: str = "wire_events.parquet"
+) -> DataFrame:
+    """The captured messages under ``root`` as a stream (files whose names match ``pattern``)."""
+    options = {"pathGlobFilter": pattern}
     if max_files_per_trigger:
         options["maxFilesPerTrigger"] = str(max_files_per_trigger)
     return read_event_stream(spark, "parquet", path=root, options=options)
@@ -90,12 +92,24 @@ def stream_count_updates(spark: SparkSession, root: str) -> DataFrame:
     return jobs.request_count_updates(spark, out)
 
 
-def stream_late_data(spark: SparkSession, root: str, max_files_per_trigger: int = 1, watermark: str = "1 second") -> DataFrame:
-    """Run the counting stream with its watermark and report, per batch, how many rows came too late."""
+def stream_late_data(
+    spark: SparkSession,
+    root: str,
+    topic_folder: str | None = None,
+    pattern: str = "wire_events.parquet",
+    max_files_per_trigger: int = 1,
+    watermark: str = "1 second",
+) -> DataFrame:
+    """Run the counting stream with its watermark and report, per batch, how many rows came too late.
+
+    Messages are read from ``topic_folder`` (default ``root``), one file per
+    micro-batch in file order; lookups come from ``root``.  A row is late when
+    its event time is older than the watermark left by the previous batch.
+    """
     common.start(spark)
     out, checkpoint = _folders(spark, "late-data")
     query = jobs.run_request_counts(
-        captured_topic(spark, root, max_files_per_trigger),
+        captured_topic(spark, topic_folder or root, max_files_per_trigger, pattern),
         common.companies(spark, root),
         common.prepared_region_index(spark, root),
         out,
