@@ -11,6 +11,8 @@ per-row deduplication (and no shuffle of the probe side) is needed.
 All preparation runs on the range table, never on the requests, and needs no
 global sort: orders are taken within a prefix bucket, and the only cross-bucket
 step runs over one row per bucket (at most ``2**(32 - bucket_bits)`` rows).
+Overlaps are resolved through aligned power-of-two blocks, so the work stays
+linear in the table size however deeply ranges nest.
 """
 
 from __future__ import annotations
@@ -28,8 +30,68 @@ MAX_BROADCAST_INDEX_ROWS = 2_000_000
 REGION_FIELDS = ("region_id", "country", "state", "city")
 
 
-def _bucket_start(b: Column, bits: int) -> Column:
-    return F.shiftleft(b, bits)
+# Block sizes of the dyadic decomposition: 2**0 .. 2**32 addresses.
+LEVELS = 33
+
+
+def _block_size(level: Column) -> Column:
+    """2**level as BIGINT; divisions by it are exact in double for addresses below 2**53."""
+    return F.pow(F.lit(2.0), level).cast("bigint")
+
+
+def explode_dyadic_blocks(df: DataFrame, lo: str, hi: str) -> DataFrame:
+    """One row per canonical aligned block covering [lo, hi], with columns ``level`` and ``block``.
+
+    Block ``k`` at level ``l`` is addresses [k * 2**l, (k + 1) * 2**l).  A block is
+    in the cover when it lies inside the range and its parent does not, which
+    leaves at most two per level (one at each edge), so a range has at most 66.
+    Every address of the range lies in exactly one of them.  Levels are rows,
+    so the arithmetic stays in generated code.
+    """
+    per_level = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+    size = _block_size(F.col("level"))
+    first = F.floor((F.col(lo) + size - 1) / size).cast("bigint")
+    stop = F.floor((F.col(hi) + 1) / size).cast("bigint")
+    left = F.when((F.pmod(first, F.lit(2)) == 1) & (first + 1 <= stop), first)
+    right = F.when((F.pmod(stop - 1, F.lit(2)) == 0) & (stop - 1 >= first), stop - 1)
+    return per_level.withColumn("block", F.explode(F.array(left, right))).where(F.col("block").isNotNull())
+
+
+def explode_ancestor_blocks(df: DataFrame, point: str) -> DataFrame:
+    """One row per aligned block containing ``point`` (33, one per level): columns ``level``, ``block``."""
+    per_level = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+    return per_level.withColumn("block", F.floor(F.col(point) / _block_size(F.col("level"))).cast("bigint"))
+
+
+def _next_value(values: DataFrame, col: str, bits: int) -> DataFrame:
+    """Add ``_next``: the next larger value of ``col`` over the whole (distinct) column, or null.
+
+    Ordered within prefix buckets; the step across buckets runs over one row
+    per bucket, so no global sort of the values is needed.
+    """
+    keyed = values.withColumn("_b", F.shiftright(col, bits))
+    firsts = keyed.groupBy("_b").agg(F.min(col).alias("_first"))
+    across = Window.orderBy("_b")
+    firsts = firsts.select("_b", F.lead("_first").over(across).alias("_next_first"))
+    within = Window.partitionBy("_b").orderBy(col)
+    return keyed.join(firsts, "_b").select(
+        *values.columns, F.coalesce(F.lead(col).over(within), F.col("_next_first")).alias("_next")
+    )
+
+
+def _explode_to_buckets(segments: DataFrame, bits: int) -> DataFrame:
+    """Cut disjoint segments ``_ix_lo.._ix_hi`` at prefix buckets: one index row per bucket touched."""
+    return segments.withColumn(
+        "_ix_b", F.explode(F.sequence(F.shiftright("_ix_lo", bits), F.shiftright("_ix_hi", bits)))
+    )
+
+
+def valid_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges that cover at least one IPv4 address, with bounds clipped to the address space."""
+    return ranges.where(
+        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))
+        & (F.col("hi") >= 0) & (F.col("lo") <= MAX_IPV4)
+    ).withColumns({"_clo": F.greatest(F.col("lo"), F.lit(0)), "_chi": F.least(F.col("hi"), F.lit(MAX_IPV4))})
 
 
 def region_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
@@ -37,57 +99,38 @@ def region_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> D
 
     Where ranges overlap, the winner is the one with the largest ``lo``, then the
     smallest ``region_id``.  Ranges with inverted or missing bounds cover nothing.
+
+    Segment boundaries are the range boundaries (``lo`` and ``hi + 1``), and
+    coverage is constant on a segment, so the winner at its first address holds
+    throughout.  That winner is found without comparing ranges with each other:
+    each range is split into aligned power-of-two blocks (:func:`explode_dyadic_blocks`)
+    and only the best range per block is kept; a point then meets the at most 33
+    blocks containing it by an equi-join.  Work grows with the table size times
+    the address width, whatever the overlap or nesting.
     Columns: ``_ix_b, _ix_lo, _ix_hi, region_id, country, state, city``.
     """
-    bits = bucket_bits
-    width = 1 << bits
-    valid = ranges.where(
-        F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi"))
-        & (F.col("hi") >= 0) & (F.col("lo") <= MAX_IPV4)
-    ).select(
-        *REGION_FIELDS,
-        F.col("lo"),
-        F.col("hi"),
-        F.greatest(F.col("lo"), F.lit(0)).alias("_clo"),
-        F.least(F.col("hi"), F.lit(MAX_IPV4)).alias("_chi"),
+    valid = valid_ranges(ranges)
+    order = F.struct(
+        F.col("lo").alias("lo"), (-F.col("region_id")).alias("neg_id"), *[F.col(c).alias(c) for c in REGION_FIELDS]
     )
-    spans = valid.withColumn(
-        "_ix_b", F.explode(F.sequence(F.shiftright("_clo", bits), F.shiftright("_chi", bits)))
+    best_per_block = (
+        explode_dyadic_blocks(valid.select("_clo", "_chi", order.alias("w")), "_clo", "_chi")
+        .groupBy("level", "block")
+        .agg(F.max("w").alias("w"))
     )
-    bstart = _bucket_start(F.col("_ix_b"), bits)
-    bend = bstart + (width - 1)
-    # Every range boundary inside a bucket, plus the bucket start for ranges entering it.
     points = (
-        spans.select(
-            "_ix_b",
-            F.explode(
-                F.array(F.greatest(F.col("_clo"), bstart), F.when(F.col("_chi") < bend, F.col("_chi") + 1))
-            ).alias("_p"),
-        )
-        .where(F.col("_p").isNotNull())
+        valid.select(F.explode(F.array(F.col("_clo"), F.col("_chi") + 1)).alias("_p"))
+        .where(F.col("_p") <= MAX_IPV4)
         .distinct()
     )
-    in_bucket = Window.partitionBy("_ix_b").orderBy("_p")
-    segments = points.select(
-        "_ix_b",
+    at_point = explode_ancestor_blocks(points, "_p")
+    winners = at_point.join(best_per_block, ["level", "block"]).groupBy("_p").agg(F.max("w").alias("w"))
+    segments = _next_value(points, "_p", bucket_bits).join(winners, "_p").select(
         F.col("_p").alias("_ix_lo"),
-        F.coalesce(F.lead("_p").over(in_bucket) - 1, bend).alias("_ix_hi"),
-    )
-    # Coverage is constant on a segment, so the winner at its first address holds throughout.
-    s = segments.alias("s")
-    r = spans.alias("r")
-    covering = s.join(
-        r, (F.col("s._ix_b") == F.col("r._ix_b")) & F.col("s._ix_lo").between(F.col("r.lo"), F.col("r.hi"))
+        F.coalesce(F.col("_next") - 1, F.lit(MAX_IPV4)).alias("_ix_hi"),
+        *[F.col(f"w.{c}").alias(c) for c in REGION_FIELDS],
     )
-    best = F.max(
-        F.struct(
-            F.col("r.lo").alias("lo"),
-            (-F.col("r.region_id")).alias("neg_id"),
-            *[F.col(f"r.{c}").alias(c) for c in REGION_FIELDS],
-        )
-    ).alias("w")
-    winners = covering.groupBy(F.col("s._ix_b"), F.col("s._ix_lo"), F.col("s._ix_hi")).agg(best)
-    return winners.select("_ix_b", "_ix_lo", "_ix_hi", *[F.col(f"w.{c}").alias(c) for c in REGION_FIELDS])
+    return _explode_to_buckets(segments, bucket_bits).select("_ix_b", "_ix_lo", "_ix_hi", *REGION_FIELDS)
 
 
 def floor_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:

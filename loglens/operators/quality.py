@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import MAX_IPV4
+from loglens.operators.lookup import explode_ancestor_blocks, explode_dyadic_blocks, valid_ranges
 
 
 def key_violations(df: DataFrame, key: list[str], required: list[str]) -> DataFrame:
@@ -26,36 +27,33 @@ def key_violations(df: DataFrame, key: list[str], required: list[str]) -> DataFr
     )
 
 
-def validate_ip_ranges(ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
+def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     """Problems of the range table: inverted bounds and overlapping pairs.
 
     An overlapping pair (A, B) is reported once, with A ordered first by (lo,
-    region_id).  It is found in the address bucket of B.lo, which A must also
-    touch, so the self-join is an equi-join on the bucket and no pair is
-    emitted twice.
+    region_id).  With that order the two overlap exactly when A covers B.lo, so
+    each range is split into aligned power-of-two blocks and each B.lo meets the
+    33 blocks containing it by an equi-join: every covering A is found exactly
+    once and no other pair is ever formed.  Overlaps are looked for within the
+    IPv4 address space, where lookups happen.
     """
     inverted = ranges.where(F.col("lo") > F.col("hi")).select(
         "region_id", F.lit("inverted").alias("rule"), F.lit(None).cast("bigint").alias("other_region_id")
     )
-    ok = ranges.where(F.col("lo") <= F.col("hi")).select("region_id", "lo", "hi")
-    a = ok.withColumn(
-        "_b",
-        F.explode(
-            F.sequence(
-                F.shiftright(F.greatest("lo", F.lit(0)), bucket_bits),
-                F.shiftright(F.least("hi", F.lit(MAX_IPV4)), bucket_bits),
-            )
+    covers = explode_dyadic_blocks(
+        valid_ranges(ranges).select(F.col("region_id").alias("a_id"), F.col("lo").alias("a_lo"), "_clo", "_chi"),
+        "_clo",
+        "_chi",
+    ).select("a_id", "a_lo", "level", "block")
+    starts = explode_ancestor_blocks(
+        ranges.where((F.col("lo") <= F.col("hi")) & F.col("lo").between(0, MAX_IPV4)).select(
+            F.col("region_id").alias("b_id"), F.col("lo").alias("b_lo")
         ),
-    ).alias("a")
-    b = ok.withColumn("_b", F.shiftright(F.greatest("lo", F.lit(0)), bucket_bits)).alias("b")
-    before = (F.col("a.lo") < F.col("b.lo")) | (
-        (F.col("a.lo") == F.col("b.lo")) & (F.col("a.region_id") < F.col("b.region_id"))
-    )
-    cond = (F.col("a._b") == F.col("b._b")) & before & (F.col("a.hi") >= F.col("b.lo"))
-    overlaps = a.join(b, cond).select(
-        F.col("a.region_id").alias("region_id"),
-        F.lit("overlap").alias("rule"),
-        F.col("b.region_id").alias("other_region_id"),
+        "b_lo",
+    ).select("b_id", "b_lo", "level", "block")
+    before = (F.col("a_lo") < F.col("b_lo")) | ((F.col("a_lo") == F.col("b_lo")) & (F.col("a_id") < F.col("b_id")))
+    overlaps = covers.join(starts, ["level", "block"]).where(before).select(
+        F.col("a_id").alias("region_id"), F.lit("overlap").alias("rule"), F.col("b_id").alias("other_region_id")
     )
     return inverted.unionByName(overlaps)
 

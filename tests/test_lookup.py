@@ -86,3 +86,32 @@ def test_probe_plan_is_an_equi_join_without_python(spark):
     assert "BroadcastHashJoin" in plan
     assert "NestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.integers(0, 2**32 - 1), st.integers(0, 2**32 - 1))
+def test_dyadic_blocks_tile_the_range_exactly(spark, a, b):
+    from loglens.operators.lookup import explode_dyadic_blocks
+
+    lo, hi = min(a, b), max(a, b)
+    df = spark.createDataFrame([(lo, hi)], "lo bigint, hi bigint")
+    blocks = sorted(
+        (r.block << r.level, ((r.block + 1) << r.level) - 1) for r in explode_dyadic_blocks(df, "lo", "hi").collect()
+    )
+    assert blocks[0][0] == lo and blocks[-1][1] == hi
+    assert all(x[1] + 1 == y[0] for x, y in zip(blocks, blocks[1:]))
+    assert len(blocks) <= 66
+
+
+@settings(max_examples=15, deadline=None)
+@given(ranges_strategy)
+def test_overlap_pairs_equal_brute_force(spark, spans):
+    from loglens.operators.quality import validate_ip_ranges
+
+    ranges = [(i, lo, lo + width, "c", None, None) for i, (lo, width) in enumerate(spans)]
+    expected = sorted(
+        (a[0], b[0]) for a in ranges for b in ranges
+        if (a[1], a[0]) < (b[1], b[0]) and a[2] >= b[1] and b[2] >= a[1]
+    )
+    got = sorted((r.region_id, r.other_region_id) for r in validate_ip_ranges(spark.createDataFrame(ranges, RANGE_SCHEMA)).collect())
+    assert got == expected
