@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import (
@@ -110,24 +110,17 @@ def decode_events(wire: DataFrame, keep: tuple[str, ...] = ("topic", "partition"
     )
 
 
-def _all_null(cols: list[Column]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & c.isNull()
-    return cond
-
-
 def quarantine_bad_events(wire: DataFrame) -> DataFrame:
     """Messages that cannot become events, with the first reason that applies.
 
-    'unparseable': no field could be read; 'missing_field': ip, date or time is
-    absent; 'bad_time': date and time do not form a timestamp.
+    'unparseable': the value is not a JSON object; 'missing_field': ip, date or
+    time is absent or null; 'bad_time': date and time do not form a timestamp.
     """
     keep = ("topic", "partition", "offset", "value")
     fields = message_fields(wire, keep)
-    names = ["ip", "date", "time", "cik", "code", "crawler"]
+    is_object = F.from_json(F.col("value").cast("string"), "map<string,string>").isNotNull()
     reason = (
-        F.when(_all_null([F.col(n) for n in names]), F.lit("unparseable"))
+        F.when(~is_object, F.lit("unparseable"))
         .when(F.col("ip").isNull() | F.col("date").isNull() | F.col("time").isNull(), F.lit("missing_field"))
         .when(parse_event_time("date", "time").isNull(), F.lit("bad_time"))
     )

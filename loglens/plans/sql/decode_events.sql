@@ -4,7 +4,7 @@ WITH msg AS (
     FROM (SELECT *, decode(value) AS v FROM wire_events)
 ),
 fields AS (
-    SELECT topic, "partition", "offset", value,
+    SELECT topic, "partition", "offset", value, j,
            json_extract_string(j, '$.ip') AS ip, json_extract_string(j, '$.date') AS date,
            json_extract_string(j, '$.time') AS time, json_extract_string(j, '$.cik') AS cik,
            json_extract_string(j, '$.code') AS code, json_extract_string(j, '$.crawler') AS crawler

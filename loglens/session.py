@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder already set on the
-    context).  Jobs never fall back to a machine-local folder: on a cluster that
-    would lose data with the executor.
+    context).  Only a local-mode session without one gets a private folder; on a
+    cluster the jobs refuse to fall back to machine-local storage, which would
+    lose data with the executor.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a private folder serves.
+        root = tempfile.mkdtemp(prefix="loglens-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running loglens jobs"

@@ -187,3 +187,17 @@ def test_serving_violations_cover_every_table(spark):
     report = serving_violations({"ip_ranges": ranges, "companies": companies})
     got = sorted((r.table, r.key, r.rule, r.n_rows) for r in report.collect())
     assert got == [("companies", "{}", "null_cik", 1), ("ip_ranges", '{"region_id":1}', "duplicate_key", 2)]
+
+
+def test_quarantine_reasons(spark):
+    from loglens.operators.events import quarantine_bad_events
+
+    # Made-up topic messages: broken JSON, a non-object, an empty object, a bad time and a good one.
+    values = ["{bad", "[1]", "{}", '{"ip": "1.2.3.0", "date": "2017-06-24", "time": "25:00:00"}',
+              '{"ip": "1.2.3.0", "date": "2017-06-24", "time": "01:00:00"}', None]
+    wire = spark.createDataFrame(
+        [("t", 0, i, v.encode() if v else None) for i, v in enumerate(values)],
+        "topic string, partition int, offset bigint, value binary",
+    )
+    got = {r.offset: r.reason for r in quarantine_bad_events(wire).collect()}
+    assert got == {0: "unparseable", 1: "unparseable", 2: "missing_field", 3: "bad_time", 5: "unparseable"}
