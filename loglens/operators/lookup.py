@@ -24,6 +24,9 @@ from loglens.functions import MAX_IPV4
 from loglens.session import broadcast_if_small
 
 DEFAULT_BUCKET_BITS = 16
+# Prefixes holding more segments than this are indexed at the finer prefix instead.
+DENSE_SEGMENTS = 64
+FINE_BUCKET_BITS = 8
 # Above this many index rows the probe falls back from a broadcast to a shuffle join.
 MAX_BROADCAST_INDEX_ROWS = 2_000_000
 
@@ -79,11 +82,47 @@ def _next_value(values: DataFrame, col: str, bits: int) -> DataFrame:
     )
 
 
-def _explode_to_buckets(segments: DataFrame, bits: int) -> DataFrame:
-    """Cut disjoint segments ``_ix_lo.._ix_hi`` at prefix buckets: one index row per bucket touched."""
-    return segments.withColumn(
-        "_ix_b", F.explode(F.sequence(F.shiftright("_ix_lo", bits), F.shiftright("_ix_hi", bits)))
+def bucket_segments(
+    segments: DataFrame,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    fine_bits: int = FINE_BUCKET_BITS,
+    dense_segments: int = DENSE_SEGMENTS,
+) -> DataFrame:
+    """Key disjoint segments ``_ix_lo.._ix_hi`` by address prefix for the probe's equi-join.
+
+    A segment gets one index row per prefix bucket it touches (``_ix_level`` 0,
+    ``_ix_key`` = address >> ``bucket_bits``).  A bucket holding more than
+    ``dense_segments`` segments would make every probe into it compare that
+    many rows, so its segments are keyed by the finer prefix instead
+    (``_ix_level`` 1, key = address >> ``fine_bits``), which bounds the
+    comparisons by the size of a fine bucket.  The number of buckets, and
+    hence of dense ones, is bounded by the address space.
+    """
+    coarse = segments.withColumn(
+        "_ix_b", F.explode(F.sequence(F.shiftright("_ix_lo", bucket_bits), F.shiftright("_ix_hi", bucket_bits)))
+    )
+    dense = F.broadcast(
+        coarse.groupBy("_ix_b").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > dense_segments).select("_ix_b")
+    )
+    payload = [c for c in segments.columns if not c.startswith("_ix_")]
+    sparse_rows = coarse.join(dense, "_ix_b", "left_anti").select(
+        F.lit(0).alias("_ix_level"), F.col("_ix_b").alias("_ix_key"), "_ix_lo", "_ix_hi", *payload
+    )
+    bstart = F.shiftleft(F.col("_ix_b"), bucket_bits)
+    bend = bstart + ((1 << bucket_bits) - 1)
+    fine_rows = coarse.join(dense, "_ix_b", "left_semi").select(
+        F.lit(1).alias("_ix_level"),
+        F.explode(
+            F.sequence(
+                F.shiftright(F.greatest(F.col("_ix_lo"), bstart), fine_bits),
+                F.shiftright(F.least(F.col("_ix_hi"), bend), fine_bits),
+            )
+        ).alias("_ix_key"),
+        "_ix_lo",
+        "_ix_hi",
+        *payload,
     )
+    return sparse_rows.unionByName(fine_rows)
 
 
 def valid_ranges(ranges: DataFrame) -> DataFrame:
@@ -94,7 +133,9 @@ def valid_ranges(ranges: DataFrame) -> DataFrame:
     ).withColumns({"_clo": F.greatest(F.col("lo"), F.lit(0)), "_chi": F.least(F.col("hi"), F.lit(MAX_IPV4))})
 
 
-def region_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+def region_index(
+    ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS, dense_segments: int = DENSE_SEGMENTS
+) -> DataFrame:
     """Disjoint segments of the range table, each labelled with the range that wins there.
 
     Where ranges overlap, the winner is the one with the largest ``lo``, then the
@@ -107,7 +148,7 @@ def region_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> D
     and only the best range per block is kept; a point then meets the at most 33
     blocks containing it by an equi-join.  Work grows with the table size times
     the address width, whatever the overlap or nesting.
-    Columns: ``_ix_b, _ix_lo, _ix_hi, region_id, country, state, city``.
+    Columns: ``_ix_level, _ix_key, _ix_lo, _ix_hi, region_id, country, state, city``.
     """
     valid = valid_ranges(ranges)
     order = F.struct(
@@ -130,16 +171,18 @@ def region_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> D
         F.coalesce(F.col("_next") - 1, F.lit(MAX_IPV4)).alias("_ix_hi"),
         *[F.col(f"w.{c}").alias(c) for c in REGION_FIELDS],
     )
-    return _explode_to_buckets(segments, bucket_bits).select("_ix_b", "_ix_lo", "_ix_hi", *REGION_FIELDS)
+    return bucket_segments(segments.select("_ix_lo", "_ix_hi", *REGION_FIELDS), bucket_bits, dense_segments=dense_segments)
 
 
-def floor_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+def floor_index(
+    ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS, dense_segments: int = DENSE_SEGMENTS
+) -> DataFrame:
     """Segments for the floor lookup over lower bounds only (upper bounds are ignored).
 
     Each distinct ``lo`` owns the addresses up to the next larger ``lo``; the last
     one owns everything above it.  ``position`` is the number of rows whose ``lo``
     is smaller, so repeated bounds share a position.
-    Columns: ``_ix_b, _ix_lo, _ix_hi, position``.
+    Columns: ``_ix_level, _ix_key, _ix_lo, _ix_hi, position``.
     """
     bits = bucket_bits
     bounds = (
@@ -171,12 +214,7 @@ def floor_index(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Da
         "position",
     ).where((F.col("_ix_lo") <= F.col("_ix_hi")) & (F.col("_ix_lo") <= MAX_IPV4))
     segments = segments.withColumn("_ix_hi", F.least(F.col("_ix_hi"), F.lit(MAX_IPV4)))
-    return segments.select(
-        F.explode(F.sequence(F.shiftright("_ix_lo", bits), F.shiftright("_ix_hi", bits))).alias("_ix_b"),
-        "_ix_lo",
-        "_ix_hi",
-        "position",
-    )
+    return bucket_segments(segments, bits, dense_segments=dense_segments)
 
 
 def join_index(
@@ -186,20 +224,43 @@ def join_index(
     how: str = "left",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int | None = MAX_BROADCAST_INDEX_ROWS,
+    fine_bits: int = FINE_BUCKET_BITS,
 ) -> DataFrame:
     """Attach the payload of the segment containing ``ip_num`` (null payload when none).
 
     ``how='left'`` keeps every input row exactly once; ``how='inner'`` keeps only
     rows whose address falls in a segment.  The index is broadcast when it holds
     at most ``max_broadcast_rows`` rows; ``None`` uses the index as given (for
-    an index already checked and hinted once, e.g. across micro-batches).
+    an index already checked and hinted once, e.g. across micro-batches).  When
+    the index has dense prefixes (see :func:`bucket_segments`), each probe first
+    learns from the small set of dense prefixes which key to use.
     """
     key = F.col(ip_num) if isinstance(ip_num, str) else ip_num
-    probe = df.withColumn("_probe_b", F.shiftright(key, bucket_bits)).alias("_probe")
+    coarse_key = F.shiftright(key, bucket_bits)
+    dense = (
+        index.where(F.col("_ix_level") == 1)
+        .select(F.shiftright("_ix_key", bucket_bits - fine_bits).alias("_dense_b"))
+        .distinct()
+    )
+    if dense.isEmpty():
+        probe = df.withColumns({"_probe_level": F.lit(0), "_probe_key": coarse_key})
+    else:
+        # At most one row per coarse prefix: bounded by the address space.
+        probe = df.join(F.broadcast(dense), coarse_key == F.col("_dense_b"), "left")
+        is_dense = F.col("_dense_b").isNotNull()
+        probe = probe.withColumns(
+            {
+                "_probe_level": F.when(is_dense, F.lit(1)).otherwise(F.lit(0)),
+                "_probe_key": F.when(is_dense, F.shiftright(key, fine_bits)).otherwise(coarse_key),
+            }
+        ).drop("_dense_b")
+    probe = probe.alias("_probe")
     idx = index if max_broadcast_rows is None else broadcast_if_small(index, max_broadcast_rows)
     idx = idx.alias("_idx")
-    cond = (F.col("_probe._probe_b") == F.col("_idx._ix_b")) & key.between(
-        F.col("_idx._ix_lo"), F.col("_idx._ix_hi")
+    cond = (
+        (F.col("_probe._probe_level") == F.col("_idx._ix_level"))
+        & (F.col("_probe._probe_key") == F.col("_idx._ix_key"))
+        & key.between(F.col("_idx._ix_lo"), F.col("_idx._ix_hi"))
     )
     payload = [c for c in index.columns if not c.startswith("_ix_")]
     joined = probe.join(idx, cond, how)

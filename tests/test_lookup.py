@@ -37,6 +37,18 @@ def test_floor_example(spark):
     assert got == {5: None, 20: 1, 25: 1, 35: 2, 50: 4, 4294967295: 4, None: None}
 
 
+def test_dense_prefix_is_keyed_finely(spark):
+    # 200 one-address-apart ranges in one /16 prefix, plus a wide range around them.
+    rows = [(i, 65536 + 3 * i, 65536 + 3 * i + 1, f"c{i}", None, None) for i in range(200)]
+    rows.append((999, 0, 10_000_000, "wide", None, None))
+    index = region_index(spark.createDataFrame(rows, RANGE_SCHEMA))
+    assert index.where("_ix_level = 1").count() > 0
+    probes = [65536 + 3 * i + d for i in range(0, 200, 7) for d in (0, 1, 2)] + [5, 9_000_000]
+    got = {r.ip_num: r.region_id for r in geolocate(spark.createDataFrame([(p,) for p in probes], "ip_num bigint"), index).collect()}
+    expected = {p: brute_region(rows, p) for p in probes}
+    assert got == expected
+
+
 def test_geolocate_edges(spark):
     # One range spanning several /16 buckets, an overlapping pair, a gap and an inverted range.
     ranges = spark.createDataFrame(
@@ -64,16 +76,16 @@ ranges_strategy = st.lists(
 
 
 @settings(max_examples=15, deadline=None)
-@given(ranges_strategy, st.lists(st.integers(0, 600_000), min_size=1, max_size=25))
-def test_lookups_equal_brute_force(spark, spans, probes):
+@given(ranges_strategy, st.lists(st.integers(0, 600_000), min_size=1, max_size=25), st.sampled_from([1, 64]))
+def test_lookups_equal_brute_force(spark, spans, probes, dense):
     ranges = [(i, lo, lo + width, f"c{i}", None, None) for i, (lo, width) in enumerate(spans)]
     rdf = spark.createDataFrame(ranges, RANGE_SCHEMA)
     pdf = spark.createDataFrame([(p,) for p in probes], "ip_num bigint")
-    located = geolocate(pdf, region_index(rdf)).collect()
+    located = geolocate(pdf, region_index(rdf, dense_segments=dense)).collect()
     assert sorted((r.ip_num, -1 if r.region_id is None else r.region_id) for r in located) == sorted(
         (p, -1 if brute_region(ranges, p) is None else brute_region(ranges, p)) for p in probes
     )
-    floors = lookup_region_id(pdf, floor_index(rdf)).collect()
+    floors = lookup_region_id(pdf, floor_index(rdf, dense_segments=dense)).collect()
     assert sorted((r.ip_num, -1 if r.position is None else r.position) for r in floors) == sorted(
         (p, -1 if brute_floor(ranges, p) is None else brute_floor(ranges, p)) for p in probes
     )
