@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Characters treated as surrounding white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def normalize_label(c: Column) -> Column:
-    """Labels compared without case or surrounding spaces."""
-    return F.upper(F.trim(c))
+    """Labels compared without case or surrounding white space."""
+    return F.upper(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def branches_by_state(branches: DataFrame, company: str | None = None) -> DataFrame:

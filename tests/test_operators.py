@@ -157,7 +157,7 @@ def test_validate_ranges_reports_each_pair_once(spark):
 
 
 def test_branches_ignore_case_and_spaces(spark):
-    rows = [("b1", "ABC BANK", "Ohio"), ("b1", "abc bank ", " OHIO"), ("b2", "ABC BANK", "ohio"), ("b3", None, None)]
+    rows = [("b1", "ABC BANK", "Ohio"), ("b1", "abc bank ", " OHIO"), ("b2", "ABC BANK\t", "ohio\n"), ("b3", None, None)]
     df = spark.createDataFrame(rows, "bname string, company string, state string")
     got = sorted((r.company or "", r.state or "", r.n_branches) for r in branches_by_state(df).collect())
     assert got == [("", "", 1), ("ABC BANK", "OHIO", 2)]
