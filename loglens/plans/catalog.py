@@ -34,6 +34,8 @@ JOBS: dict[str, Job] = {
     "enrich_company": logs.enrich_company,
     "enrich_company_raw": logs.enrich_company_raw,
     "company_request_totals": logs.company_request_totals,
+    "crawler_share_by_day": logs.crawler_share_by_day,
+    "new_networks_per_day": logs.new_networks_per_day,
     # Topic messages.
     "parse_event_json": messages.parse_event_json,
     "decode_events": messages.decode_events,

@@ -151,3 +151,19 @@ def _started(spark: SparkSession, root: str) -> str:
     common.start(spark)
     return root
 
+
+
+def crawler_share_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: requests, requests flagged as crawlers, and the crawlers' share of the day."""
+    req = common.requests(spark, _started(spark, root)).where(F.col("ts").isNotNull())
+    per_day = req.groupBy(F.col("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("crawler")).alias("crawler_requests")
+    )
+    return per_day.withColumn("crawler_share", F.col("crawler_requests") / F.col("requests"))
+
+
+def new_networks_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: client networks whose first request in the log falls on that day."""
+    req = common.requests(spark, _started(spark, root)).where(F.col("ts").isNotNull() & F.col("ip").isNotNull())
+    first_seen = req.groupBy("ip").agg(F.min("date").alias("day"))
+    return first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_networks"))
