@@ -2,11 +2,11 @@
 
 Spark has no range join: a bare ``BETWEEN`` join plans as a nested loop.  Both
 lookups here first turn the range table into *disjoint* segments, each carrying
-the answer for every address it covers, and cut them at fixed address prefixes
-(``bucket_bits`` low bits dropped).  The probe is then an equi-join on the
-prefix with the ``BETWEEN`` as a residual condition: each address meets at most
-one segment, so a left join keeps the row count of its input exactly and no
-per-row deduplication (and no shuffle of the probe side) is needed.
+the answer for every address it covers, and cut them at address prefixes (/16,
+or /24 inside a /16 crowded with segments).  The probe is then an equi-join on
+the prefix with the ``BETWEEN`` as a residual condition: each address meets at
+most one segment, so a left join keeps the row count of its input exactly and
+no per-row deduplication (and no shuffle of the probe side) is needed.
 
 All preparation runs on the range table, never on the requests, and needs no
 global sort: orders are taken within a prefix bucket, and the only cross-bucket
@@ -165,7 +165,15 @@ def region_index(
         .distinct()
     )
     at_point = explode_ancestor_blocks(points, "_p")
-    winners = at_point.join(best_per_block, ["level", "block"]).groupBy("_p").agg(F.max("w").alias("w"))
+    # Every point has an ancestor in each top level, so those few blocks would be hot
+    # keys of a shuffle join.  Blocks at or above the prefix width number at most
+    # 2**(33 - bucket_bits), one best range each: a proven bound, so they are
+    # broadcast; the lower levels shuffle with keys spanning at most 2**bucket_bits
+    # addresses each.
+    high = F.col("level") >= bucket_bits
+    matched_high = at_point.where(high).join(F.broadcast(best_per_block.where(high)), ["level", "block"])
+    matched_low = at_point.where(~high).join(best_per_block.where(~high), ["level", "block"])
+    winners = matched_high.unionByName(matched_low).groupBy("_p").agg(F.max("w").alias("w"))
     segments = _next_value(points, "_p", bucket_bits).join(winners, "_p").select(
         F.col("_p").alias("_ix_lo"),
         F.coalesce(F.col("_next") - 1, F.lit(MAX_IPV4)).alias("_ix_hi"),
