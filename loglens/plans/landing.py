@@ -74,8 +74,9 @@ def ingest_log_archives(spark: SparkSession, root: str, target: str | None = Non
     common.start(spark)
     target = target or new_run_folder(spark, "archives")
     listing = read_table(spark, root, "log_archives")
-    archives.land_log_rows(archives.unpack_log_archives(listing), f"{target}/rows")
-    archives.archive_problems(listing).write.mode("overwrite").parquet(f"{target}/problems")
+    with archives.one_archive_per_batch(spark):
+        archives.land_log_rows(archives.unpack_log_archives(listing), f"{target}/rows")
+        archives.archive_problems(listing).write.mode("overwrite").parquet(f"{target}/problems")
     landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{target}/rows")
     return landed.select("url", *LOG_COLUMNS)
 

@@ -6,10 +6,11 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,11 +97,25 @@ def _problems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _with_member(archives: DataFrame) -> DataFrame:
-    # One archive per Arrow batch: an archive may be large, and each is unpacked on its own.
-    archives.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     return one_per_url(archives).select("url", archive_member_name("url").alias("member"), "content")
 
 
+@contextmanager
+def one_archive_per_batch(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Arrow batches sent to Python workers hold a single archive each.
+
+    An archive may be large, so unpacking jobs should run inside this block; the
+    session's previous setting is restored afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def unpack_log_archives(archives: DataFrame) -> DataFrame:
     """Raw log rows from zipped archives (a binary-file listing: url, path, content).
 
@@ -108,7 +123,8 @@ def unpack_log_archives(archives: DataFrame) -> DataFrame:
     quoting); its header line and copies of it are skipped, empty fields become
     null.  Unreadable archives and missing members give no rows (see
     :func:`archive_problems`).  Unzipping happens inside the tasks, one archive
-    at a time, streamed out in chunks.
+    at a time, streamed out in chunks; run the job inside
+    :func:`one_archive_per_batch` so no Arrow batch holds several archives.
     """
     return _with_member(archives).mapInPandas(_unpack, ROWS_SCHEMA)
 

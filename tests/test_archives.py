@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 
-from loglens.sources.archives import archive_problems, unpack_log_archives
+from loglens.sources.archives import archive_problems, one_archive_per_batch, unpack_log_archives
 
 HEADER = "ip,date,time,zone,cik,accession,extention,code,size,idx,norefer,noagent,find,crawler,browser"
 # Made-up log lines in the raw log's shape.
@@ -29,7 +29,10 @@ def test_unpack_skips_headers_and_reports_problems(spark):
         ("https://h/a/log20170626.zip", "/x/4", zipped("other.csv", HEADER + "\n" + LINE_A)),
     ]
     listing = spark.createDataFrame(rows, "url string, path string, content binary")
-    out = unpack_log_archives(listing).collect()
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with one_archive_per_batch(spark):
+        out = unpack_log_archives(listing).collect()
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
     assert len(out) == 3
     assert sorted(r.ip for r in out) == ["1.2.3.abc", "1.2.3.abc", "4.5.6.xyz"]
     b = [r for r in out if r.ip == "4.5.6.xyz"][0]
