@@ -17,11 +17,13 @@ linear in the table size however deeply ranges nest.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import MAX_IPV4
-from loglens.session import broadcast_if_small
+from loglens.session import cached_lookup
 
 DEFAULT_BUCKET_BITS = 16
 # Prefixes holding more segments than this are indexed at the finer prefix instead.
@@ -225,10 +227,45 @@ def floor_index(
     return bucket_segments(segments, bits, dense_segments=dense_segments)
 
 
+@dataclass(frozen=True)
+class PreparedIndex:
+    """A range index made ready for many probes: rows cached (and broadcast when
+    small enough) and its dense prefixes found once, or ``None`` when there are none."""
+
+    rows: DataFrame
+    dense: DataFrame | None
+
+
+def _dense_prefixes(index: DataFrame, bucket_bits: int, fine_bits: int) -> DataFrame:
+    return (
+        index.where(F.col("_ix_level") == 1)
+        .select(F.shiftright("_ix_key", bucket_bits - fine_bits).alias("_dense_b"))
+        .distinct()
+    )
+
+
+def prepare_index(
+    index: DataFrame,
+    max_broadcast_rows: int | None = MAX_BROADCAST_INDEX_ROWS,
+    bucket_bits: int = DEFAULT_BUCKET_BITS,
+    fine_bits: int = FINE_BUCKET_BITS,
+) -> PreparedIndex:
+    """Cache the index, check its size for broadcast, and find its dense prefixes, once.
+
+    ``max_broadcast_rows=None`` takes the index as given (already cached and hinted).
+    """
+    rows = index if max_broadcast_rows is None else cached_lookup(index, max_broadcast_rows)
+    dense = _dense_prefixes(rows, bucket_bits, fine_bits).cache()
+    if dense.isEmpty():
+        return PreparedIndex(rows, None)
+    # At most one row per coarse prefix: bounded by the address space.
+    return PreparedIndex(rows, F.broadcast(dense))
+
+
 def join_index(
     df: DataFrame,
     ip_num: Column | str,
-    index: DataFrame,
+    index: DataFrame | PreparedIndex,
     how: str = "left",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     max_broadcast_rows: int | None = MAX_BROADCAST_INDEX_ROWS,
@@ -237,24 +274,20 @@ def join_index(
     """Attach the payload of the segment containing ``ip_num`` (null payload when none).
 
     ``how='left'`` keeps every input row exactly once; ``how='inner'`` keeps only
-    rows whose address falls in a segment.  The index is broadcast when it holds
-    at most ``max_broadcast_rows`` rows; ``None`` uses the index as given (for
-    an index already checked and hinted once, e.g. across micro-batches).  When
+    rows whose address falls in a segment.  A plain index DataFrame is prepared
+    first (see :func:`prepare_index`, with ``max_broadcast_rows``); pass a
+    :class:`PreparedIndex` to reuse that work across jobs or micro-batches.  When
     the index has dense prefixes (see :func:`bucket_segments`), each probe first
     learns from the small set of dense prefixes which key to use.
     """
+    if not isinstance(index, PreparedIndex):
+        index = prepare_index(index, max_broadcast_rows, bucket_bits, fine_bits)
     key = F.col(ip_num) if isinstance(ip_num, str) else ip_num
     coarse_key = F.shiftright(key, bucket_bits)
-    dense = (
-        index.where(F.col("_ix_level") == 1)
-        .select(F.shiftright("_ix_key", bucket_bits - fine_bits).alias("_dense_b"))
-        .distinct()
-    )
-    if dense.isEmpty():
+    if index.dense is None:
         probe = df.withColumns({"_probe_level": F.lit(0), "_probe_key": coarse_key})
     else:
-        # At most one row per coarse prefix: bounded by the address space.
-        probe = df.join(F.broadcast(dense), coarse_key == F.col("_dense_b"), "left")
+        probe = df.join(index.dense, coarse_key == F.col("_dense_b"), "left")
         is_dense = F.col("_dense_b").isNotNull()
         probe = probe.withColumns(
             {
@@ -263,21 +296,20 @@ def join_index(
             }
         ).drop("_dense_b")
     probe = probe.alias("_probe")
-    idx = index if max_broadcast_rows is None else broadcast_if_small(index, max_broadcast_rows)
-    idx = idx.alias("_idx")
+    idx = index.rows.alias("_idx")
     cond = (
         (F.col("_probe._probe_level") == F.col("_idx._ix_level"))
         & (F.col("_probe._probe_key") == F.col("_idx._ix_key"))
         & key.between(F.col("_idx._ix_lo"), F.col("_idx._ix_hi"))
     )
-    payload = [c for c in index.columns if not c.startswith("_ix_")]
+    payload = [c for c in index.rows.columns if not c.startswith("_ix_")]
     joined = probe.join(idx, cond, how)
     return joined.select(*[F.col(f"_probe.`{c}`") for c in df.columns], *[F.col(f"_idx.{c}") for c in payload])
 
 
 def geolocate(
     df: DataFrame,
-    index: DataFrame,
+    index: DataFrame | PreparedIndex,
     ip_num: str = "ip_num",
     how: str = "left",
     bucket_bits: int = DEFAULT_BUCKET_BITS,
@@ -292,7 +324,7 @@ def geolocate(
 
 
 def lookup_region_id(
-    df: DataFrame, index: DataFrame, ip_num: str = "ip_num", bucket_bits: int = DEFAULT_BUCKET_BITS
+    df: DataFrame, index: DataFrame | PreparedIndex, ip_num: str = "ip_num", bucket_bits: int = DEFAULT_BUCKET_BITS
 ) -> DataFrame:
     """Add ``position``: that of the largest lower bound not above ``ip_num`` (see :func:`floor_index`)."""
     return join_index(df, ip_num, index, how="left", bucket_bits=bucket_bits)

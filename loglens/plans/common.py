@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.enrich import prepared_company_lookup
 from loglens.operators.events import typed_requests
-from loglens.operators.lookup import MAX_BROADCAST_INDEX_ROWS, floor_index, region_index
-from loglens.session import read_table, use_utc, cached_lookup
+from loglens.operators.lookup import PreparedIndex, floor_index, prepare_index, region_index
+from loglens.session import read_table, use_utc
 
 
 def start(spark: SparkSession) -> None:
@@ -20,14 +20,14 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
     return typed_requests(read_table(spark, root, "access_log"))
 
 
-def prepared_region_index(spark: SparkSession, root: str) -> DataFrame:
+def prepared_region_index(spark: SparkSession, root: str) -> PreparedIndex:
     """The geolocation index of the range table, built once per job and size-checked for broadcast."""
-    return cached_lookup(region_index(read_table(spark, root, "ip_ranges")), MAX_BROADCAST_INDEX_ROWS)
+    return prepare_index(region_index(read_table(spark, root, "ip_ranges")))
 
 
-def prepared_floor_index(spark: SparkSession, root: str) -> DataFrame:
+def prepared_floor_index(spark: SparkSession, root: str) -> PreparedIndex:
     """The lower-bound (floor) index of the range table, built once per job and size-checked."""
-    return cached_lookup(floor_index(read_table(spark, root, "ip_ranges")), MAX_BROADCAST_INDEX_ROWS)
+    return prepare_index(floor_index(read_table(spark, root, "ip_ranges")))
 
 
 def companies(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ WEEK_COLUMNS = [f.name for f in WEEKS_SCHEMA.fields]
 def _located_rollup(spark: SparkSession, root: str, grain: str) -> DataFrame:
     common.start(spark)
     rolled = history.rollup_requests(common.requests(spark, root), grain)
-    return locate(rolled, common.prepared_region_index(spark, root), max_broadcast_rows=None)
+    return locate(rolled, common.prepared_region_index(spark, root))
 
 
 def rollup_ip_second(spark: SparkSession, root: str) -> DataFrame:

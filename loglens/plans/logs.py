@@ -77,7 +77,7 @@ def project_window_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     counted = counts.window_request_counts(common.requests(spark, _started(spark, root)))
     index = common.prepared_region_index(spark, root)
-    located = locate(counted.withColumn("ip_num", _ip_number(F.col("ip"))), index, max_broadcast_rows=None)
+    located = locate(counted.withColumn("ip_num", _ip_number(F.col("ip"))), index)
     return located.select("ip", "cik", "start", "req_count", "region_id")
 
 
@@ -95,14 +95,14 @@ def filter_suspicious_ips(spark: SparkSession, root: str, threshold: int = 1000)
 def geolocate(spark: SparkSession, root: str) -> DataFrame:
     """Every request with the region id and labels of the range containing its address."""
     req = common.requests(spark, _started(spark, root)).select("ip", "ip_num")
-    located = locate(req, common.prepared_region_index(spark, root), max_broadcast_rows=None)
+    located = locate(req, common.prepared_region_index(spark, root))
     return located.select("ip", "ip_num", "region_id", "country", "state", "city")
 
 
 def drop_unlocated(spark: SparkSession, root: str) -> DataFrame:
     """Only the requests whose address lies in a known range, with its region and labels."""
     req = common.requests(spark, _started(spark, root)).select("ip", "ip_num")
-    located = locate(req, common.prepared_region_index(spark, root), how="inner", max_broadcast_rows=None)
+    located = locate(req, common.prepared_region_index(spark, root), how="inner")
     return located.select("ip", "region_id", "country", "state")
 
 
@@ -119,7 +119,7 @@ def count_by_location(spark: SparkSession, root: str) -> DataFrame:
     address is cheap), then each address is located once.
     """
     per_address = common.requests(spark, _started(spark, root)).groupBy("ip_num").agg(F.count(F.lit(1)).alias("n"))
-    located = locate(per_address, common.prepared_region_index(spark, root), max_broadcast_rows=None)
+    located = locate(per_address, common.prepared_region_index(spark, root))
     return counts.count_by_location(located, weight="n")
 
 

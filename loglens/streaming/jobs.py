@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglens.functions import ip_to_number, parse_event_time, parse_flag
 from loglens.operators import counts, events
-from loglens.operators.lookup import geolocate
+from loglens.operators.lookup import PreparedIndex, geolocate, prepare_index
 from loglens.sources import sinks
 
 REQUEST_COUNTS_SCHEMA = T.StructType(
@@ -83,7 +83,7 @@ def _batch_store(target: str, shape: Callable[[DataFrame], DataFrame]) -> Callab
 def run_request_counts(
     stream: DataFrame,
     companies: DataFrame,
-    region_index: DataFrame,
+    region_index: DataFrame | PreparedIndex,
     target: str,
     checkpoint: str,
     watermark: str = "1 second",
@@ -99,10 +99,11 @@ def run_request_counts(
     """
     decoded = events.decode_events(stream, keep=()).withWatermark("ts", watermark)
     windowed = counts.window_request_counts(decoded)
+    index = region_index if isinstance(region_index, PreparedIndex) else prepare_index(region_index)
 
     def shape(batch: DataFrame) -> DataFrame:
         with_num = batch.withColumn("ip_num", ip_to_number("ip"))
-        located = geolocate(with_num, region_index, max_broadcast_rows=None)
+        located = geolocate(with_num, index)
         named = located.join(companies, "cik", "left")
         return named.select("ip", "cik", "start", "req_count", "region_id", "company")
 
@@ -126,7 +127,7 @@ def request_count_updates(spark: SparkSession, target: str) -> DataFrame:
 
 def run_location_counts(
     stream: DataFrame,
-    region_index: DataFrame,
+    region_index: DataFrame | PreparedIndex,
     target: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -138,10 +139,11 @@ def run_location_counts(
     first and located once per address.
     """
     fields = events.message_fields(stream, keep=())
+    index = region_index if isinstance(region_index, PreparedIndex) else prepare_index(region_index)
 
     def shape(batch: DataFrame) -> DataFrame:
         per_address = batch.groupBy(ip_to_number("ip").alias("ip_num")).agg(F.count(F.lit(1)).alias("n"))
-        located = geolocate(per_address, region_index, max_broadcast_rows=None)
+        located = geolocate(per_address, index)
         return counts.count_by_location(located, weight="n")
 
     writer = fields.writeStream.outputMode("append").foreachBatch(_batch_store(target, shape))
