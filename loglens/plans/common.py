@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators.enrich import prepared_company_lookup
@@ -9,6 +12,8 @@ from loglens.operators.events import typed_requests
 from loglens.operators.lookup import PreparedIndex, floor_index, prepare_index, region_index
 from loglens.session import read_table, use_utc
 
+T = TypeVar("T")
+
 
 def start(spark: SparkSession) -> None:
     """Per-job session settings: instants and dates are UTC."""
@@ -20,16 +25,34 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
     return typed_requests(read_table(spark, root, "access_log"))
 
 
+# Lookups prepared in this application, by (application id, kind, table files).
+_PREPARED: dict[tuple, object] = {}
+
+
+def _reuse(spark: SparkSession, kind: str, table: DataFrame, build: Callable[[DataFrame], T]) -> T:
+    """Build a derived lookup once per application and table version.
+
+    The key holds the table's exact file list, and rewriting a table writes new
+    file names, so a changed table is never served from an older build.
+    """
+    key = (spark.sparkContext.applicationId, kind, tuple(sorted(table.inputFiles())))
+    if key not in _PREPARED:
+        _PREPARED[key] = build(table)
+    return _PREPARED[key]
+
+
 def prepared_region_index(spark: SparkSession, root: str) -> PreparedIndex:
-    """The geolocation index of the range table, built once per job and size-checked for broadcast."""
-    return prepare_index(region_index(read_table(spark, root, "ip_ranges")))
+    """The geolocation index of the range table: built, cached and size-checked once."""
+    ranges = read_table(spark, root, "ip_ranges")
+    return _reuse(spark, "region_index", ranges, lambda t: prepare_index(region_index(t)))
 
 
 def prepared_floor_index(spark: SparkSession, root: str) -> PreparedIndex:
-    """The lower-bound (floor) index of the range table, built once per job and size-checked."""
-    return prepare_index(floor_index(read_table(spark, root, "ip_ranges")))
+    """The lower-bound (floor) index of the range table: built, cached and size-checked once."""
+    ranges = read_table(spark, root, "ip_ranges")
+    return _reuse(spark, "floor_index", ranges, lambda t: prepare_index(floor_index(t)))
 
 
 def companies(spark: SparkSession, root: str) -> DataFrame:
-    """One name per company id, size-checked for broadcast."""
-    return prepared_company_lookup(read_table(spark, root, "companies"))
+    """One name per company id, cached and size-checked for broadcast once."""
+    return _reuse(spark, "companies", read_table(spark, root, "companies"), prepared_company_lookup)
