@@ -201,3 +201,17 @@ def test_quarantine_reasons(spark):
     )
     got = {r.offset: r.reason for r in quarantine_bad_events(wire).collect()}
     assert got == {0: "unparseable", 1: "unparseable", 2: "missing_field", 3: "bad_time", 5: "unparseable"}
+
+
+def test_range_load_is_rejected_on_problems_unless_told_to_keep_going(spark):
+    import pytest
+
+    from loglens.operators.quality import InvalidRanges, checked_ranges
+
+    schema = "region_id bigint, lo bigint, hi bigint, country string, state string, city string"
+    clean = spark.createDataFrame([(1, 0, 9, "a", None, None), (2, 10, 19, "b", None, None)], schema)
+    assert checked_ranges(clean).count() == 2
+    bad = spark.createDataFrame([(1, 0, 9, "a", None, None), (2, 5, 19, "b", None, None)], schema)
+    with pytest.raises(InvalidRanges):
+        checked_ranges(bad)
+    assert checked_ranges(bad, keep_going=True).count() == 2
