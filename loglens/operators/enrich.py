@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import broadcast_if_small, cached_lookup
+from loglens.session import Lookup, broadcast_if_small, cached_lookup
 
 # The lookup is a reference table; above this many ids the join shuffles instead.
 MAX_BROADCAST_COMPANIES = 5_000_000
@@ -36,6 +36,6 @@ def enrich_company(
     return df.join(lookup, "cik", "left")
 
 
-def prepared_company_lookup(companies: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_COMPANIES) -> DataFrame:
-    """The deduplicated lookup, size-checked and hinted once, for reuse across micro-batches."""
+def prepared_company_lookup(companies: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_COMPANIES) -> Lookup:
+    """The deduplicated lookup, cached, size-checked and hinted once, for reuse across jobs or micro-batches."""
     return cached_lookup(company_lookup(companies), max_broadcast_rows)

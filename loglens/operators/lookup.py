@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import MAX_IPV4
-from loglens.session import cached_lookup
+from loglens.session import broadcast_if_small, cached_lookup
 
 DEFAULT_BUCKET_BITS = 16
 # Prefixes holding more segments than this are indexed at the finer prefix instead.
@@ -229,11 +229,17 @@ def floor_index(
 
 @dataclass(frozen=True)
 class PreparedIndex:
-    """A range index made ready for many probes: rows cached (and broadcast when
-    small enough) and its dense prefixes found once, or ``None`` when there are none."""
+    """A range index made ready for many probes: rows (broadcast when small enough)
+    and its dense prefixes found once, or ``None`` when there are none."""
 
     rows: DataFrame
     dense: DataFrame | None
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop whatever was cached for this index."""
+        for frame in self.cached:
+            frame.unpersist()
 
 
 def _dense_prefixes(index: DataFrame, bucket_bits: int, fine_bits: int) -> DataFrame:
@@ -249,17 +255,32 @@ def prepare_index(
     max_broadcast_rows: int | None = MAX_BROADCAST_INDEX_ROWS,
     bucket_bits: int = DEFAULT_BUCKET_BITS,
     fine_bits: int = FINE_BUCKET_BITS,
+    cache: bool = True,
 ) -> PreparedIndex:
-    """Cache the index, check its size for broadcast, and find its dense prefixes, once.
+    """Check the index's size for broadcast and find its dense prefixes, once.
 
-    ``max_broadcast_rows=None`` takes the index as given (already cached and hinted).
+    With ``cache`` the index and its dense prefixes are kept in memory for many
+    probes (call :meth:`PreparedIndex.release` when done); without it they are
+    recomputed from the range table by each probe.  ``max_broadcast_rows=None``
+    takes the index as given (already size-checked and hinted).
     """
-    rows = index if max_broadcast_rows is None else cached_lookup(index, max_broadcast_rows)
-    dense = _dense_prefixes(rows, bucket_bits, fine_bits).cache()
+    cached: list[DataFrame] = []
+    if max_broadcast_rows is None:
+        rows = index
+    elif cache:
+        lookup = cached_lookup(index, max_broadcast_rows)
+        rows = lookup.frame
+        cached.append(lookup.cached)
+    else:
+        rows = broadcast_if_small(index, max_broadcast_rows)
+    dense = _dense_prefixes(rows, bucket_bits, fine_bits)
+    if cache:
+        dense = dense.cache()
+        cached.append(dense)
     if dense.isEmpty():
-        return PreparedIndex(rows, None)
+        return PreparedIndex(rows, None, tuple(cached))
     # At most one row per coarse prefix: bounded by the address space.
-    return PreparedIndex(rows, F.broadcast(dense))
+    return PreparedIndex(rows, F.broadcast(dense), tuple(cached))
 
 
 def join_index(
@@ -281,7 +302,7 @@ def join_index(
     learns from the small set of dense prefixes which key to use.
     """
     if not isinstance(index, PreparedIndex):
-        index = prepare_index(index, max_broadcast_rows, bucket_bits, fine_bits)
+        index = prepare_index(index, max_broadcast_rows, bucket_bits, fine_bits, cache=False)
     key = F.col(ip_num) if isinstance(ip_num, str) else ip_num
     coarse_key = F.shiftright(key, bucket_bits)
     if index.dense is None:

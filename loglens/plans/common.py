@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import OrderedDict
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators.enrich import prepared_company_lookup
 from loglens.operators.events import typed_requests
 from loglens.operators.lookup import PreparedIndex, floor_index, prepare_index, region_index
-from loglens.session import read_table, use_utc
+from loglens.session import Lookup, read_table, use_utc
 
 T = TypeVar("T")
 
@@ -25,19 +26,27 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
     return typed_requests(read_table(spark, root, "access_log"))
 
 
-# Lookups prepared in this application, by (application id, kind, table files).
-_PREPARED: dict[tuple, object] = {}
+# Lookups prepared in this application, most recently used last.
+_PREPARED: OrderedDict[tuple, PreparedIndex | Lookup] = OrderedDict()
+# How many prepared lookups stay in memory; older ones are released.
+MAX_PREPARED = 4
 
 
 def _reuse(spark: SparkSession, kind: str, table: DataFrame, build: Callable[[DataFrame], T]) -> T:
-    """Build a derived lookup once per application and table version.
+    """Build a derived lookup once per application and table version, keeping a few in memory.
 
     The key holds the table's exact file list, and rewriting a table writes new
-    file names, so a changed table is never served from an older build.
+    file names, so a changed table is never served from an older build.  The
+    least recently used lookups beyond ``MAX_PREPARED`` are released.
     """
     key = (spark.sparkContext.applicationId, kind, tuple(sorted(table.inputFiles())))
-    if key not in _PREPARED:
+    if key in _PREPARED:
+        _PREPARED.move_to_end(key)
+    else:
         _PREPARED[key] = build(table)
+        while len(_PREPARED) > MAX_PREPARED:
+            _, old = _PREPARED.popitem(last=False)
+            old.release()
     return _PREPARED[key]
 
 
@@ -55,4 +64,4 @@ def prepared_floor_index(spark: SparkSession, root: str) -> PreparedIndex:
 
 def companies(spark: SparkSession, root: str) -> DataFrame:
     """One name per company id, cached and size-checked for broadcast once."""
-    return _reuse(spark, "companies", read_table(spark, root, "companies"), prepared_company_lookup)
+    return _reuse(spark, "companies", read_table(spark, root, "companies"), prepared_company_lookup).frame

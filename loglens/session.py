@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,14 +78,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def cached_lookup(df: DataFrame, max_broadcast_rows: int) -> DataFrame:
+@dataclass(frozen=True)
+class Lookup:
+    """A derived lookup kept in memory: ``frame`` to join with, ``cached`` to release."""
+
+    frame: DataFrame
+    cached: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached blocks; the lookup is rebuilt from its tables if used again."""
+        self.cached.unpersist()
+
+
+def cached_lookup(df: DataFrame, max_broadcast_rows: int) -> Lookup:
     """Materialise a derived lookup in memory once, and hint a broadcast if its exact size allows.
 
     Lookups built here (range indexes, deduplicated names) have short lineage, a
     scan of one reference table, so a lost cached block is simply rebuilt.
+    Callers release the lookup when done with it.
     """
     cached = df.cache()
-    return F.broadcast(cached) if cached.count() <= max_broadcast_rows else cached
+    frame = F.broadcast(cached) if cached.count() <= max_broadcast_rows else cached
+    return Lookup(frame, cached)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

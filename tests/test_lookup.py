@@ -127,3 +127,15 @@ def test_overlap_pairs_equal_brute_force(spark, spans):
     )
     got = sorted((r.region_id, r.other_region_id) for r in validate_ip_ranges(spark.createDataFrame(ranges, RANGE_SCHEMA)).collect())
     assert got == expected
+
+
+def test_prepared_lookups_are_released(spark):
+    from loglens.operators.lookup import prepare_index
+
+    ranges = spark.createDataFrame([(1, 100, 200, "A", None, None)], RANGE_SCHEMA)
+    prepared = prepare_index(region_index(ranges))
+    assert all(frame.is_cached for frame in prepared.cached)
+    prepared.release()
+    assert not any(frame.is_cached for frame in prepared.cached)
+    adhoc = geolocate(spark.createDataFrame([(150,)], "ip_num bigint"), region_index(ranges)).first()
+    assert adhoc.region_id == 1

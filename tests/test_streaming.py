@@ -54,7 +54,7 @@ def lookups(spark):
     ranges = spark.createDataFrame([(1, 167772160, 167772415, "X", None, None)],
                                    "region_id bigint, lo bigint, hi bigint, country string, state string, city string")
     companies = spark.createDataFrame([("7", "SEVEN BANK"), ("7", "SEVEN BANK ")], "cik string, name string")
-    return prepared_company_lookup(companies), region_index(ranges).cache()
+    return prepared_company_lookup(companies).frame, region_index(ranges)
 
 
 def run_counts(spark, source: Path, out: Path, checkpoint: Path):
