@@ -39,7 +39,11 @@ def _reuse(spark: SparkSession, kind: str, table: DataFrame, build: Callable[[Da
     file names, so a changed table is never served from an older build.  The
     least recently used lookups beyond ``MAX_PREPARED`` are released.
     """
-    key = (spark.sparkContext.applicationId, kind, tuple(sorted(table.inputFiles())))
+    app = spark.sparkContext.applicationId
+    for stale in [k for k in _PREPARED if k[0] != app]:
+        # Built by an application that has ended: its cache went with it.
+        del _PREPARED[stale]
+    key = (app, kind, tuple(sorted(table.inputFiles())))
     if key in _PREPARED:
         _PREPARED.move_to_end(key)
     else:
