@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import geo
 from loglens.plans import common
 from loglens.session import read_table
+from loglens.sources import tables
 
 DEFAULT_WEEK = dt.date(2017, 6, 24)
 
@@ -35,9 +36,7 @@ def load_gazetteer(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_geo_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stored location counts: country, state and count."""
-    from loglens.sources.tables import scan_geo_counts as scan
-
-    return scan(_geo_counts(spark, root))
+    return tables.scan_geo_counts(_geo_counts(spark, root))
 
 
 def resolve_place(spark: SparkSession, root: str) -> DataFrame:
