@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import cut_lineage
+from loglens.operators.components import connected_components
 
 # Companies per address handled by one join task; busier addresses are split into blocks.
 DEFAULT_BLOCK_SIZE = 128
@@ -44,57 +44,12 @@ def company_graph(visits: DataFrame, max_ciks_per_ip: int = 1000, block_size: in
     return pairs.groupBy("cik_a", "cik_b").agg(F.count(F.lit(1)).alias("n_ips"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of an undirected graph given as (cik_a, cik_b) edges.
-
-    Alternates the large-star and small-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) until the edge set stops
-    changing; it then forms one star per component around its smallest node.
-    Each step is a grouped minimum and a join, so no component is ever gathered
-    in one place; lineage is cut by a checkpoint after every round.
-    Columns: node, component.
-    """
-    e = edges.select(
-        F.least("cik_a", "cik_b").alias("u"), F.greatest("cik_a", "cik_b").alias("v")
-    ).where(F.col("u") != F.col("v")).distinct()
-    e = cut_lineage(e)
-    for _ in range(max_iterations):
-        # Large star: link every larger neighbour of x to the smallest node around x.
-        sym = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
-            e.select(F.col("v").alias("x"), F.col("u").alias("y"))
-        )
-        around = sym.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-        large = (
-            sym.where(F.col("y") > F.col("x"))
-            .join(around, "x")
-            .select(F.col("m").alias("u"), F.col("y").alias("v"))
-            .distinct()
-        )
-        # Small star: link every node to the smallest of its smaller neighbours.
-        smallest = large.groupBy("v").agg(F.min("u").alias("m"))
-        linked = large.join(smallest, "v")
-        small = (
-            linked.select(F.col("m").alias("u"), F.col("u").alias("v"))
-            .where(F.col("u") != F.col("v"))
-            .unionByName(linked.select(F.col("m").alias("u"), F.col("v").alias("v")))
-            .distinct()
-        )
-        small = cut_lineage(small)
-        unchanged = small.count() == e.count() and small.subtract(e).isEmpty()
-        e = small
-        if unchanged:
-            break
-    members = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    centres = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
-    return members.unionByName(centres).groupBy("node").agg(F.min("component").alias("component"))
-
-
 def company_graph_components(edges: DataFrame, min_weight: int = 1) -> DataFrame:
     """Companies grouped into connected clusters of edges with at least ``min_weight`` shared addresses.
 
     Columns: cik, component (smallest cik reachable), size (companies in the component).
     """
     linked = edges.where(F.col("n_ips") >= min_weight)
-    comp = connected_components(linked)
+    comp = connected_components(linked, "cik_a", "cik_b")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("cik"), "component", "size")

@@ -67,6 +67,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read again: cuts the lineage of wide rows compactly."""
+    folder = f"{new_run_folder(df.sparkSession, job)}/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
 
