@@ -11,6 +11,8 @@ joined back to the documents by their rank among those of equal length.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,17 +24,23 @@ from pyspark.sql import functions as F
 from loglens.session import stored
 
 SEQUENCE_TOKENS = 2048
-#: Words whose token ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Parts of texts whose token ids a worker remembers (about 200 bytes each); beyond that it starts afresh.
+REMEMBERED_PARTS = 1_000_000
 #: Rows of one length that are ranked together; more are dealt into several parts.
 RANKED_ROWS = 50_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
+#: Runs of letters (with what an apostrophe adds), digits, and runs of other signs.
+PART = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|'[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+#: Separators that white space in ``PART`` covers and a tokenizer's may not.
+CONTROL = re.compile("[\x1c-\x1f]")
+
+
 class WordTokens:
-    """Token ids of texts under a tokenizer that never joins what white space separates.
+    """Token ids of texts under a lower-casing tokenizer that splits words from digits and signs.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each word is
+    Such a tokenizer gives a text the ids of its parts in turn, so each part is
     encoded once and looked up afterwards.
     """
 
@@ -41,19 +49,34 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def ids(self, text: bytes) -> bytes:
-        """Ids of UTF-8 text, as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            codes = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, codes, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join([CONTROL.pattern, *map(re.escape, added)]))
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, part: str) -> bytes:
+        plain = part.isascii() and part.isalpha()
+        words = [part] if plain else [w for w, _ in self.splitter.pre_tokenize_str(part)]
+        return np.array([t.id for w in words for t in self.model.tokenize(w)], "<u4").tobytes()
+
+    def ids(self, text: str) -> bytes:
+        """Ids of a text, as little-endian unsigned 32-bit numbers."""
+        if self.special.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        text = unicodedata.normalize("NFC", text)
+        # Python alone writes a sigma at the end of a word in another way.
+        text = text.replace("Σ", "σ").lower()
+        parts = PART.findall(text)
+        known = self.known
+        try:
+            return b"".join([known[p] for p in parts])
+        except KeyError:
+            pass
+        different = set(parts)
+        if len(known) + len(different) > REMEMBERED_PARTS:
+            known.clear()
+        known.update((p, self._encode(p)) for p in different.difference(known))
+        return b"".join([known[p] for p in parts])
 
 
 @lru_cache(maxsize=1)
@@ -67,8 +90,8 @@ def token_pieces(
 ) -> DataFrame:
     """Token ids of every document, cut into pieces that fit a sequence.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library whose words end at white
-    space (by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names
+    ``tokenizer`` is a file of the ``tokenizers`` library of the kind that
+    ``WordTokens`` describes (by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names
     in each task).  Columns: doc_id, start (ids before the piece), length, doc_tokens
     (ids of the document with ``end_id`` after the last), ids (little-endian unsigned
     32-bit numbers).  A null or empty text is the end id alone.  Every row counts,
@@ -80,8 +103,8 @@ def token_pieces(
         words = word_tokens(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = words.ids(text.as_buffer().to_pybytes()) + end
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), map(str, batch["text"]), strict=True):
+                ids = words.ids(text) + end
                 total = len(ids) // 4
                 for start in range(0, total, sequence_tokens):
                     piece = ids[4 * start : 4 * (start + sequence_tokens)]
@@ -93,7 +116,7 @@ def token_pieces(
                 names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(cut, PIECES)
 
 

@@ -55,11 +55,15 @@ def test_patterns_place_everything_with_little_padding():
     assert packing_patterns({1: 5000}, 2048) and packing_patterns({}, 2048) == []
 
 
-def test_words_are_forgotten_without_harm(monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 3)
+def test_parts_give_the_ids_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_PARTS", 50)  # forgetting does no harm
     words = WordTokens(tokenizer_file())
-    first = words.ids(b"the river light")
-    assert words.ids(b"paper garden the window") and words.ids(b"the river light") == first
+    rng = random.Random(9)
+    pool = "aZzß éÉe\u0301Σσςİıñ漢字1٣²½_-'’«…,.<|>\t\n\x1c\x85\xa0\u200b😀" + "stredlvm'' "
+    texts = ["".join(rng.choices(pool, k=rng.randint(0, 40))) for _ in range(5000)]
+    texts += ["it's I'LL 'tis 1's ''s x,'s o'clock'd d'", "ΟΔΥΣΣΕΥΣ ΑΣ.", "A<|endoftext|>b"]
+    for text in texts:
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_empty_table_and_rows_without_ids(spark):
