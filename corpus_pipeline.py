@@ -35,10 +35,11 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def _chosen(docs: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
     """One row of ``docs`` for each row of ``kept``, by ``keys`` (nulls match); of several, that with the smallest text."""
-    named = kept.select(*(F.col(k).alias(f"_{k}") for k in keys))
-    match = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("text"), "text"))
-    return docs.join(named, match, "left_semi").withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+    # One column, in which nulls are equal, serves the join and the numbering: texts are shuffled once.
+    key = F.struct(*keys).alias("_key")
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("text"), "text"))
+    same = docs.select("*", key).join(kept.select(key), "_key", "left_semi")
+    return same.withColumn("_nth", nth).where("_nth = 1").drop("_nth", "_key")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
