@@ -6,10 +6,12 @@ from loglens.functions.parse import (
     MESSAGE_SCHEMA,
     WIRE_FIELDS,
     encode_event_json,
+    json_document,
     parse_event_json,
     parse_event_time,
     parse_flag,
     parse_status_code,
+    utc_instant,
 )
 from loglens.functions.text import archive_member_name, normalize_cik
 
@@ -23,10 +25,12 @@ __all__ = [
     "ip_sort_key",
     "ip_to_number",
     "is_dotted_quad",
+    "json_document",
     "mask_ip",
     "normalize_cik",
     "parse_event_json",
     "parse_event_time",
     "parse_flag",
     "parse_status_code",
+    "utc_instant",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +29,18 @@ def parse_event_time(date: Column | str, time: Column | str) -> Column:
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss xxx"))
 
 
+def utc_instant(at: dt.date | dt.datetime) -> Column:
+    """A date or time as an instant; without a time zone it is UTC, wherever the driver runs."""
+    if not isinstance(at, dt.datetime):
+        at = dt.datetime.combine(at, dt.time())
+    return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
+
+
 def parse_status_code(code: Column | str) -> Column:
-    """HTTP status written as a float ('200.0') to INT, truncated; junk or overflow gives null."""
-    return _col(code).try_cast("double").try_cast("int")
+    """HTTP status written as a decimal number ('200.0') to INT, truncated; junk or overflow gives null."""
+    code = _col(code)
+    # A cast alone also reads Java's forms of a number, such as 200d and 0x1p3.
+    return F.when(code.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), code.try_cast("double").try_cast("int"))
 
 
 def parse_flag(flag: Column | str) -> Column:
@@ -51,5 +62,16 @@ def parse_event_json(value: Column | str) -> Column:
     Invalid JSON or a non-object gives null fields rather than an error; a
     non-string member is kept as its JSON text.
     """
-    value = _col(value)
-    return F.from_json(value.cast("string"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    none = F.from_json(F.lit("{}"), MESSAGE_SCHEMA)
+    return F.coalesce(json_document(value, MESSAGE_SCHEMA.simpleString()), none)
+
+
+def json_document(value: Column | str, schema: str) -> Column:
+    """Bytes or text that hold exactly one valid JSON document of ``schema``; anything else is null.
+
+    Spark reads a document and ignores what follows it.  As the only element of a
+    list, a document with text behind it is invalid.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")), f"array<{schema}>", strict)
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))

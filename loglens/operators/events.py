@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loglens.functions import (
     WIRE_FIELDS,
     encode_event_json,
+    json_document,
     ip_to_number,
     is_dotted_quad,
     mask_ip,
@@ -70,7 +71,7 @@ def clean_access_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = typed_requests(raw, keep=("ip", "date", "time"))
     # Validity of the address is tested by its pattern alone: filters are not
     # shared with the projection, and the pattern is the cheap half of the number.
-    has_ip = is_dotted_quad("ip")
+    has_ip = F.coalesce(is_dotted_quad("ip"), F.lit(False))
     clean = typed.where(has_ip & F.col("ts").isNotNull()).select(
         "ip", "ip_num", "date", "ts", "cik", "code", "crawler"
     )
@@ -118,7 +119,7 @@ def quarantine_bad_events(wire: DataFrame) -> DataFrame:
     """
     keep = ("topic", "partition", "offset", "value")
     fields = message_fields(wire, keep)
-    is_object = F.from_json(F.col("value").cast("string"), "map<string,string>").isNotNull()
+    is_object = json_document("value", "map<string,string>").isNotNull()
     reason = (
         F.when(~is_object, F.lit("unparseable"))
         .when(F.col("ip").isNull() | F.col("date").isNull() | F.col("time").isNull(), F.lit("missing_field"))

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions import is_dotted_quad
+from loglens.functions import is_dotted_quad, utc_instant
 from loglens.session import broadcast_if_small
 
 MAX_BROADCAST_REGION_IDS = 5_000_000
@@ -47,7 +47,7 @@ def rollup_ip_day(days: DataFrame) -> DataFrame:
 
 def expired_rows(days: DataFrame, cutoff: dt.date) -> DataFrame:
     """Recent-history rows whose start lies before the cutoff date."""
-    return days.where(F.col("start") < F.lit(dt.datetime.combine(cutoff, dt.time())))
+    return days.where(F.col("start") < utc_instant(cutoff))
 
 
 def archive_expired(days: DataFrame, weeks: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -63,7 +63,7 @@ def archive_expired(days: DataFrame, weeks: DataFrame, cutoff: dt.date) -> tuple
     kept_weeks = weeks.join(broadcast_if_small(moved_days, 100_000), "day", "left_anti")
     cols = ["ip_num", "day", "req_count", "code", "region_id"]
     new_weeks = kept_weeks.select(*cols).unionByName(moved.select(*cols))
-    remaining = days.where(F.col("start") >= F.lit(dt.datetime.combine(cutoff, dt.time())))
+    remaining = days.where(F.col("start") >= utc_instant(cutoff))
     return remaining, moved.select(*cols), new_weeks
 
 
@@ -71,7 +71,7 @@ def audit_deleted_rows(days: DataFrame, cutoff: dt.date, at: dt.datetime, actor:
     """One audit record ('D', at, actor, row...) per recent-history row removed by archiving."""
     return expired_rows(days, cutoff).select(
         F.lit("D").alias("op"),
-        F.lit(at).cast("timestamp").alias("at"),
+        utc_instant(at).alias("at"),
         F.lit(actor).alias("actor"),
         "ip_num", "start", "req_count", "code", "region_id",
     )

@@ -7,14 +7,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions import utc_instant
+
 
 def ip_totals(latest: DataFrame, start_from: dt.datetime | None = None, start_to: dt.datetime | None = None) -> DataFrame:
     """Total requests per address (null a value of its own), optionally for starts in [from, to)."""
     rows = latest
     if start_from is not None:
-        rows = rows.where(F.col("start") >= F.lit(start_from))
+        rows = rows.where(F.col("start") >= utc_instant(start_from))
     if start_to is not None:
-        rows = rows.where(F.col("start") < F.lit(start_to))
+        rows = rows.where(F.col("start") < utc_instant(start_to))
     return rows.groupBy("ip").agg(F.sum("req_count").cast("bigint").alias("req_count"))
 
 

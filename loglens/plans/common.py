@@ -35,15 +35,20 @@ MAX_PREPARED = 4
 def _reuse(spark: SparkSession, kind: str, table: DataFrame, build: Callable[[DataFrame], T]) -> T:
     """Build a derived lookup once per application and table version, keeping a few in memory.
 
-    The key holds the table's exact file list, and rewriting a table writes new
-    file names, so a changed table is never served from an older build.  The
+    The key holds the table's files with their sizes and times of change, so a table
+    that was replaced under the same name is never served from an older build.  The
     least recently used lookups beyond ``MAX_PREPARED`` are released.
     """
     app = spark.sparkContext.applicationId
     for stale in [k for k in _PREPARED if k[0] != app]:
         # Built by an application that has ended: its cache went with it.
         del _PREPARED[stale]
-    key = (app, kind, tuple(sorted(table.inputFiles())))
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    versions = tuple(sorted(tuple(f) for f in files.collect()))
+    key = (app, kind, tuple(sorted(table.inputFiles())), versions)
+    for old in [k for k in _PREPARED if k[:3] == key[:3] and k != key]:
+        # Spark takes a table of the same path for the same table, so what it cached has to go first.
+        _PREPARED.pop(old).release()
     if key in _PREPARED:
         _PREPARED.move_to_end(key)
     else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.operators import counts, events
@@ -25,7 +26,7 @@ CLEAN_SCHEMA = T.StructType(
 LANDED_SCHEMA = T.StructType(
     [T.StructField("url", T.StringType())]
     + [T.StructField(c, T.StringType()) for c in LOG_COLUMNS]
-    + [T.StructField("day", T.StringType())]
+    + [T.StructField("archive", T.StringType()), T.StructField("day", T.StringType())]
 )
 
 
@@ -41,7 +42,14 @@ def write_clean_events(raw: DataFrame, target: str) -> None:
         .partitionBy("date")
         .parquet(f"{target}/events")
     )
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    # By the raw date, so that a rerun replaces its days and keeps what other days left.
+    (
+        quarantine.withColumn("day", F.coalesce("date", F.lit("none")))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(f"{target}/quarantine")
+    )
 
 
 def clean_access_log(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -95,6 +103,6 @@ def sink_stream_batches(spark: SparkSession, root: str, target: str | None = Non
     common.start(spark)
     target = target or f"{new_run_folder(spark, 'batches')}/counts"
     sinks.store_batches(read_table(spark, root, "request_counts"), target)
-    stored = sinks.read_batches(spark, target, sinks.COUNTS_SCHEMA)
+    stored = sinks.read_stored_batches(spark, target, sinks.COUNTS_SCHEMA)
     return counts.latest_window_counts(stored)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -55,8 +56,11 @@ def _member_lines(content: bytes, member: str) -> tuple[Iterator[str] | None, st
         archive = zipfile.ZipFile(io.BytesIO(content))
         if member not in archive.namelist():
             return None, "missing_member"
+        with archive.open(member) as whole:  # to the end, where the checksum is tested: damage must not show half-way
+            while whole.read(1 << 20):
+                pass
         stream = io.TextIOWrapper(archive.open(member), encoding="utf-8", errors="replace", newline="")
-    except (zipfile.BadZipFile, EOFError, OSError, ValueError, zipfile.LargeZipFile):
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, zipfile.LargeZipFile):
         return None, "unreadable_archive"
 
     def lines() -> Iterator[str]:
@@ -135,11 +139,12 @@ def archive_problems(archives: DataFrame) -> DataFrame:
 
 
 def land_log_rows(rows: DataFrame, target: str) -> None:
-    """Write raw rows partitioned by date; rerunning for the same dates replaces them."""
+    """Write raw rows partitioned by archive and date; landing an archive again replaces its rows alone."""
     (
-        rows.withColumn("day", F.col("date"))
+        rows.withColumn("archive", F.md5("url"))
+        .withColumn("day", F.col("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("archive", "day")
         .parquet(target)
     )

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,30 +45,34 @@ def store_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     batch.drop("batch_id").write.mode("overwrite").parquet(f"{target}/batch_id={int(batch_id)}")
 
 
-def store_batches(batches: DataFrame, target: str, block_size: int = 1000) -> None:
+def store_batches(batches: DataFrame, target: str) -> None:
     """Store many batches at once, keyed by their ``batch_id`` column; a replayed batch keeps one copy.
 
-    Batches are grouped into blocks of ``block_size`` consecutive ids, one
-    folder per block, and every block written is replaced whole, so storing
-    the same batches again changes nothing.  Hashing on the block first puts
-    each block in one task, which also satisfies the deduplication: a single
-    shuffle yields one file per block.
+    Each call adds one folder, named by the time of the call, and touches nothing
+    stored before.  :func:`read_stored_batches` takes every batch from the latest
+    folder that has it, so storing a batch again replaces that batch alone.
     """
-    block = F.floor(F.col("batch_id") / F.lit(block_size)).cast("bigint").alias("batch_block")
-    (
-        batches.select("*", block)
-        .repartition("batch_block")
-        .distinct()
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_block")
-        .parquet(target)
-    )
+    batches.distinct().write.parquet(f"{target}/stored_at={time.time_ns()}")
+
+
+def read_stored_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """What :func:`store_batches` stored: each batch as it was stored last."""
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("stored_at", T.LongType())])).parquet(target)
+    latest = stored.groupBy("batch_id").agg(F.max("stored_at").alias("stored_at"))
+    return stored.join(latest, ["batch_id", "stored_at"], "left_semi").select(*schema.fieldNames())
 
 
 def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Read a batch-keyed store back (either layout), with ``batch_id`` typed by ``schema``."""
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    """Read a store of single batches back, with ``batch_id`` typed by ``schema``.
+
+    A store that no batch has reached yet is empty: a stream without messages stores none.
+    """
+    try:
+        return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from loglens.operators.counts import late_events
+from loglens.operators.events import decode_events
 from loglens.plans import common
-from loglens.session import new_run_folder
+from loglens.session import new_run_folder, read_table
 from loglens.sources.topic import read_event_stream
 from loglens.streaming import jobs
 
@@ -26,24 +28,15 @@ CAPTURED_SCHEMA = T.StructType(
         T.StructField("value", T.BinaryType()),
     ]
 )
-LATE_REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("input_rows", T.LongType()),
-        T.StructField("dropped_late_rows", T.LongType()),
-        T.StructField("watermark", T.StringType()),
-    ]
-)
 
 
 def captured_topic(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, pattern: str = "wire_events.parquet"
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, table: str = "wire_events.parquet"
 ) -> DataFrame:
-    """The captured messages under ``root`` as a stream (files whose names match ``pattern``)."""
-    options = {"pathGlobFilter": pattern}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return read_event_stream(spark, "parquet", path=root, options=options)
+    """The captured messages of a table under ``root`` as a stream; the table is a file or a folder of part files."""
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    # Written as a pattern, the path may name either: a plain path has to be a folder.
+    return read_event_stream(spark, "parquet", path=f"{root.rstrip('/')}/{{{table}}}", options=options)
 
 
 def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -92,34 +85,10 @@ def stream_count_updates(spark: SparkSession, root: str) -> DataFrame:
     return jobs.request_count_updates(spark, out)
 
 
-def stream_late_data(
-    spark: SparkSession,
-    root: str,
-    topic_folder: str | None = None,
-    pattern: str = "wire_events.parquet",
-    max_files_per_trigger: int = 1,
-    watermark: str = "1 second",
-) -> DataFrame:
-    """Run the counting stream with its watermark and report, per batch, how many rows came too late.
-
-    Messages are read from ``topic_folder`` (default ``root``), one file per
-    micro-batch in file order; lookups come from ``root``.  A row is late when
-    its event time is older than the watermark left by the previous batch.
-    """
+def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
+    """How many captured messages the counting stream drops as late, per trigger interval of 5 seconds."""
     common.start(spark)
-    out, checkpoint = _folders(spark, "late-data")
-    query = jobs.run_request_counts(
-        captured_topic(spark, topic_folder or root, max_files_per_trigger, pattern),
-        common.companies(spark, root),
-        common.prepared_region_index(spark, root),
-        out,
-        checkpoint,
-        watermark=watermark,
-        trigger=AVAILABLE_NOW,
-        name="late_data",
-    )
-    jobs.await_completion(query)
-    return spark.createDataFrame(jobs.late_data_report(query), LATE_REPORT_SCHEMA)
+    return late_events(decode_events(read_table(spark, root, "delayed_events"), keep=("timestamp",)))
 
 
 def stream_location_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -41,4 +41,4 @@ def test_append_keeps_every_row_and_batches_replace(spark, scratch):
     assert spark.read.parquet(str(scratch / "t")).count() == 4
     sinks.store_batches(df, str(scratch / "b"))
     sinks.store_batches(df, str(scratch / "b"))
-    assert sinks.read_batches(spark, str(scratch / "b"), sinks.COUNTS_SCHEMA).count() == 1
+    assert sinks.read_stored_batches(spark, str(scratch / "b"), sinks.COUNTS_SCHEMA).count() == 1
