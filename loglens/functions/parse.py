@@ -36,16 +36,20 @@ def utc_instant(at: dt.date | dt.datetime) -> Column:
     return F.lit(at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)).cast("timestamp")
 
 
+def _number(text: Column) -> Column:
+    """Text that holds a decimal number as DOUBLE, else null."""
+    # A cast alone also reads Java's forms of a number, such as 200d and 0x1p3.
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
+
+
 def parse_status_code(code: Column | str) -> Column:
     """HTTP status written as a decimal number ('200.0') to INT, truncated; junk or overflow gives null."""
-    code = _col(code)
-    # A cast alone also reads Java's forms of a number, such as 200d and 0x1p3.
-    return F.when(code.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), code.try_cast("double").try_cast("int"))
+    return _number(_col(code)).try_cast("int")
 
 
 def parse_flag(flag: Column | str) -> Column:
     """A 0/1 flag written as a number ('1.0'): true for 1, false for 0, else null."""
-    number = _col(flag).try_cast("double")
+    number = _number(_col(flag))
     return F.when(number == 1, F.lit(True)).when(number == 0, F.lit(False))
 
 

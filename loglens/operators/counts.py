@@ -41,6 +41,28 @@ def filter_suspicious_ips(activity: DataFrame, threshold: int = 1000) -> DataFra
     )
 
 
+def busiest_seconds(events: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` seconds with the most requests, and how many each address made in them.
+
+    Every row with a timestamp counts.  Ties go to the earlier second.
+    Columns: position (from 1), start, ip, total_count, req_count.
+    """
+    per_ip = events.where(F.col("ts").isNotNull()).groupBy(F.col("ts").alias("start"), "ip").agg(F.count(F.lit(1)).alias("req_count"))
+    first = [F.desc("total_count"), F.asc("start")]
+    top = per_ip.groupBy("start").agg(F.sum("req_count").alias("total_count")).orderBy(*first).limit(k)
+    ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*first)))
+    return per_ip.join(F.broadcast(ranked), "start").select("position", "start", "ip", "total_count", "req_count")
+
+
+def status_mix(events: DataFrame) -> DataFrame:
+    """Requests per company and day by status class: day, cik, req_count, n_2xx to n_5xx, n_other (codes that are null too)."""
+    of_class = lambda n: F.count_if(F.col("code").between(n * 100, n * 100 + 99))
+    counted = events.where(F.col("ts").isNotNull()).groupBy(F.col("date").alias("day"), "cik").agg(
+        F.count(F.lit(1)).alias("req_count"), *(of_class(n).alias(f"n_{n}xx") for n in range(2, 6)))
+    known = sum((F.col(f"n_{n}xx") for n in range(3, 6)), F.col("n_2xx"))
+    return counted.withColumn("n_other", F.col("req_count") - known)
+
+
 def count_by_location(located: DataFrame, keys: tuple[str, ...] = ("country", "state"), weight: str | None = None) -> DataFrame:
     """Requests per location key, every row counted (or ``weight`` summed when rows are pre-counted)."""
     measure = F.sum(weight) if weight else F.count(F.lit(1))

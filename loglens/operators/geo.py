@@ -53,24 +53,33 @@ def _hub_point() -> Column:
     return _point(F.lit(HUB[1]), F.lit(HUB[2]))
 
 
-def flow_lines(located: DataFrame) -> DataFrame:
-    """One line per row from its place to the hub; unknown places start at the US centre."""
+def _flow_line() -> Column:
     start = F.when(F.col("matched"), _point(F.col("lon"), F.col("lat"))).otherwise(
         _point(F.lit(UNKNOWN_ORIGIN[1]), F.lit(UNKNOWN_ORIGIN[2]))
     )
-    return located.select(
-        "day",
+    return F.struct(
         F.when(F.col("matched"), F.col("place")).otherwise(F.lit(UNKNOWN_ORIGIN[0])).alias("from_name"),
         F.lit(HUB[0]).alias("to_name"),
         F.array(start, _hub_point()).alias("coords"),
     )
 
 
+def _marker() -> Column:
+    return F.struct(F.col("place").alias("name"), _point(F.col("lon"), F.col("lat")).alias("value"))
+
+
+def _marker_size() -> Column:
+    return (F.median(F.when(F.col("matched"), F.col("req_count"))) * 2).cast("double").alias("symbol_size")
+
+
+def flow_lines(located: DataFrame) -> DataFrame:
+    """One line per row from its place to the hub; unknown places start at the US centre."""
+    return located.select("day", _flow_line().alias("line")).select("day", "line.*")
+
+
 def origin_markers(located: DataFrame) -> DataFrame:
     """One marker per row whose place is on the map; misses give none."""
-    return located.where(F.col("matched")).select(
-        "day", F.col("place").alias("name"), _point(F.col("lon"), F.col("lat")).alias("value")
-    )
+    return located.where(F.col("matched")).select("day", _marker().alias("marker")).select("day", "marker.*")
 
 
 def median_marker_size(located: DataFrame, days: DataFrame | None = None) -> DataFrame:
@@ -79,9 +88,7 @@ def median_marker_size(located: DataFrame, days: DataFrame | None = None) -> Dat
     Every day of ``days`` (default: the days of ``located``) gets a row; a day
     without matches gets null.
     """
-    sizes = located.groupBy("day").agg(
-        (F.median(F.when(F.col("matched"), F.col("req_count"))) * 2).cast("double").alias("symbol_size")
-    )
+    sizes = located.groupBy("day").agg(_marker_size())
     if days is None:
         return sizes
     return days.select("day").distinct().join(sizes, "day", "left")
@@ -102,19 +109,28 @@ def approx_median_marker_size(located: DataFrame, accuracy: int = 10000) -> Data
 
 def live_map_payload(located: DataFrame) -> DataFrame:
     """Per day: sorted flow lines, sorted markers, the marker size and the hub point."""
-    lines = flow_lines(located).select("day", F.struct("from_name", "to_name", "coords").alias("line"))
-    markers = origin_markers(located).select("day", F.struct("name", "value").alias("marker"))
-    sizes = median_marker_size(located)
-    per_day_lines = lines.groupBy("day").agg(F.sort_array(F.collect_list("line")).alias("lines"))
-    per_day_markers = markers.groupBy("day").agg(F.sort_array(F.collect_list("marker")).alias("markers"))
-    payload = per_day_lines.join(per_day_markers, "day", "left").join(sizes, "day", "left")
-    return payload.select(
-        "day",
-        "lines",
-        F.coalesce(F.col("markers"), F.array().cast("array<struct<name:string,value:array<double>>>")).alias("markers"),
-        "symbol_size",
-        F.struct(F.lit(HUB[0]).alias("name"), _hub_point().alias("value")).alias("hub"),
+    return (
+        located.groupBy("day")
+        .agg(
+            F.sort_array(F.collect_list(_flow_line())).alias("lines"),
+            F.sort_array(F.collect_list(F.when(F.col("matched"), _marker()))).alias("markers"),
+            _marker_size(),
+        )
+        .withColumn("hub", F.struct(F.lit(HUB[0]).alias("name"), _hub_point().alias("value")))
+    )
+
+
+def map_page_json(payload: DataFrame) -> DataFrame:
+    """Each day's map record as the document that the map page draws: series of lines, markers and the hub."""
+    line = lambda x: F.struct(x["from_name"].alias("fromName"), x["to_name"].alias("toName"), x["coords"].alias("coords"))
+    on_map = F.lit("geo").alias("coordinateSystem")
+    series = (
+        F.struct(F.lit("lines").alias("type"), F.transform("lines", line).alias("data")),
+        F.struct(F.lit("effectScatter").alias("type"), on_map, F.col("symbol_size").alias("symbolSize"), F.col("markers").alias("data")),
+        F.struct(F.lit("scatter").alias("type"), on_map, F.array("hub").alias("data")),
     )
+    texts = [F.to_json(s, {"ignoreNullFields": "false"}) for s in series]
+    return payload.select("day", F.concat(F.lit('{"data":['), F.concat_ws(",", *texts), F.lit("]}")).alias("payload"))
 
 
 def map_payload_json(payload: DataFrame) -> DataFrame:

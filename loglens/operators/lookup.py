@@ -37,14 +37,22 @@ REGION_FIELDS = ("region_id", "country", "state", "city")
 
 # Block sizes of the dyadic decomposition: 2**0 .. 2**32 addresses.
 LEVELS = 33
+# The largest block sizes, which few blocks have: at most 2**18 of them in all.
+TOP_LEVELS = 17
 
 
-def _block_size(level: Column) -> Column:
-    """2**level as BIGINT; divisions by it are exact in double for addresses below 2**53."""
-    return F.pow(F.lit(2.0), level).cast("bigint")
+def block_levels(ranges: DataFrame) -> int:
+    """How many block sizes the bounds of ``ranges`` need: ``LEVELS``, or more where some lie outside the address space."""
+    lo, hi = ranges.agg(F.min("lo"), F.max("hi")).first()
+    return max(MAX_IPV4, abs(lo or 0), abs(hi or 0) + 1).bit_length() + 1
 
 
-def explode_dyadic_blocks(df: DataFrame, lo: str, hi: str) -> DataFrame:
+def _block(number: Column, level: Column) -> Column:
+    """The block of 2**level numbers that holds ``number``."""
+    return F.call_function("shiftright", number.cast("bigint"), level)
+
+
+def explode_dyadic_blocks(df: DataFrame, lo: str, hi: str, levels: int = LEVELS) -> DataFrame:
     """One row per canonical aligned block covering [lo, hi], with columns ``level`` and ``block``.
 
     Block ``k`` at level ``l`` is addresses [k * 2**l, (k + 1) * 2**l).  A block is
@@ -53,19 +61,18 @@ def explode_dyadic_blocks(df: DataFrame, lo: str, hi: str) -> DataFrame:
     Every address of the range lies in exactly one of them.  Levels are rows,
     so the arithmetic stays in generated code.
     """
-    per_level = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-    size = _block_size(F.col("level"))
-    first = F.floor((F.col(lo) + size - 1) / size).cast("bigint")
-    stop = F.floor((F.col(hi) + 1) / size).cast("bigint")
+    per_level = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    first = _block(F.col(lo) - 1, F.col("level")) + 1
+    stop = _block(F.col(hi) + 1, F.col("level"))
     left = F.when((F.pmod(first, F.lit(2)) == 1) & (first + 1 <= stop), first)
     right = F.when((F.pmod(stop - 1, F.lit(2)) == 0) & (stop - 1 >= first), stop - 1)
     return per_level.withColumn("block", F.explode(F.array(left, right))).where(F.col("block").isNotNull())
 
 
-def explode_ancestor_blocks(df: DataFrame, point: str) -> DataFrame:
-    """One row per aligned block containing ``point`` (33, one per level): columns ``level``, ``block``."""
-    per_level = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-    return per_level.withColumn("block", F.floor(F.col(point) / _block_size(F.col("level"))).cast("bigint"))
+def explode_ancestor_blocks(df: DataFrame, point: str, levels: int = LEVELS) -> DataFrame:
+    """One row per aligned block containing ``point``, one per level: columns ``level``, ``block``."""
+    per_level = df.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
+    return per_level.withColumn("block", _block(F.col(point), F.col("level")))
 
 
 def _next_value(values: DataFrame, col: str, bits: int) -> DataFrame:
@@ -135,13 +142,11 @@ def valid_ranges(ranges: DataFrame) -> DataFrame:
     ).withColumns({"_clo": F.greatest(F.col("lo"), F.lit(0)), "_chi": F.least(F.col("hi"), F.lit(MAX_IPV4))})
 
 
-def region_index(
-    ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS, dense_segments: int = DENSE_SEGMENTS
-) -> DataFrame:
-    """Disjoint segments of the range table, each labelled with the range that wins there.
+def disjoint_segments(ranges: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """Disjoint segments of ``ranges``, each labelled with the range that wins there.
 
     Where ranges overlap, the winner is the one with the largest ``lo``, then the
-    smallest ``region_id``.  Ranges with inverted or missing bounds cover nothing.
+    smallest ``region_id``.  ``_clo`` and ``_chi`` bound what a range covers.
 
     Segment boundaries are the range boundaries (``lo`` and ``hi + 1``), and
     coverage is constant on a segment, so the winner at its first address holds
@@ -150,38 +155,57 @@ def region_index(
     and only the best range per block is kept; a point then meets the at most 33
     blocks containing it by an equi-join.  Work grows with the table size times
     the address width, whatever the overlap or nesting.
-    Columns: ``_ix_level, _ix_key, _ix_lo, _ix_hi, region_id, country, state, city``.
+    Columns: ``_ix_lo, _ix_hi, region_id, country, state, city``.
     """
-    valid = valid_ranges(ranges)
     order = F.struct(
         F.col("lo").alias("lo"), (-F.col("region_id")).alias("neg_id"), *[F.col(c).alias(c) for c in REGION_FIELDS]
     )
     best_per_block = (
-        explode_dyadic_blocks(valid.select("_clo", "_chi", order.alias("w")), "_clo", "_chi")
+        explode_dyadic_blocks(ranges.select("_clo", "_chi", order.alias("w")), "_clo", "_chi", levels)
         .groupBy("level", "block")
         .agg(F.max("w").alias("w"))
     )
-    points = (
-        valid.select(F.explode(F.array(F.col("_clo"), F.col("_chi") + 1)).alias("_p"))
-        .where(F.col("_p") <= MAX_IPV4)
-        .distinct()
-    )
-    at_point = explode_ancestor_blocks(points, "_p")
+    points = ranges.select(F.explode(F.array(F.col("_clo"), F.col("_chi") + 1)).alias("_p")).distinct()
+    at_point = explode_ancestor_blocks(points, "_p", levels)
     # Every point has an ancestor in each top level, so those few blocks would be hot
-    # keys of a shuffle join.  Blocks at or above the prefix width number at most
-    # 2**(33 - bucket_bits), one best range each: a proven bound, so they are
-    # broadcast; the lower levels shuffle with keys spanning at most 2**bucket_bits
-    # addresses each.
-    high = F.col("level") >= bucket_bits
+    # keys of a shuffle join.  Their number is bounded, with one best range each, so
+    # they are broadcast; the lower levels shuffle.
+    high = F.col("level") >= levels - TOP_LEVELS
     matched_high = at_point.where(high).join(F.broadcast(best_per_block.where(high)), ["level", "block"])
     matched_low = at_point.where(~high).join(best_per_block.where(~high), ["level", "block"])
     winners = matched_high.unionByName(matched_low).groupBy("_p").agg(F.max("w").alias("w"))
-    segments = _next_value(points, "_p", bucket_bits).join(winners, "_p").select(
-        F.col("_p").alias("_ix_lo"),
-        F.coalesce(F.col("_next") - 1, F.lit(MAX_IPV4)).alias("_ix_hi"),
-        *[F.col(f"w.{c}").alias(c) for c in REGION_FIELDS],
+    # What a range covers ends at a later point, so every point with a winner has a next one.
+    return _next_value(points, "_p", levels - TOP_LEVELS).join(winners, "_p").select(
+        F.col("_p").alias("_ix_lo"), (F.col("_next") - 1).alias("_ix_hi"), *[F.col(f"w.{c}").alias(c) for c in REGION_FIELDS])
+
+
+def region_index(
+    ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS, dense_segments: int = DENSE_SEGMENTS
+) -> DataFrame:
+    """The range table as disjoint segments (see :func:`disjoint_segments`), keyed for lookups of addresses.
+
+    Ranges with inverted or missing bounds cover nothing.
+    Columns: ``_ix_level, _ix_key, _ix_lo, _ix_hi, region_id, country, state, city``.
+    """
+    return bucket_segments(disjoint_segments(valid_ranges(ranges)), bucket_bits, dense_segments=dense_segments)
+
+
+def resolved_ranges(ranges: DataFrame) -> DataFrame:
+    """The range table without overlaps: every covered number lies in one row, the one of the range that wins there.
+
+    Rows are as long as possible.  Inverted ranges are left out.  Columns: lo, hi,
+    region_id, country, state, city.
+    """
+    upright = ranges.where("lo <= hi").withColumns({"_clo": F.col("lo"), "_chi": F.col("hi")})
+    segments = disjoint_segments(upright, block_levels(upright))
+    along = Window.partitionBy("region_id").orderBy("_ix_lo")
+    goes_on = F.coalesce(F.lag("_ix_hi").over(along) + 1 == F.col("_ix_lo"), F.lit(False))
+    runs = segments.withColumn("_opens", F.when(~goes_on, F.col("_ix_lo"))).withColumn("_run", F.max("_opens").over(along))
+    return (
+        runs.groupBy(F.col("_run").alias("lo"), *REGION_FIELDS)
+        .agg(F.max("_ix_hi").alias("hi"))
+        .select("lo", "hi", *REGION_FIELDS)
     )
-    return bucket_segments(segments.select("_ix_lo", "_ix_hi", *REGION_FIELDS), bucket_bits, dense_segments=dense_segments)
 
 
 def floor_index(

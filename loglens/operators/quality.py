@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.functions import MAX_IPV4
-from loglens.operators.lookup import explode_ancestor_blocks, explode_dyadic_blocks, valid_ranges
+from loglens.operators.lookup import TOP_LEVELS, block_levels, explode_ancestor_blocks, explode_dyadic_blocks
 
 
 def key_violations(df: DataFrame, key: list[str], required: list[str]) -> DataFrame:
@@ -33,24 +32,24 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     An overlapping pair (A, B) is reported once, with A ordered first by (lo,
     region_id).  With that order the two overlap exactly when A covers B.lo, so
     each range is split into aligned power-of-two blocks and each B.lo meets the
-    33 blocks containing it by an equi-join: every covering A is found exactly
-    once and no other pair is ever formed.  Overlaps are looked for within the
-    IPv4 address space, where lookups happen.
+    blocks containing it by an equi-join: every covering A is found exactly
+    once and no other pair is ever formed.
     """
     inverted = ranges.where(F.col("lo") > F.col("hi")).select(
         "region_id", F.lit("inverted").alias("rule"), F.lit(None).cast("bigint").alias("other_region_id")
     )
+    upright = ranges.where("lo <= hi")
+    levels = block_levels(upright)
     covers = explode_dyadic_blocks(
-        valid_ranges(ranges).select(F.col("region_id").alias("a_id"), F.col("lo").alias("a_lo"), "_clo", "_chi"),
-        "_clo",
-        "_chi",
+        upright.select(F.col("region_id").alias("a_id"), F.col("lo").alias("a_lo"), "hi"), "a_lo", "hi", levels
     ).select("a_id", "a_lo", "level", "block")
     starts = explode_ancestor_blocks(
-        ranges.where((F.col("lo") <= F.col("hi")) & F.col("lo").between(0, MAX_IPV4)).select(
-            F.col("region_id").alias("b_id"), F.col("lo").alias("b_lo")
-        ),
-        "b_lo",
-    ).select("b_id", "b_lo", "level", "block")
+        upright.select(F.col("region_id").alias("b_id"), F.col("lo").alias("b_lo")), "b_lo", levels)
+    # Every start lies in some block of each top level.  Only those that a range covers are
+    # shuffled, and each of those starts gives a pair; the blocks are few enough to broadcast.
+    top = F.col("level") >= levels - TOP_LEVELS
+    covered = F.broadcast(covers.where(top).select("level", "block").distinct())
+    starts = starts.where(~top).unionByName(starts.where(top).join(covered, ["level", "block"], "left_semi"))
     before = (F.col("a_lo") < F.col("b_lo")) | ((F.col("a_lo") == F.col("b_lo")) & (F.col("a_id") < F.col("b_id")))
     overlaps = covers.join(starts, ["level", "block"]).where(before).select(
         F.col("a_id").alias("region_id"), F.lit("overlap").alias("rule"), F.col("b_id").alias("other_region_id")
@@ -62,11 +61,13 @@ class InvalidRanges(ValueError):
     """The range table failed its load checks."""
 
 
-def checked_ranges(ranges: DataFrame, keep_going: bool = False) -> DataFrame:
-    """Return ``ranges`` after validation; raise :class:`InvalidRanges` on problems unless ``keep_going``."""
-    problems = validate_ip_ranges(ranges)
+def checked_ranges(ranges: DataFrame, keep_going: bool = False, problems: DataFrame | None = None) -> DataFrame:
+    """Return ``ranges`` after validation; raise :class:`InvalidRanges` on problems unless ``keep_going``.
+
+    ``problems`` is the report of :func:`validate_ip_ranges`, if it is at hand.
+    """
     if not keep_going:
-        sample = problems.limit(5).collect()
+        sample = (validate_ip_ranges(ranges) if problems is None else problems).limit(5).collect()
         if sample:
             raise InvalidRanges(f"range table has problems, e.g. {[tuple(r) for r in sample]}")
     return ranges

@@ -36,6 +36,11 @@ JOBS: dict[str, Job] = {
     "company_request_totals": logs.company_request_totals,
     "crawler_share_by_day": logs.crawler_share_by_day,
     "new_networks_per_day": logs.new_networks_per_day,
+    "status_mix_by_company": logs.status_mix_by_company,
+    "busiest_seconds": logs.busiest_seconds,
+    "client_sessions": logs.client_sessions,
+    "company_click_paths": logs.company_click_paths,
+    "filing_readership": logs.filing_readership,
     # Topic messages.
     "parse_event_json": messages.parse_event_json,
     "decode_events": messages.decode_events,
@@ -64,6 +69,8 @@ JOBS: dict[str, Job] = {
     "approx_median_marker_size": geo.approx_median_marker_size,
     "live_map_payload": geo.live_map_payload,
     "live_map_json": geo.live_map_json,
+    "map_payload_json": geo.map_payload_json,
+    "backfill_geo_counts": landing.backfill_geo_counts,
     "weekly_place_totals": geo.weekly_place_totals,
     "heatmap_points": geo.heatmap_points,
     "weekly_heatmap": geo.weekly_heatmap,
@@ -82,6 +89,7 @@ JOBS: dict[str, Job] = {
     "scan_companies": lookups.scan_companies,
     "scan_ip_ranges": lookups.scan_ip_ranges,
     "validate_ip_ranges": lookups.validate_ip_ranges,
+    "load_ip_ranges": lookups.load_ip_ranges,
     "branches_by_state": lookups.branches_by_state,
     "archive_member_name": lookups.archive_member_name,
     "ip_sort_key": lookups.ip_sort_key,

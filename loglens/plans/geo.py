@@ -81,6 +81,11 @@ def live_map_json(spark: SparkSession, root: str) -> DataFrame:
     return geo.map_payload_json(live_map_payload(spark, root))
 
 
+def map_payload_json(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: the one JSON document that the map page draws."""
+    return geo.map_page_json(live_map_payload(spark, root))
+
+
 def _week_totals(spark: SparkSession, root: str, week_start: dt.date) -> DataFrame:
     week = geo.in_week(_geo_counts(spark, root), week_start)
     return geo.place_totals(geo.resolve_place(week))

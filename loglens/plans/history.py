@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from loglens.operators import history, quality
 from loglens.operators.lookup import geolocate as locate
 from loglens.plans import common
-from loglens.session import cut_lineage, new_run_folder, read_table
+from loglens.session import new_run_folder, read_table
 from loglens.sources import sinks
 
 DEFAULT_CUTOFF = dt.date(2017, 6, 24)
@@ -113,17 +113,15 @@ def archive_job(spark: SparkSession, days_path: str, weeks_path: str, cutoff: dt
     """Move stored recent history older than ``cutoff`` into the per-day table.
 
     The per-day table is written first (whole days replaced, so a rerun changes
-    nothing); only then is the recent table rewritten without the expired rows,
-    from a checkpointed copy so the rewrite never reads what it replaces.
+    nothing); only then are the expired dates of the recent table emptied.  Other
+    dates are neither read nor written.
     """
-    days = read_days(spark, days_path)
-    weeks = read_weeks(spark, weeks_path)
-    remaining, moved, _ = history.archive_expired(days, weeks, cutoff)
-    write_weeks(moved, weeks_path)
-    kept = cut_lineage(remaining)
-    kept.select(*DAY_COLUMNS, F.to_date("start").alias("date")).write.mode("overwrite").partitionBy("date").parquet(
-        days_path
-    )
+    stored = spark.read.schema(STORED_DAYS_SCHEMA).parquet(days_path)
+    expired = stored.where(F.col("date") < F.lit(cutoff))
+    dates = [row["date"] for row in expired.select("date").distinct().collect()]  # one per day that the table holds
+    write_weeks(history.rollup_ip_day(expired), weeks_path)
+    for date in dates:
+        spark.createDataFrame([], DAYS_SCHEMA).write.mode("overwrite").parquet(f"{days_path}/date={date}")
 
 
 def stage_history(spark: SparkSession, root: str, target: str) -> tuple[str, str]:

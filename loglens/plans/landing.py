@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.functions import ip_to_number, mask_ip, parse_event_time
 from loglens.operators import counts, events
+from loglens.operators.lookup import geolocate
 from loglens.plans import common
 from loglens.session import new_run_folder, read_table
 from loglens.sources import archives, sinks, topic
@@ -89,6 +91,35 @@ def ingest_log_archives(spark: SparkSession, root: str, target: str | None = Non
     return landed.select("url", *LOG_COLUMNS)
 
 
+def backfill_geo_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Requests per day, country and state from zipped log archives, for the map's location counts.
+
+    Each archive's counts are stored under ``target/counts`` in a partition of their own,
+    so reading it again replaces them; the result adds up what is stored.  Archives
+    without readable rows are listed in ``target/problems``.
+    """
+    common.start(spark)
+    target = target or new_run_folder(spark, "geo-counts")
+    listing = archives.newest_per_url(read_table(spark, root, "log_archives"))
+    with archives.one_archive_per_batch(spark):
+        day = F.to_date(parse_event_time("date", F.lit("00:00:00"))).alias("day")
+        lines = archives.unpack_log_archives(listing).select(
+            F.md5("url").alias("archive"), day, ip_to_number(mask_ip("ip")).alias("ip_num"))
+        # Counted before they are located: an address is looked up once per archive and day.
+        per_address = lines.where("day IS NOT NULL").groupBy("archive", "day", "ip_num").agg(F.count(F.lit(1)).alias("n"))
+        located = geolocate(per_address, common.prepared_region_index(spark, root))
+        (
+            counts.count_by_location(located, ("archive", "day", "country", "state"), "n")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("archive")
+            .parquet(f"{target}/counts")
+        )
+        sinks.write_table(archives.archive_problems(listing), f"{target}/problems")
+    stored = spark.read.schema("day date, country string, state string, req_count bigint, archive string").parquet(f"{target}/counts")
+    return counts.count_by_location(stored, ("day", "country", "state"), "req_count")
+
+
 def sink_table_append(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the counts table to a new stored table and read it back."""
     common.start(spark)

@@ -10,7 +10,7 @@ from loglens.functions import mask_ip as _mask_expr
 from loglens.functions import normalize_cik as _normalize
 from loglens.functions import parse_event_time as _event_time
 from loglens.functions import parse_status_code as _status
-from loglens.operators import counts, enrich, events
+from loglens.operators import counts, enrich, events, visits
 from loglens.operators.lookup import geolocate as locate
 from loglens.operators.lookup import lookup_region_id as floor_lookup
 from loglens.plans import common
@@ -152,6 +152,38 @@ def _started(spark: SparkSession, root: str) -> str:
     return root
 
 
+def status_mix_by_company(spark: SparkSession, root: str) -> DataFrame:
+    """Requests by status class per company and day, with the company name."""
+    mix = counts.status_mix(common.requests(spark, _started(spark, root)))
+    named = mix.join(common.companies(spark, root), "cik", "left")
+    return named.select("day", "cik", "company", "req_count", "n_2xx", "n_3xx", "n_4xx", "n_5xx", "n_other")
+
+
+def busiest_seconds(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The seconds with the most requests and the networks behind them."""
+    return counts.busiest_seconds(common.requests(spark, _started(spark, root)), k)
+
+
+def _by_client(spark: SparkSession, root: str) -> DataFrame:
+    """Typed requests with the address as given (client) and the filing (accession)."""
+    typed = events.typed_requests(_raw(spark, root), keep=("ip", "accession"))
+    return typed.withColumnsRenamed({"raw_ip": "client", "raw_accession": "accession"})
+
+
+def client_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's visits with their length, requests and companies."""
+    return visits.client_sessions(_by_client(spark, root))
+
+
+def company_click_paths(spark: SparkSession, root: str) -> DataFrame:
+    """How often people went from one company's filings directly to another's."""
+    return visits.company_click_paths(_by_client(spark, root))
+
+
+def filing_readership(spark: SparkSession, root: str) -> DataFrame:
+    """Successful requests and distinct clients per filing, without crawlers."""
+    return visits.filing_readership(_by_client(spark, root))
+
 
 def crawler_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day: requests, requests flagged as crawlers, and the crawlers' share of the day."""

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.functions import archive_member_name as member_name
 from loglens.functions import ip_sort_key as sort_key
 from loglens.operators import branches, quality
+from loglens.operators.lookup import resolved_ranges
 from loglens.plans import common
-from loglens.session import read_table
-from loglens.sources import tables
+from loglens.session import new_run_folder, read_table
+from loglens.sources import sinks, tables
 
 
 def scan_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -30,6 +31,21 @@ def validate_ip_ranges(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_ip_ranges(read_table(spark, root, "ip_ranges"))
 
 
+def load_ip_ranges(spark: SparkSession, root: str, target: str | None = None, keep_going: bool = True) -> DataFrame:
+    """Store the range table as a lookup in which every address has one region, and return it.
+
+    Problems are reported in ``target/problems``.  Without ``keep_going`` any problem
+    refuses the load, and the lookup stored before stays as it was.
+    """
+    common.start(spark)
+    target = target or new_run_folder(spark, "ranges")
+    ranges = read_table(spark, root, "ip_ranges")
+    sinks.write_table(quality.validate_ip_ranges(ranges), f"{target}/problems")
+    checked = quality.checked_ranges(ranges, keep_going, spark.read.parquet(f"{target}/problems"))
+    sinks.write_table(resolved_ranges(checked), f"{target}/ranges")
+    return spark.read.parquet(f"{target}/ranges")
+
+
 def branches_by_state(spark: SparkSession, root: str, company: str | None = None) -> DataFrame:
     """Distinct branches per company and state."""
     common.start(spark)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +39,17 @@ def one_per_url(archives: DataFrame) -> DataFrame:
 
     Only (url, path) pairs are shuffled; the archive bytes stay where they were read.
     """
-    chosen = archives.groupBy("url").agg(F.min("path").alias("path"))
-    chosen = broadcast_if_small(chosen.select("path"), MAX_BROADCAST_ARCHIVES)
-    return archives.join(chosen, "path", "left_semi")
+    return _chosen(archives, F.min("path"))
+
+
+def newest_per_url(archives: DataFrame) -> DataFrame:
+    """Keep the listing of each url that was changed last (of several, the one with the greatest path)."""
+    return _chosen(archives, F.max(F.struct("modification_time", "path"))["path"])
+
+
+def _chosen(archives: DataFrame, path: Column) -> DataFrame:
+    chosen = archives.groupBy("url").agg(path.alias("path")).select("path")
+    return archives.join(broadcast_if_small(chosen, MAX_BROADCAST_ARCHIVES), "path", "left_semi")
 
 
 def _split(line: str) -> list[str | None]:
