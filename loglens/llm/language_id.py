@@ -8,7 +8,6 @@ and each text is scored by multiplying its sparse n-gram counts with it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 #: Characters scored at a time, for texts of any length.
 PIECE_CHARS = 1 << 20
 
@@ -59,7 +57,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its posterior probability; undetermined without letters or languages."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         buckets, counts = ngram_counts(text, self.n)
         scores = self.prior + self.log_probability[:, buckets] @ counts.astype(np.float64)
