@@ -51,8 +51,9 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    kept = simhash_dedup.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return _chosen(docs, kept, ["doc_id"]).select(*docs.columns)
+    kept = simhash_dedup.near_duplicates(docs).where("kept")
+    marked = docs.withColumn("text_hash", simhash_dedup.text_hash(F.col("text")))
+    return _chosen(marked, kept, ["doc_id", "text_hash"]).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -47,9 +47,9 @@ def find_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents with close SimHash fingerprints: doc_id, fingerprint (hex), component_id."""
+    """Groups of documents with close SimHash fingerprints: doc_id, fingerprint (hex), component_id, kept."""
     found = simhash_dedup.near_duplicates(read_table(spark, root, "documents"))
-    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "kept")
 
 
 def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

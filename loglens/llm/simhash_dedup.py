@@ -26,7 +26,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.components import connected_components
@@ -61,18 +61,25 @@ def simhash(text: bytes, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
+def text_hash(text: Column) -> Column:
+    """Tells texts apart that share a document id, or have none; null text counts as empty."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Columns doc_id, fingerprint (the 64 bits as a signed long), for every row; null text counts as empty."""
+    """Columns doc_id, text_hash, fingerprint (the 64 bits as a signed long), for every row; null text counts as empty."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = [simhash(t.as_buffer().to_pybytes(), shingle) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.array(bits, np.uint64).view(np.int64))], names=["doc_id", "fingerprint"])
+                [batch["doc_id"], batch["text_hash"], pa.array(np.array(bits, np.uint64).view(np.int64))],
+                names=["doc_id", "text_hash", "fingerprint"])
 
     texts = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(scan, "doc_id long, fingerprint long")
+        F.col("doc_id").cast("long").alias("doc_id"), text_hash(F.col("text")).alias("text_hash"),
+        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(scan, "doc_id long, text_hash long, fingerprint long")
 
 
 def _remainder(word: np.ndarray) -> np.ndarray:
@@ -121,8 +128,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     row.append(np.repeat(np.arange(len(bits)), near.shape[1]))
             both = np.unique(np.concatenate(keys) << 20 | np.concatenate(row))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(both >> 20), *(part[c].take(pa.array(both & 0xFFFFF)) for c in ("fingerprint", "node"))],
-                names=["key", "fingerprint", "node"])
+                [pa.array(both >> 20), part["fingerprint"].take(pa.array(both & 0xFFFFF))], names=["key", "fingerprint"])
 
 
 def _forest(bits: np.ndarray, most: int) -> tuple[list[int], list[int]]:
@@ -146,17 +152,17 @@ def _forest(bits: np.ndarray, most: int) -> tuple[list[int], list[int]]:
 def _links(most: int):
     """Over rows sorted by key: verified links inside each bucket."""
 
-    def links_of(key: np.ndarray, bits: np.ndarray, node: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def links_of(key: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
         edges = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
         size = np.diff(edges)
-        pairs = [np.zeros((2, 0), np.int64)]
+        pairs = [np.zeros((2, 0), np.uint64)]
         two = edges[:-1][size == 2]  # most buckets with anything in common hold two
         two = two[np.bitwise_count(bits[two] ^ bits[two + 1]) <= most]
-        pairs.append(np.stack([node[two], node[two + 1]]))
+        pairs.append(np.stack([bits[two], bits[two + 1]]))
         for at, n in zip(edges[:-1][size > 2], size[size > 2], strict=True):
             a, b = _forest(bits[at : at + n], most)
-            pairs.append(np.stack([node[at + np.array(a, int)], node[at + np.array(b, int)]]))
-        found = np.concatenate(pairs, axis=1)
+            pairs.append(np.stack([bits[at + np.array(a, int)], bits[at + np.array(b, int)]]))
+        found = np.concatenate(pairs, axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,7 +170,7 @@ def _links(most: int):
 
         def columns() -> list[np.ndarray]:
             t = pa.Table.from_batches(waiting)
-            return [t["key"].to_numpy(), t["fingerprint"].to_numpy().view(np.uint64), t["node"].to_numpy()]
+            return [t["key"].to_numpy(), t["fingerprint"].to_numpy().view(np.uint64)]
 
         for batch in batches:
             if not batch.num_rows:
@@ -185,29 +191,35 @@ def _links(most: int):
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
     """Each document's fingerprint and the group of near duplicates it belongs to.
 
-    Columns: doc_id, fingerprint (signed long), component_id (the smallest doc_id
-    reachable over fingerprints that differ in at most ``most_bits`` bits, 3 at most).
-    A text with fewer words than a shingle is hashed whole; null and empty texts and
-    texts of white space have fingerprint 0 and are linked like any other.  A repeated
-    row stays a row of its own, in the same group.  Rows without an id get a group only
-    if a row with an id shares their fingerprint, else a null one.  An empty table gives
-    an empty result.  Other columns are ignored.
-
-    A bucket holds different fingerprints only, 16 bytes each, so its size follows the
+    Columns: doc_id, text_hash, fingerprint (signed long), component_id (the smallest
+    doc_id reachable over fingerprints that differ in at most ``most_bits`` bits, 3 at
+    most), kept (true for the document that stays of its group: the one with that id,
+    and of several the one with the smallest text_hash; rows repeated in full are all
+    marked).  A text with fewer words than a shingle is hashed whole; null and empty
+    texts and texts of white space have fingerprint 0 and are linked like any other.
+    Every row comes back.  Rows without an id are linked as well and come after all
+    ids: a group of such rows alone has a null component_id, and one text of it stays.
+    An empty table gives an empty result.  Other columns are ignored.
+
+    A bucket holds different fingerprints only, 8 bytes each, so its size follows the
     variety of near copies, not their number.
     """
     if not 0 <= most_bits <= MOST_BITS:
         raise ValueError(f"most_bits must be 0 to {MOST_BITS}")
     marks = cut_lineage(fingerprints(docs, shingle))
-    nodes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = marks.groupBy("fingerprint").agg(F.min(own).alias("_first"))
     links = (
-        nodes.where("node IS NOT NULL")
-        .mapInArrow(_keys, "key long, fingerprint long, node long")
+        nodes.select("fingerprint")
+        .mapInArrow(_keys, "key long, fingerprint long")
         .repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(_links(most_bits), "a long, b long")
     )
-    groups = connected_components(links, "a", "b")
-    named = nodes.join(groups, "node", "left").select(
-        F.col("fingerprint").alias("_bits"), F.coalesce("component", "node").alias("component_id"))
-    return marks.join(named, marks["fingerprint"] == named["_bits"]).select("doc_id", "fingerprint", "component_id")
+    linked = connected_components(links, "a", "b")
+    named = nodes.join(linked, nodes["fingerprint"] == linked["node"], "left").select(
+        F.col("fingerprint").alias("_bits"), F.coalesce("component", "fingerprint").alias("_group"), "_first")
+    firsts = named.groupBy("_group").agg(F.min("_first").alias("_first"))
+    groups = named.drop("_first").join(firsts, "_group")
+    return marks.join(groups, marks["fingerprint"] == groups["_bits"]).select(
+        "doc_id", "text_hash", "fingerprint", F.col("_first.doc_id").alias("component_id"), (own == F.col("_first")).alias("kept"))

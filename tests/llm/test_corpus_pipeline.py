@@ -28,6 +28,14 @@ def test_stages_keep_clean_documents_and_drop_the_others(spark):
     assert pipeline.pack_sequences(spark, mixed, "").count() >= mixed.count()
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, 60) for _ in range(4)]
+    docs = documents(spark, [*texts, texts[0], texts[3]], doc_id=[1, 1, None, None, 2, None])
+    for stage in (pipeline.drop_exact_copies, pipeline.drop_near_copies):
+        assert sorted(r.text for r in stage(spark, docs, "").collect()) == sorted(texts)
+
+
 def test_empty_table_passes_all_stages(spark):
     docs = documents(spark, [])
     for _, stage in pipeline.STAGES:

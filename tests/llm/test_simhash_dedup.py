@@ -60,9 +60,10 @@ def test_every_pair_within_three_bits_meets():
         for bit in rng.sample(range(64), rng.randint(1, 3)):
             b ^= 1 << bit
         batch = pa.RecordBatch.from_arrays(
-            [pa.array(np.array([a, b], np.uint64).view(np.int64)), pa.array([1, 2])], names=["fingerprint", "node"])
+            [pa.array(np.array([a, b], np.uint64).view(np.int64))], names=["fingerprint"])
         keys = next(_keys(iter([batch]))).to_pandas()
-        assert set(keys.key[keys.node == 1]) & set(keys.key[keys.node == 2])
+        first, second = (set(keys.key[keys.fingerprint == x]) for x in batch["fingerprint"].to_pylist())
+        assert first & second
 
 
 def test_golay_neighbours_share_an_index():
@@ -85,4 +86,12 @@ def test_empty_table_and_odd_rows(spark):
     assert sorted(((r.doc_id, r.component_id) for r in rows), key=str) == [(4, 4), (4, 4), (None, 4)]
     with pytest.raises(ValueError):
         near_duplicates(documents(spark, ["a"]), most_bits=4)
-    assert fingerprints(documents(spark, ["a"])).columns == ["doc_id", "fingerprint"]
+    assert fingerprints(documents(spark, ["a"])).columns == ["doc_id", "text_hash", "fingerprint"]
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_told_apart(spark):
+    rng = random.Random(11)
+    a, b, c = (sentence(rng, 50) for _ in range(3))
+    rows = near_duplicates(documents(spark, [a, b, c, a, c, None], doc_id=[7, 7, None, None, None, None])).collect()
+    found = sorted(((r.doc_id, r.component_id, r.kept) for r in rows), key=str)
+    assert found == sorted([(7, 7, True), (7, 7, True), (None, None, True), (None, 7, False), (None, None, True), (None, None, True)], key=str)
