@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 ANCHOR_WORDS, INNER_WORDS = 4, 2
 #: Anchor hashes in a fingerprint; the estimate of a likeness is off by about 0.04.
 FINGERPRINT_ANCHORS = 128
-#: Words, single characters of scripts without spaces, and single symbols.
-WORD = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]+|\S"
+#: Characters of scripts that put spaces between words.
+_SPACED = r"[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]"
+#: Words, single characters of other scripts, and single symbols. ASCII comes first, as it is quick to test.
+WORD = rf"[a-zA-Z0-9]++{_SPACED}*+|{_SPACED}++|\S"
 
 
 def anchors(text: Column) -> Column:
