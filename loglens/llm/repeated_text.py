@@ -8,7 +8,8 @@ One suffix array over a whole corpus does not fit anywhere, so the windows of
 ``min_length`` bytes are dealt out by content.  A window's *anchor* is the
 smallest hash of its short substrings: equal windows have equal anchors, and
 neighbouring windows mostly share theirs, so a run of them travels as one
-string.  Steps:
+string.  A run ends where its anchor's first place in the window moves on, so no
+run has two equal windows, however short the period of a text is.  Steps:
 
 1. per block of documents, list the anchors; keep those seen more than once;
 2. per block, send each distinct run under such an anchor to the anchor's task;
@@ -39,8 +40,6 @@ from loglens.llm.bytehash import RangeHash
 
 #: Bytes of text hashed at a time in a task.
 PIECE_BYTES = 1 << 20
-#: Windows in one run at most; longer runs (one character repeated) are cut.
-LONGEST_RUN = 256
 RUNS = "key long, digest long, settled boolean, doc_id long, start long, windows int, content binary"
 
 
@@ -69,7 +68,7 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(ids: np.ndarray, texts: list[memoryview], min_length: int) -> Iterator[dict]:
-    """Runs of windows with one anchor, for pieces of about ``PIECE_BYTES`` of whole documents."""
+    """Runs of windows with one anchor at one place, for pieces of about ``PIECE_BYTES`` of whole documents."""
     sizes = np.array([len(t) for t in texts], np.int64)
     piece = np.cumsum(sizes) // PIECE_BYTES
     inner = max(1, min_length // 4)
@@ -81,17 +80,15 @@ def _runs(ids: np.ndarray, texts: list[memoryview], min_length: int) -> Iterator
         begin = np.concatenate(([0], np.cumsum(sizes[mine])))
         doc = np.repeat(np.arange(len(mine), dtype=np.int32), sizes[mine])
         hashes = RangeHash(data)
-        anchor = _sliding_min(hashes.all_of(inner), min_length - inner + 1)
+        short = hashes.all_of(inner)
+        anchor = _sliding_min(short, min_length - inner + 1)
         inside = doc[: len(anchor)] == doc[min_length - 1 :]
         new = np.ones(len(anchor), bool)
         new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1 : len(anchor)] != doc[: len(anchor) - 1]) | ~inside[:-1]
+        new[1:] |= short[: len(anchor) - 1] == anchor[:-1]  # the anchor is left behind; an equal one follows
         start = np.flatnonzero(new & inside)
         stop = np.flatnonzero(np.append(new | ~inside, True)[1:]) + 1  # ends of runs, and single windows outside
         stop = stop[np.searchsorted(stop, start, side="right")]
-        parts = -(-(stop - start) // LONGEST_RUN)
-        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        stop, start = np.repeat(stop, parts), np.repeat(start, parts) + nth * LONGEST_RUN
-        stop = np.minimum(stop, start + LONGEST_RUN)
         yield {
             "data": data, "hashes": hashes, "at": start, "windows": stop - start, "key": anchor[start],
             "digest": hashes.of(start, stop + min_length - 1),
@@ -107,6 +104,17 @@ def _first(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, new
 
 
+def _joined(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Rows whose windows follow each other in a document as one row, with the other values of the first."""
+    order = np.lexsort((rows["start"], rows["doc_id"]))
+    rows = {c: v[order] for c, v in rows.items()}
+    end = rows["start"] + rows["windows"]
+    apart = (rows["doc_id"][1:] != rows["doc_id"][:-1]) | (rows["start"][1:] != end[:-1])
+    first = np.flatnonzero(np.append(True, apart)[: len(order)])
+    windows = np.add.reduceat(rows["windows"], first) if len(first) else rows["windows"]
+    return {c: v[first] for c, v in rows.items()} | {"windows": windows}
+
+
 def _anchors(min_length: int):
     """Per block: each anchor with its number of different runs, and whether one of them repeats here."""
 
@@ -145,7 +153,7 @@ def _send_runs(min_length: int):
             hit = keys[at] == r["key"]
             one = {n: r[n][hit] for n in ("at", "windows", "key", "digest", "doc_id", "start")}
             one["alone"], single = alone[at[hit]], crowded[at[hit]]
-            one["whole"] = one["alone"]  # equal to another run or not: there is nothing to compare inside
+            one["whole"] = one["alone"]  # equal to another run or not: no run has two equal windows to compare
             one["piece"] = np.full(hit.sum(), len(pieces))
             if single.any():  # cut these runs into their windows, each under its own hash
                 n = one["windows"][single]
@@ -164,7 +172,9 @@ def _send_runs(min_length: int):
         order, new = _first(every["key"], every["digest"])  # stable: documents are in order
         sent = ~(new & every["alone"][order])  # the first of copies that only this block has stays as it is
         order, new = order[sent], new[sent]
-        every = {c: v[order] for c, v in every.items()}
+        settled = _joined({c: v[order[~new]] for c, v in every.items()})
+        every = {c: np.concatenate((v[order[new]], settled[c])) for c, v in every.items()}
+        new = np.arange(len(every["key"])) < new.sum()
         content = [
             pieces[p][0][a : a + w + min_length - 1].tobytes() if send_it else None
             for p, a, w, send_it in zip(every["piece"], every["at"], every["windows"], new & ~every["whole"], strict=True)

@@ -46,6 +46,15 @@ def test_equals_search_over_all_windows(spark, n, block_bytes, crowded):
         assert r.n_bytes - r.n_removed == len(r.text)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+@pytest.mark.parametrize("text", ["-" * 200, "-" * 101, "The same line of fifty bytes, five times in a row\n" * 5, "ab" * 5000])
+def test_text_that_repeats_only_itself(spark, text, copies):
+    texts = [text] * copies
+    got = remove_repeated_text(documents(spark, texts), block_bytes=300).collect()
+    assert {r.doc_id: (bytes(r.text), r.spans) for r in got} == expected(texts, 100)
+    assert min(r.n_removed for r in got) > 0
+
+
 def test_empty_table_and_repeated_ids(spark):
     assert remove_repeated_text(documents(spark, [])).collect() == []
     rows = remove_repeated_text(documents(spark, ["b" * 120, "a" * 50, "c"], doc_id=[7, 7, None])).collect()
