@@ -2,7 +2,7 @@
 
 A block is small enough for one task's memory and large enough to combine what
 its documents have in common before anything is shuffled.  Blocks depend on the
-document id alone, so other tables keyed by document can be dealt the same way.
+rows alone, so a table can be dealt again and its rows are where they were.
 """
 
 from __future__ import annotations
@@ -22,15 +22,25 @@ def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
     return max(1, math.ceil(total / block_bytes))
 
 
-def block_of(doc_id: Column | str, blocks: int) -> Column:
-    """Block of a document id; ids spread evenly whatever their values are."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(blocks)).cast("int")
+def place_of(*values: Column | str) -> Column:
+    """A number from 0 to 2**63 - 1 for the values; different values spread evenly."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 1)
 
 
-def text_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """Columns block, doc_id, text (UTF-8 bytes; null text is empty). Rows without an id are left out."""
-    return docs.where(F.col("doc_id").isNotNull()).select(
-        block_of("doc_id", blocks).alias("block"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"),
-    )
+def block_of(place: Column | str, blocks: int) -> Column:
+    """Block of a place. Higher places are in the same or higher blocks, however many blocks there are."""
+    upper = F.shiftright(place, 32)
+    return F.shiftright(upper * F.lit(blocks).cast("long"), 31).cast("int")
+
+
+def text_blocks(docs: DataFrame, blocks: int, by_id: bool = False) -> DataFrame:
+    """Columns block, place, doc_id, text (UTF-8 bytes; null text is empty), for every row of ``docs``.
+
+    Rows are dealt by id and text, so many rows under one id do not fill a block.
+    With ``by_id``, all rows of an id are in the block of ``place_of`` that id (as a
+    long), and only rows without an id are dealt by their texts.
+    """
+    doc_id, text = F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit(""))
+    place = F.when(doc_id.isNotNull(), place_of(doc_id)).otherwise(place_of(text)) if by_id else place_of(doc_id, text)
+    rows = docs.select(place.alias("place"), doc_id.alias("doc_id"), text.cast("binary").alias("text"))
+    return rows.select(block_of("place", blocks).alias("block"), "place", "doc_id", "text")

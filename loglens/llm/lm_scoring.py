@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.blocks import block_count, block_of, text_blocks
+from loglens.llm.blocks import block_count, block_of, place_of, text_blocks
 from loglens.session import cut_lineage
 
 #: Text bytes per block: n-grams are shuffled once per block that has them.
@@ -114,15 +114,14 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, block_bytes: in
 
     Columns: doc_id, tokens, score (mean loss difference per token in nats; the
     lower, the closer to the target).  Null and empty texts have no token and a null
-    score.  Rows without an id are left out; a repeated row is counted and scored
-    again.  Ids of ``target`` that ``docs`` lacks, null ids and repeated ids do no
+    score.  Every row is counted and scored, also without an id or with a repeated one.  Ids of ``target`` that ``docs`` lacks, null ids and repeated ids do no
     harm; without any target document the target model is uniform.  An empty table
     gives an empty result.  Other columns are ignored.
     """
     blocks = block_count(docs, block_bytes)
-    texts = text_blocks(docs, blocks)
-    chosen = target.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), block_of(F.col("doc_id").cast("long"), blocks).alias("block")).distinct()
+    texts = text_blocks(docs, blocks, by_id=True).drop("place")
+    chosen = target.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    chosen = chosen.withColumn("block", block_of(place_of("doc_id"), blocks))
     counts = cut_lineage(
         texts.groupBy("block").cogroup(chosen.groupBy("block")).applyInArrow(_count, "block int, gram long, n long, n_target long"))
     known = counts.select("block", "gram").join(loss_differences(counts), "gram")

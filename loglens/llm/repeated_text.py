@@ -2,7 +2,9 @@
 
 A byte is removed when a string of ``min_length`` bytes that covers it also
 starts earlier in the corpus (in a document with a smaller id, or earlier in
-the same document).  The first copy of every passage stays.
+the same document).  The first copy of every passage stays.  Documents with the
+same id follow each other in an order that their texts decide, and documents
+without an id come last.
 
 One suffix array over a whole corpus does not fit anywhere, so the windows of
 ``min_length`` bytes are dealt out by content.  A window's *anchor* is the
@@ -35,25 +37,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.llm.blocks import BLOCK_BYTES, block_count, block_of, text_blocks
+from loglens.llm.blocks import BLOCK_BYTES, block_count, text_blocks
 from loglens.llm.bytehash import RangeHash
 
 #: Bytes of text hashed at a time in a task.
 PIECE_BYTES = 1 << 20
-RUNS = "key long, digest long, settled boolean, doc_id long, start long, windows int, content binary"
+#: Stands for a missing id in comparisons; rows tell documents apart.
+LAST_ID = (1 << 63) - 1
+RUNS = "key long, digest long, settled boolean, doc_id long, row long, start long, windows int, content binary"
 
 
-def _documents(table: pa.Table) -> tuple[np.ndarray, list[memoryview]]:
-    """Ids in ascending order and their texts; of rows with the same id, the one with the smallest text."""
-    rows = zip(table["doc_id"].to_pylist(), (memoryview(x.as_buffer()) for x in table["text"]), strict=True)
-    ids, texts = [], []
-    for doc_id, view in sorted(rows, key=lambda r: r[0]):
-        if ids and ids[-1] == doc_id:
-            texts[-1] = min(texts[-1], view, key=bytes)
-        else:
-            ids.append(doc_id)
-            texts.append(view)
-    return np.array(ids, np.int64), texts
+def _documents(table: pa.Table) -> tuple[list[int | None], list[memoryview]]:
+    """Ids and texts of a block, in the order of the corpus; a document's number here is the lower half of its row."""
+    texts = [memoryview(x.as_buffer()) for x in table["text"]]
+    ids, places = table["doc_id"].to_pylist(), table["place"].to_pylist()
+    order = sorted(range(len(ids)), key=lambda i: (_in_order(ids[i]), places[i]))
+    return [ids[i] for i in order], [texts[i] for i in order]
+
+
+def _in_order(doc_id: int | None) -> int:
+    """A number to sort an id by: no id comes last."""
+    return LAST_ID if doc_id is None else doc_id
 
 
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -67,8 +71,11 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:-rest], out[rest:]) if rest else out
 
 
-def _runs(ids: np.ndarray, texts: list[memoryview], min_length: int) -> Iterator[dict]:
+def _runs(table: pa.Table, min_length: int) -> Iterator[dict]:
     """Runs of windows with one anchor at one place, for pieces of about ``PIECE_BYTES`` of whole documents."""
+    ids, texts = _documents(table)
+    ids = np.array([_in_order(i) for i in ids], np.int64)
+    rows = (table["block"][0].as_py() << 32) + np.arange(len(ids))
     sizes = np.array([len(t) for t in texts], np.int64)
     piece = np.cumsum(sizes) // PIECE_BYTES
     inner = max(1, min_length // 4)
@@ -92,7 +99,7 @@ def _runs(ids: np.ndarray, texts: list[memoryview], min_length: int) -> Iterator
         yield {
             "data": data, "hashes": hashes, "at": start, "windows": stop - start, "key": anchor[start],
             "digest": hashes.of(start, stop + min_length - 1),
-            "doc_id": ids[mine][doc[start]], "start": start - begin[doc[start]],
+            "doc_id": ids[mine][doc[start]], "row": rows[mine][doc[start]], "start": start - begin[doc[start]],
         }
 
 
@@ -106,10 +113,10 @@ def _first(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _joined(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Rows whose windows follow each other in a document as one row, with the other values of the first."""
-    order = np.lexsort((rows["start"], rows["doc_id"]))
+    order = np.lexsort((rows["start"], rows["row"]))
     rows = {c: v[order] for c, v in rows.items()}
     end = rows["start"] + rows["windows"]
-    apart = (rows["doc_id"][1:] != rows["doc_id"][:-1]) | (rows["start"][1:] != end[:-1])
+    apart = (rows["row"][1:] != rows["row"][:-1]) | (rows["start"][1:] != end[:-1])
     first = np.flatnonzero(np.append(True, apart)[: len(order)])
     windows = np.add.reduceat(rows["windows"], first) if len(first) else rows["windows"]
     return {c: v[first] for c, v in rows.items()} | {"windows": windows}
@@ -119,7 +126,7 @@ def _anchors(min_length: int):
     """Per block: each anchor with its number of different runs, and whether one of them repeats here."""
 
     def list_anchors(table: pa.Table) -> pa.Table:
-        found = list(_runs(*_documents(table), min_length))
+        found = list(_runs(table, min_length))
         key = np.concatenate([np.zeros(0, np.uint64), *(r["key"] for r in found)])
         digest = np.concatenate([np.zeros(0, np.uint64), *(r["digest"] for r in found)])
         order, new = _first(key, digest)
@@ -140,7 +147,7 @@ def _send_runs(min_length: int):
     """Per block: the runs under repeated anchors; copies of a run of the same block are settled at once."""
 
     def send(texts: pa.Table, wanted: pa.Table) -> pa.Table:
-        empty = {n: [] for n in ("key", "digest", "settled", "doc_id", "start", "windows", "content")}
+        empty = {n: [] for n in ("key", "digest", "settled", "doc_id", "row", "start", "windows", "content")}
         if not texts.num_rows or not wanted.num_rows:
             return _run_table(empty)
         keys = wanted["key"].to_numpy().view(np.uint64)
@@ -148,10 +155,10 @@ def _send_runs(min_length: int):
         keys = keys[order]
         alone, crowded = (wanted[c].to_numpy(zero_copy_only=False)[order] for c in ("alone", "crowded"))
         pieces = []
-        for r in _runs(*_documents(texts), min_length):
+        for r in _runs(texts, min_length):
             at = np.minimum(np.searchsorted(keys, r["key"]), len(keys) - 1)
             hit = keys[at] == r["key"]
-            one = {n: r[n][hit] for n in ("at", "windows", "key", "digest", "doc_id", "start")}
+            one = {n: r[n][hit] for n in ("at", "windows", "key", "digest", "doc_id", "row", "start")}
             one["alone"], single = alone[at[hit]], crowded[at[hit]]
             one["whole"] = one["alone"]  # equal to another run or not: no run has two equal windows to compare
             one["piece"] = np.full(hit.sum(), len(pieces))
@@ -180,7 +187,7 @@ def _send_runs(min_length: int):
             for p, a, w, send_it in zip(every["piece"], every["at"], every["windows"], new & ~every["whole"], strict=True)
         ]
         # Settled rows only pass through the next step: spread them instead of loading their anchor's task.
-        key = np.where(new, every["key"], every["key"] ^ (every["start"] + every["doc_id"] * 31).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        key = np.where(new, every["key"], every["key"] ^ (every["start"] + every["row"] * 31).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         return _run_table(every | {"key": key, "settled": ~new, "content": content})
 
     return send
@@ -190,7 +197,8 @@ def _run_table(c: dict) -> pa.Table:
     signed = lambda x: pa.array(np.asarray(x, np.uint64).view(np.int64))
     return pa.table({
         "key": signed(c["key"]), "digest": signed(c["digest"]), "settled": pa.array(np.asarray(c["settled"], bool)),
-        "doc_id": pa.array(np.asarray(c["doc_id"], np.int64)), "start": pa.array(np.asarray(c["start"], np.int64)),
+        "doc_id": pa.array(np.asarray(c["doc_id"], np.int64)), "row": pa.array(np.asarray(c["row"], np.int64)),
+        "start": pa.array(np.asarray(c["start"], np.int64)),
         "windows": pa.array(np.asarray(c["windows"], np.int32)), "content": pa.array(c["content"], pa.binary()),
     })
 
@@ -252,7 +260,7 @@ def longest_previous_factor(data: np.ndarray, at: np.ndarray, position: np.ndarr
 
 
 def _earlier_windows(rows: dict[str, np.ndarray], content: list[bytes], min_length: int) -> Iterator[tuple]:
-    """Windows of different runs (doc_id, start, windows) that occur earlier in another run of the same anchor."""
+    """Windows of different runs (row, start, windows) that occur earlier in another run of the same anchor."""
     data = np.frombuffer(b"".join(content), np.uint8)
     begin = np.cumsum([0, *map(len, content[:-1])])
     n = rows["windows"].astype(np.int64)
@@ -260,17 +268,17 @@ def _earlier_windows(rows: dict[str, np.ndarray], content: list[bytes], min_leng
     nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     start = rows["start"][row] + nth
     position = np.empty(len(row), np.int64)
-    position[np.lexsort((start, rows["doc_id"][row]))] = np.arange(len(row))
+    position[np.lexsort((start, rows["row"][row], rows["doc_id"][row]))] = np.arange(len(row))
     old = longest_previous_factor(data, begin[row] + nth, position, min_length) >= min_length
     edge = np.flatnonzero(np.diff(np.concatenate(([0], old, [0]))) | np.append(nth == 0, True))
     for a, b in zip(edge[:-1], edge[1:], strict=True):
         if old[a]:
-            yield int(rows["doc_id"][row[a]]), int(start[a]), int(b - a)
+            yield int(rows["row"][row[a]]), int(start[a]), int(b - a)
 
 
 def _settle(min_length: int):
-    """Over rows sorted by (key, digest, doc_id, start): which windows occurred before."""
-    spans = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("windows", pa.int64())])
+    """Over rows sorted by (key, digest, doc_id, row, start): which windows occurred before."""
+    spans = pa.schema([("row", pa.int64()), ("start", pa.int64()), ("windows", pa.int64())])
 
     def answer(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([dict(zip(spans.names, r, strict=True)) for r in rows], schema=spans)
@@ -285,7 +293,7 @@ def _settle(min_length: int):
         portion = np.repeat(size[edges[:-1]] // (PIECE_BYTES // 2), np.diff(edges))
         for p in np.unique(portion[several]):
             part = table.filter(pa.array(several & (portion == p)))
-            rows = {c: part[c].to_numpy() for c in ("doc_id", "start", "windows")}
+            rows = {c: part[c].to_numpy() for c in ("doc_id", "row", "start", "windows")}
             yield answer(list(_earlier_windows(rows, part["content"].to_pylist(), min_length)))
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,12 +331,13 @@ def _remove(min_length: int):
 
     def remove(texts: pa.Table, windows: pa.Table) -> pa.Table:
         out: dict[str, list] = {n: [] for n in ("doc_id", "text", "n_bytes", "n_removed", "spans")}
-        found = sorted(zip(*(windows[c].to_pylist() for c in ("doc_id", "start", "windows")), strict=True))
+        found = sorted(zip(*(windows[c].to_pylist() for c in ("row", "start", "windows")), strict=True))
         at = 0
         if texts.num_rows:
-            for doc_id, text in zip(*_documents(texts), strict=True):
+            first = texts["block"][0].as_py() << 32
+            for row, (doc_id, text) in enumerate(zip(*_documents(texts), strict=True), first):
                 spans: list[list[int]] = []
-                while at < len(found) and found[at][0] <= doc_id:
+                while at < len(found) and found[at][0] <= row:
                     _, start, n = found[at]
                     if spans and start <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], start + n + min_length - 1)
@@ -337,7 +346,7 @@ def _remove(min_length: int):
                     at += 1
                 edges = [0, *(x for s in spans for x in s), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                for name, value in zip(out, (int(doc_id), kept, len(text), len(text) - len(kept), spans), strict=True):
+                for name, value in zip(out, (doc_id, kept, len(text), len(text) - len(kept), spans), strict=True):
                     out[name].append(value)
         return pa.table({
             "doc_id": pa.array(out["doc_id"], pa.int64()), "text": pa.array(out["text"], pa.binary()),
@@ -355,9 +364,8 @@ def remove_repeated_text(
 
     Columns: doc_id, text (the remaining bytes; a cut may fall inside a character),
     n_bytes (before), n_removed, spans (removed [start, end) pairs, maximal and in order).
-    Null and empty texts come back empty.  Rows without an id are left out; of rows
-    with the same id the one with the smallest text counts.  An empty table gives an
-    empty result.  Other columns of ``docs`` are ignored.
+    Null and empty texts come back empty.  Every row comes back, also without an id or
+    with a repeated one.  An empty table gives an empty result.  Other columns of ``docs`` are ignored.
     """
     blocks = block_count(docs, block_bytes)
     texts = text_blocks(docs, blocks)
@@ -374,9 +382,9 @@ def remove_repeated_text(
     runs = texts.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_send_runs(min_length), RUNS)
     earlier = (
         runs.repartition("key")
-        .sortWithinPartitions("key", "digest", "doc_id", "start")
-        .mapInArrow(_settle(min_length), "doc_id long, start long, windows long")
-        .withColumn("block", block_of("doc_id", blocks))
+        .sortWithinPartitions("key", "digest", "doc_id", "row", "start")
+        .mapInArrow(_settle(min_length), "row long, start long, windows long")
+        .withColumn("block", F.shiftright("row", 32).cast("int"))
     )
     return texts.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(
         _remove(min_length), "doc_id long, text binary, n_bytes long, n_removed long, spans array<array<long>>")

@@ -50,7 +50,17 @@ def test_equals_models_in_dictionaries(spark, block_bytes):
     assert max(r.score for r in rows[56:70]) < min(r.score for r in rows[:50])  # held-out numbers read like the target
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 24, 4])
+def test_rows_without_an_id_or_with_a_shared_one(spark, block_bytes):
+    texts, ids = ["the river", "a stone", "the light", "paper", None], [1, 1, None, None, None]
+    chosen = spark.createDataFrame([(1,), (None,)], "doc_id long")
+    rows = cross_entropy_difference(documents(spark, texts, doc_id=ids), chosen, block_bytes).collect()
+    got = sorted((r.doc_id or 0, r.tokens, r.score or 0.0) for r in rows)
+    want = sorted((i or 0, len(t or ""), w or 0.0) for i, t, w in zip(ids, texts, plain(texts, [0, 1])))
+    assert got == [(i, n, pytest.approx(w, abs=1e-9)) for i, n, w in want]
+
+
 def test_no_target_and_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long")
-    assert len(cross_entropy_difference(documents(spark, ["abc", "b"], doc_id=[1, None]), none).collect()) == 1
+    assert len(cross_entropy_difference(documents(spark, ["abc", "b"], doc_id=[1, None]), none).collect()) == 2
     assert cross_entropy_difference(documents(spark, []), none).collect() == []

@@ -55,10 +55,16 @@ def test_text_that_repeats_only_itself(spark, text, copies):
     assert min(r.n_removed for r in got) > 0
 
 
-def test_empty_table_and_repeated_ids(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 22, 100])
+def test_every_row_comes_back(spark, block_bytes):
     assert remove_repeated_text(documents(spark, [])).collect() == []
-    rows = remove_repeated_text(documents(spark, ["b" * 120, "a" * 50, "c"], doc_id=[7, 7, None])).collect()
-    assert [(r.doc_id, bytes(r.text)) for r in rows] == [(7, b"a" * 50)]
+    rng = random.Random(8)
+    one, two, three = (sentence(rng, 30) for _ in range(3))
+    texts, ids = [one, two, "c", None, one, three, three, two], [7, 7, None, None, None, None, None, 3]
+    rows = remove_repeated_text(documents(spark, texts, doc_id=ids), block_bytes=block_bytes).collect()
+    got = sorted((r.doc_id or 0, r.n_bytes, bytes(r.text).decode()) for r in rows)
+    left = [one, "", "c", "", "", three, "", two]  # ids in order, then rows without one
+    assert got == sorted((i or 0, len(t or ""), k) for i, t, k in zip(ids, texts, left))
 
 
 def test_previous_factor_lengths():
