@@ -65,11 +65,22 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
 
 
+def _most_per_language(counts: list[int], limit: int) -> float:
+    """How many documents each language may give at most, so that all together give ``limit``."""
+    for i, n in enumerate(sorted(counts)):
+        even = limit / (len(counts) - i)
+        if n > even:
+            return even
+        limit -= n
+    return float("inf")
+
+
 def train(labelled: DataFrame, n: int = 3, max_documents: int = 200_000, max_languages: int = 500) -> LanguageModel:
     """Fit a model to the columns text and lang; rows where either is null teach nothing.
 
-    Beyond ``max_documents`` labelled rows, an even share of them, chosen by a hash
-    of the text, is used.  More than ``max_languages`` labels are refused, as the
+    Beyond ``max_documents`` labelled rows, a share of the commonest languages, chosen by
+    a hash of the text, is used, and all rows of the rarer ones; how common a language
+    is counts in full.  More than ``max_languages`` labels are refused, as the
     model is held in memory.  Ties between languages go to the first in alphabetical
     order.  No labelled row gives a model that determines nothing.
     """
@@ -81,7 +92,7 @@ def train(labelled: DataFrame, n: int = 3, max_documents: int = 200_000, max_lan
                 total = totals.setdefault(lang, np.zeros(BUCKETS + 1, np.int64))
                 buckets, counts = ngram_counts(text.as_py(), n)
                 total[buckets] += counts
-                total[BUCKETS] += 1  # documents, for the prior
+                total[BUCKETS] += 1  # documents, so that one without n-grams shows its language
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -91,9 +102,12 @@ def train(labelled: DataFrame, n: int = 3, max_documents: int = 200_000, max_lan
     per_language = known.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(per_language) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
-    rows = sum(r["count"] for r in per_language)
-    if rows > max_documents:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(max_documents / rows * (1 << 30)))
+    documents = {r["lang"]: r["count"] for r in per_language}
+    most = _most_per_language(list(documents.values()), max_documents)
+    shares = [F.lit(x) for lang, n in documents.items() if n > most for x in (lang, int(most / n * (1 << 30)))]
+    if shares:
+        share = F.coalesce(F.try_element_at(F.create_map(*shares), F.col("lang")), F.lit(1 << 30))
+        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share)
     counts = known.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
@@ -101,8 +115,9 @@ def train(labelled: DataFrame, n: int = 3, max_documents: int = 200_000, max_lan
     row = np.array([languages.index(x) for x in table["lang"].to_pylist()], int)
     matrix[row, table["bucket"].to_numpy()] = table["n"].to_numpy()
     grams = matrix[:, :BUCKETS] + 0.5  # so that an unseen n-gram does not rule a language out
+    prior = np.array([documents[x] for x in languages], float)
     return LanguageModel(
-        languages, np.log(matrix[:, BUCKETS] / max(1, matrix[:, BUCKETS].sum())),
+        languages, np.log(prior / max(1, prior.sum())),
         np.log(grams / grams.sum(axis=1, keepdims=True)), n)
 
 

@@ -44,6 +44,15 @@ def test_training_is_bounded(spark):
         train(documents(spark, ["a", "b"], lang=["x", "y"]), max_languages=1)
 
 
+def test_rare_languages_stay_in_a_bounded_sample(spark):
+    rare = {"de": "der die das", "fr": "le la les", "it": "gli uno", "pl": "przez jest", "sv": "och att"}
+    texts = [f"the text {'x' * i}" for i in range(400)] + list(rare.values())
+    model = train(documents(spark, texts, lang=["en"] * 400 + list(rare)), max_documents=60)
+    assert model.languages == sorted(["en", *rare])
+    assert [model.predict(t)[0] for t in rare.values()] == list(rare)
+    assert np.exp(model.prior) == pytest.approx([1 / 405, 400 / 405] + [1 / 405] * 4)
+
+
 def test_pieces_of_a_long_text_add_up(monkeypatch):
     text = "the quiet river, and the morning light " * 20
     whole = ngram_counts(text)
