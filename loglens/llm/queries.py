@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import exact_dedup, language_id, lm_scoring, mixing, packing, repeated_text, simhash_dedup, url_filter
+from loglens.llm import byte_bpe, centroids, exact_dedup, language_id, lm_scoring, mixing, packing, repeated_text, simhash_dedup, url_filter
 from loglens.session import read_table, stored
 
 
@@ -84,3 +84,24 @@ def predict_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out))
     found = language_id.identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings after ten rounds of k-means.
+
+    Columns: vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256.
+    """
+    vectors = stored(centroids.integer_vectors(read_table(spark, root, "embeddings"), "embedding"), "integer-vectors")
+    return centroids.cluster_vectors(vectors, centroids.starting_vectors(vectors, 8, seed=3), rounds=10)
+
+
+def encode_and_decode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level token ids of every document, and the bytes that they give back.
+
+    Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids with spaces between them), decoded_sha256.
+    """
+    encoded = byte_bpe.encoded_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids")), 256).alias("decoded_sha256"))
