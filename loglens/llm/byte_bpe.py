@@ -14,7 +14,7 @@ import base64
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import duckdb
@@ -25,13 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose token ids a task remembers (about 200 bytes each); beyond that it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 #: Characters of text that are split into words at a time.
 PART_CHARS = 1_000_000
 #: Rows that one recursive query may build up; it stops at this size and is started again from there.
-QUERY_ROWS = 4_000_000
+QUERY_ROWS = 2_000_000
 #: Tokens that are decoded by one query.
-DECODED_TOKENS = 1_000_000
+DECODED_TOKENS = 500_000
 #: A word of more than twice as many bytes is encoded in overlapping pieces that start so far apart.
 #: A multiple of many small numbers, so that pieces of a repeating word repeat as well.
 PIECE_STEP = 96
@@ -44,10 +44,11 @@ WITH RECURSIVE steps AS (
     UNION ALL
     (WITH lowest AS (
         SELECT word, min((rank << 44) | (pos << 10) | size) AS pair
-        FROM (SELECT word, pos, token, lead(token) OVER (PARTITION BY word ORDER BY pos) AS next FROM steps)
+        FROM (SELECT word, pos, token, lead(token) OVER places AS next, lead(word) OVER places AS owner FROM steps WINDOW places AS (ORDER BY pos))
         JOIN merges USING (token, next)
+        WHERE word = owner
         GROUP BY word)
-    SELECT word, pos, CASE WHEN pos = (pair >> 10) & 17179869183 THEN pair >> 44 ELSE token END, step + 1
+    SELECT word, pos, CASE WHEN pos = (pair >> 10) & 17179869183 THEN pair >> 44 ELSE token END::INTEGER, step + 1
     FROM steps JOIN lowest USING (word)
     WHERE pos <> ((pair >> 10) & 17179869183) + (pair & 1023) AND step < $most)
 )
@@ -69,7 +70,7 @@ def _class_ranges(pattern: str) -> list[tuple[int, int]]:
     """
     every = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
     engine = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
-    points = np.array([ord(c) for c in bytes(engine.encode_ordinary(every)).decode()])
+    points = np.frombuffer(bytes(engine.encode_ordinary(every)).decode().encode("utf-32-le"), "<u4")
     cuts = np.flatnonzero(np.diff(points) > 1)
     return list(zip(points[np.r_[0, cuts + 1]].tolist(), points[np.r_[cuts, len(points) - 1]].tolist(), strict=True))
 
@@ -116,36 +117,43 @@ class BytePairs:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         if max(self.ranks.values()) >= 1 << 19 or max(map(len, self.ranks)) >= 1 << 10:
             raise ValueError(f"{path}: more than 2**19 tokens, or one of 1,024 bytes")
-        self.splitter = Splitter()
-        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
         # Spark runs one task per core already, and a task's memory is bounded by the sizes above.
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
+        self._store("vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]}))
+
+    @cached_property
+    def splitter(self) -> Splitter:
+        """What encoding needs beside the vocabulary: the table of merges, stored here, and the splitter."""
         pairs = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank, i)
             for token, rank in self.ranks.items() for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
-        self._store("merges", pa.table(dict(zip(("token", "next", "rank", "size"), np.array(pairs, np.int64).reshape(-1, 4).T, strict=True))))
-        self._store("vocabulary", pa.table({"token": pa.array(self.ranks.values(), pa.int64()), "hex": [t.hex() for t in self.ranks]}))
+        token, following, rank, size = np.array(pairs, np.int64).reshape(-1, 4).T
+        self._store("merges", pa.table({"token": token.astype(np.int32), "next": following.astype(np.int32), "rank": rank, "size": size}))
+        return Splitter()
 
     def _store(self, name: str, rows: pa.Table) -> None:
         self.database.register("rows", rows)
         self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM rows")
         self.database.unregister("rows")
 
-    def _contracted(self, words: list[bytes]) -> list[np.ndarray]:
+    def _contracted(self, words: list[bytes]) -> Iterator[bytes]:
         """Token ids of each of ``words``, none of them empty, by one recursive query or a few."""
         sizes = np.array([len(w) for w in words])
-        pos = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        word, token = np.repeat(np.arange(len(words)), sizes), self.single[np.frombuffer(b"".join(words), np.uint8)]
+        word, pos = np.repeat(np.arange(len(words), dtype=np.int32), sizes), np.arange(sizes.sum(), dtype=np.int32)
+        token = self.single[np.frombuffer(b"".join(words), np.uint8)]
         while True:
             most = max(1, QUERY_ROWS // len(word))
             self.database.register("parts", pa.table({"word": word, "pos": pos, "token": token}))
             found = self.database.execute(CONTRACT_PAIRS, {"most": most}).fetchnumpy()
-            word, pos, token = (np.asarray(found[c], np.int64) for c in ("word", "pos", "token"))
+            word, pos, token = (np.asarray(found[c], np.int32) for c in ("word", "pos", "token"))
             if found["step"].max() < most:
-                return np.split(token, np.flatnonzero(np.diff(word)) + 1)
+                break
+        ids, ends = token.astype("<i4").tobytes(), (4 * np.flatnonzero(np.diff(word, append=-1)) + 4).tolist()
+        return (ids[a:b] for a, b in pairwise([0, *ends]))
 
-    def _encoded(self, words: list[bytes]) -> Iterator[np.ndarray]:
+    def _encoded(self, words: list[bytes]) -> Iterator[bytes]:
         """Token ids of words, as many in one query as its bounds allow."""
         start = rows = 0
         for i, word in enumerate(words):
@@ -158,7 +166,7 @@ class BytePairs:
         if len(words) > start:
             yield from self._contracted(words[start:])
 
-    def _encoded_long(self, word: bytes, step: int = PIECE_STEP) -> np.ndarray:
+    def _encoded_long(self, word: bytes, step: int = PIECE_STEP) -> bytes:
         """Token ids of a long word, from those of overlapping pieces.
 
         Tokens are the encoding of a text exactly when any two neighbours are the encoding of
@@ -174,7 +182,7 @@ class BytePairs:
         length[list(self.ranks.values())] = [len(t) for t in self.ranks]
         placed = []
         for start, piece in zip(starts, pieces, strict=True):
-            ids = encoded[different[piece]]
+            ids = np.frombuffer(encoded[different[piece]], "<i4").astype(np.int64)
             placed.append((start + np.cumsum(length[ids]) - length[ids], ids))
         joined, begin = [], 0
         for (at, ids), (next_at, next_ids) in pairwise(placed):
@@ -183,7 +191,7 @@ class BytePairs:
                 return self._encoded_long(word, 4 * step)
             joined.append(ids[begin : here[0]])
             begin = there[0]
-        return np.concatenate([*joined, placed[-1][1][begin:]])
+        return np.concatenate([*joined, placed[-1][1][begin:]]).astype("<i4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
         """Remember the token ids of new words."""
@@ -195,11 +203,10 @@ class BytePairs:
             if raw in self.ranks:
                 self.known[word] = np.array([self.ranks[raw]], "<i4").tobytes()
             elif len(raw) > 2 * PIECE_STEP:
-                self.known[word] = self._encoded_long(raw).astype("<i4").tobytes()
+                self.known[word] = self._encoded_long(raw)
             else:
                 short.append(word)
-        for word, ids in zip(short, self._encoded([w.encode() for w in short]), strict=True):
-            self.known[word] = ids.astype("<i4").tobytes()
+        self.known.update(zip(short, self._encoded([w.encode() for w in short]), strict=True))
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Token ids of each text as little-endian 32-bit numbers; words new to several texts are encoded together."""
@@ -208,6 +215,7 @@ class BytePairs:
         ready: dict[int, list[bytes]] = {}
 
         def settle() -> None:
+            # Words that are known already need no query, unless there are too many to keep them.
             new = {w for _, words in waiting for w in words}.difference(self.known)
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 new = {w for _, words in waiting for w in words}
@@ -229,12 +237,14 @@ class BytePairs:
         settle()
         yield from (b"".join(ready[n]) for n in sorted(ready))
 
-    def decode(self, ids: np.ndarray, owner: np.ndarray, texts: int) -> list[bytes]:
-        """Bytes of ``texts`` texts; ``ids`` lists the tokens of all in order, ``owner`` the text of each."""
-        parts: list[list[bytes]] = [[] for _ in range(texts)]
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Bytes of each text; ``ids`` lists the tokens of all in order, and text n starts at the nth of ``offsets``."""
+        parts: list[list[bytes]] = [[] for _ in offsets[1:]]
         for start in range(0, len(ids), DECODED_TOKENS):
-            token, text = ids[start : start + DECODED_TOKENS], owner[start : start + DECODED_TOKENS]
-            self.database.register("tokens", pa.table({"text": text, "pos": np.arange(len(token)), "token": token}))
+            token = ids[start : start + DECODED_TOKENS]
+            pos = np.arange(len(token), dtype=np.int32)
+            text = np.searchsorted(offsets, start + pos, side="right").astype(np.int32) - 1
+            self.database.register("tokens", pa.table({"text": text, "pos": pos, "token": token}))
             for number, raw in self.database.execute(JOIN_BYTES).fetchall():
                 parts[number].append(raw)
         return [b"".join(p) for p in parts]
@@ -275,9 +285,9 @@ def decode_ids(ids: Column, ranks: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        sizes = np.diff(rows.offsets.to_numpy())
-        tokens = rows.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
-        return pa.array(byte_pairs(_file(ranks)).decode(tokens, np.repeat(np.arange(len(rows)), sizes), len(rows)), pa.binary())
+        offsets = rows.offsets.to_numpy()
+        tokens = rows.flatten().fill_null(-1).to_numpy()
+        return pa.array(byte_pairs(_file(ranks)).decode(tokens, offsets - offsets[0]), pa.binary())
 
     return decode(F.coalesce(ids, F.array().cast("array<int>")))
 
