@@ -21,12 +21,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: Words whose token ids a task remembers (about 200 bytes each); beyond that it starts afresh.
 REMEMBERED_WORDS = 600_000
-#: Characters of text that are split into words at a time.
+#: Characters of text that are split into words and encoded at a time.
 PART_CHARS = 1_000_000
 #: Rows that one recursive query may build up; it stops at this size and is started again from there.
 QUERY_ROWS = 2_000_000
@@ -195,8 +196,6 @@ class BytePairs:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the token ids of new words."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
         short = []
         for word in words:
             raw = word.encode()
@@ -208,34 +207,34 @@ class BytePairs:
                 short.append(word)
         self.known.update(zip(short, self._encoded([w.encode() for w in short]), strict=True))
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Token ids of each text as little-endian 32-bit numbers; words new to several texts are encoded together."""
-        waiting: list[tuple[int, list[str]]] = []
-        chars, number = 0, -1
-        ready: dict[int, list[bytes]] = {}
-
-        def settle() -> None:
-            # Words that are known already need no query, unless there are too many to keep them.
-            new = {w for _, words in waiting for w in words}.difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                new = {w for _, words in waiting for w in words}
-            self._learn(new)
-            for n, words in waiting:
-                ready.setdefault(n, []).append(b"".join([self.known[w] for w in words]))
-            waiting.clear()
-
-        for number, text in enumerate(texts):
-            for words in self.splitter.words(text):
-                waiting.append((number, words))
-                chars += min(len(text), PART_CHARS)
-                if chars >= 2 * PART_CHARS:
-                    settle()
-                    chars = 0
-            if not waiting:
-                yield from (b"".join(ready[n]) for n in sorted(ready))
-                ready.clear()
-        settle()
-        yield from (b"".join(ready[n]) for n in sorted(ready))
+    def _ids(self, texts: list[list[str]]) -> list[bytes]:
+        """Token ids of texts that are split into words; their new words are encoded together."""
+        words = set().union(*texts)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = words
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, t)) for t in texts]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[list[bytes]]:
+        """Token ids of each text as little-endian 32-bit numbers, in lists for several texts in turn."""
+        waiting, chars, started = [], 0, b""
+        for text in texts:
+            *parts, rest = self.splitter.words(text)
+            for part in parts:  # of a long text
+                started += self._ids([part])[0]
+            if started:
+                waiting, done = [], self._ids(waiting)
+                yield [*done, started + self._ids([rest])[0]]
+                chars, started = 0, b""
+                continue
+            waiting.append(rest)
+            chars += len(text)
+            if chars >= PART_CHARS:
+                yield self._ids(waiting)
+                waiting, chars = [], 0
+        yield self._ids(waiting)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Bytes of each text; ``ids`` lists the tokens of all in order, and text n starts at the nth of ``offsets``."""
@@ -260,38 +259,56 @@ def _file(ranks: str | None) -> str:
     return ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def encode_text(text: Column, ranks: str | None = None) -> Column:
-    """Token ids of a text as array<int>, those that tiktoken gives without special tokens.
+def encoded_documents(docs: DataFrame, ranks: str | None = None, decoded: bool = False) -> DataFrame:
+    """``docs`` with column ids (array<int>) in place of text: the token ids that tiktoken gives without special tokens.
 
     ``ranks`` is a vocabulary file in tiktoken's format that every machine has (by default
     ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names in each task).  A null or
-    empty text has no ids.  A text's memory need is about 15 times its size.
+    empty text has no ids.  With ``decoded``, that column holds the bytes that the ids give back.
+    All rows and other columns come back; columns called ids or decoded are replaced.  Memory for
+    a text is about 15 times its size.
     """
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        rows = list(byte_pairs(_file(ranks)).encode(map(str, texts)))
-        offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
-
-    return encode(F.coalesce(text, F.lit("")))
-
-
-def decode_ids(ids: Column, ranks: str | None = None) -> Column:
-    """Bytes that token ids stand for; they need not be whole characters.  Null ids give no bytes.
-
-    An id that the vocabulary lacks, or a null among the ids, stands for nothing.
+    own = [c for c in docs.columns if c.lower() not in ("text", "ids", "decoded")]
+    kept = docs.select(*own).schema
+    schema = StructType([*kept.fields, *_fields(decoded)])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(_file(ranks))
+        for batch in batches:
+            start = 0
+            for rows in pairs.encode(map(str, batch["text"])):
+                offsets = np.cumsum([0, *(len(r) // 4 for r in rows)])
+                ids = np.frombuffer(b"".join(rows), "<i4")
+                new = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))]
+                if decoded:
+                    new.append(pa.array(pairs.decode(ids, offsets), pa.binary()))
+                columns = [batch[c].slice(start, len(rows)) for c in own]
+                yield pa.RecordBatch.from_arrays([*columns, *new], names=schema.names)
+                start += len(rows)
+
+    return docs.select(*own, F.coalesce(F.col("text"), F.lit("")).alias("text")).mapInArrow(encode, schema)
+
+
+def decoded_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
+    """``docs`` with column decoded in place of ids: the bytes that the ids stand for, which need not be whole characters.
+
+    Null ids give no bytes; an id that the vocabulary lacks, or a null among the ids, stands for nothing.
     """
+    own = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
+    schema = StructType([*docs.select(*own).schema.fields, _fields(True)[1]])
 
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        offsets = rows.offsets.to_numpy()
-        tokens = rows.flatten().fill_null(-1).to_numpy()
-        return pa.array(byte_pairs(_file(ranks)).decode(tokens, offsets - offsets[0]), pa.binary())
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(_file(ranks))
+        for batch in batches:
+            offsets = batch["ids"].offsets.to_numpy()
+            ids = batch["ids"].flatten().fill_null(-1).to_numpy()
+            texts = pa.array(pairs.decode(ids, offsets - offsets[0]), pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in own), texts], names=schema.names)
 
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
+    return docs.select(*own, ids.alias("ids")).mapInArrow(decode, schema)
 
 
-def encoded_documents(docs: DataFrame, ranks: str | None = None) -> DataFrame:
-    """``docs`` with the token ids of their texts in column ids, which replaces one of that name."""
-    return docs.withColumn("ids", encode_text(F.col("text"), ranks))
+def _fields(decoded: bool) -> list[StructField]:
+    fields = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]
+    return fields if decoded else fields[:1]

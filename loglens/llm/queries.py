@@ -100,8 +100,8 @@ def encode_and_decode_documents(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: doc_id, n_tokens, ids_sha256 (of the decimal ids with spaces between them), decoded_sha256.
     """
-    encoded = byte_bpe.encoded_documents(read_table(spark, root, "documents").select("doc_id", "text"))
+    encoded = byte_bpe.encoded_documents(read_table(spark, root, "documents").select("doc_id", "text"), decoded=True)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids")), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
