@@ -42,7 +42,7 @@ def starting_vectors(vectors: DataFrame, count: int, seed: int) -> np.ndarray:
     """
     key = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))), 256)
     first = vectors.select(key.alias("key"), "components").orderBy("key", "components").limit(count).collect()
-    return np.array([r["components"] for r in first], np.int64).reshape(len(first), -1)
+    return np.array([r["components"] for r in first], np.int64)
 
 
 @dataclass

@@ -52,7 +52,7 @@ def test_long_words_and_texts(pairs, library, monkeypatch):
 
 def test_documents_come_back(spark):
     texts = [None, "", "Grüße, 世界 👋", "a" * 500, "same", "same"]
-    docs = documents(spark, texts, doc_id=[1, 1, None, 4, 5, 5]).selectExpr("*", "'old' AS ids", "1 AS decoded", "2 AS _text")
+    docs = documents(spark, texts, doc_id=[1, 1, None, 4, 5, 5]).selectExpr("*", "'old' AS ids", "1 AS decoded", "2 AS extra")
     encoded = encoded_documents(docs)
     assert encoded.columns == ["doc_id", "lang", "source", "n_chars", "extra", "ids"]
     back = decoded_documents(encoded)
