@@ -60,22 +60,35 @@ def encode_event_json(ip: Column, date: Column, time: Column, cik: Column, code:
     )
 
 
+#: A number among the members of a JSON object, behind any text without one; strings are skipped whole.
+_NUMBER_MEMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,\]}])"""
+
+
 def parse_event_json(value: Column | str) -> Column:
     """Message bytes (UTF-8 JSON) to a struct of text fields.
 
     Invalid JSON or a non-object gives null fields rather than an error; a
-    non-string member is kept as its JSON text.
+    non-string member is kept as its JSON text, a number as it was written.
     """
+    text, schema = _col(value).cast("string"), MESSAGE_SCHEMA.simpleString()
+    plain = json_document(text, schema)
+    # Spark would write 1.50 as 1.5, so messages with a number are read a second time with quotes around it.
+    quoted = json_document(F.regexp_replace(text, _NUMBER_MEMBER, '$1"$2"'), schema)
+    nested = lambda name: quoted[name].startswith("{") | quoted[name].startswith("[")
+    written = F.struct(*(F.when(nested(n), plain[n]).otherwise(quoted[n]).alias(n) for n in MESSAGE_FIELDS))
     none = F.from_json(F.lit("{}"), MESSAGE_SCHEMA)
-    return F.coalesce(json_document(value, MESSAGE_SCHEMA.simpleString()), none)
+    return F.coalesce(F.when(text.rlike(r'"\s*:\s*-?\d') & plain.isNotNull(), written).otherwise(plain), none)
 
 
 def json_document(value: Column | str, schema: str) -> Column:
-    """Bytes or text that hold exactly one valid JSON document of ``schema``; anything else is null.
+    """Bytes or text that hold exactly one valid JSON document of ``schema``, which has a member ip; anything else is null.
 
-    Spark reads a document and ignores what follows it.  As the only element of a
-    list, a document with text behind it is invalid.
+    Spark reads a document and ignores what follows it.  The document is therefore read as the
+    first element of a list, whose second holds a hash of the whole text: only if that
+    arrives has the reader come to the end of the text.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    listed = F.from_json(F.concat(F.lit("["), _col(value).cast("string"), F.lit("]")), f"array<{schema}>", strict)
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    text = _col(value).cast("string")
+    mark = F.xxhash64(text).cast("string")
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"ip":"'), mark, F.lit('"}]')), f"array<{schema}>", strict)
+    return F.when((F.size(listed) == 2) & (F.get(listed, F.lit(1))["ip"] == mark), F.get(listed, F.lit(0)))

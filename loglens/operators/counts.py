@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def window_request_counts(events: DataFrame, size: str = "1 second", keys: tuple[str, ...] = ("ip", "cik")) -> DataFrame:
+def window_request_counts(events: DataFrame, size: str = "1 second", keys: tuple[str, ...] = ("ip", "cik"), n_events: bool = False) -> DataFrame:
     """Requests per key and tumbling window: non-null status codes are counted.
 
     A window whose rows all lack a code reports 0; rows without a timestamp
     belong to no window.  Null keys form groups of their own.
-    Columns: keys..., start, req_count.
+    Columns: keys..., start, req_count; with ``n_events`` also that, the number of all rows.
     """
     counted = (
         events.where(F.col("ts").isNotNull())
         .groupBy(*keys, F.window("ts", size).alias("w"))
-        .agg(F.count("code").alias("req_count"))
+        .agg(F.count("code").alias("req_count"), *([F.count(F.lit(1)).alias("n_events")] if n_events else []))
     )
-    return counted.select(*keys, F.col("w.start").alias("start"), "req_count")
+    return counted.select(*keys, F.col("w.start").alias("start"), *counted.columns[len(keys) + 1 :])
 
 
 def sliding_ip_activity(events: DataFrame, size: str = "20 seconds", slide: str = "10 seconds") -> DataFrame:
@@ -100,30 +100,3 @@ def latest_window_counts(counts: DataFrame) -> DataFrame:
         F.col("m.region_id").alias("region_id"),
         F.col("m.batch_id").alias("batch_id"),
     )
-
-
-def late_events(events: DataFrame, trigger_seconds: int = 5, watermark_seconds: int = 1) -> DataFrame:
-    """Events that a stream of one-second counts drops, by the interval in which they arrive.
-
-    ``events`` has timestamp (arrival) and ts (event time).  A stream that runs every
-    ``trigger_seconds`` leaves, after each run, a watermark of the latest event time so
-    far less ``watermark_seconds``; the next run drops an event whose window has ended
-    by then.  Every single event counts, equal ones too.  Columns: arrived (start of the
-    interval), events, dropped, watermark (the one that applied; null at first).  Events
-    without an event time are in no window and are left out.
-    """
-    run = F.timestamp_seconds(F.floor(F.unix_micros("timestamp") / (1_000_000 * trigger_seconds)) * trigger_seconds)
-    dated = events.where("timestamp IS NOT NULL AND ts IS NOT NULL").select(run.alias("arrived"), F.date_trunc("second", "ts").alias("start"), "ts")
-    # Counts per run and second come first: what follows has no more rows than there are seconds.
-    seconds = dated.groupBy("arrived", "start").agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("latest"))
-    runs = seconds.groupBy("arrived").agg(F.max("latest").alias("latest"))
-    before = Window.orderBy("arrived").rowsBetween(Window.unboundedPreceding, -1)
-    delay = F.make_dt_interval(secs=F.lit(watermark_seconds))
-    marks = runs.select("arrived", (F.max("latest").over(before) - delay).alias("watermark"))
-    over = F.col("start") + F.make_dt_interval(secs=F.lit(1)) <= F.col("watermark")
-    return (
-        seconds.join(marks, "arrived")
-        .groupBy("arrived", "watermark")
-        .agg(F.sum("n").alias("events"), F.sum(F.when(over, F.col("n")).otherwise(0)).alias("dropped"))
-        .select("arrived", "events", "dropped", "watermark")
-    )

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loglens.functions import ip_to_number, parse_event_time, parse_flag
+from loglens.functions import ip_to_number, parse_event_time, parse_flag, parse_status_code
 from loglens.operators import counts, events
 from loglens.operators.lookup import PreparedIndex, geolocate, prepare_index
+from loglens.session import cut_lineage
 from loglens.sources import sinks
 
 REQUEST_COUNTS_SCHEMA = T.StructType(
@@ -30,6 +31,7 @@ REQUEST_COUNTS_SCHEMA = T.StructType(
         T.StructField("req_count", T.LongType()),
         T.StructField("region_id", T.LongType()),
         T.StructField("company", T.StringType()),
+        T.StructField("n_events", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -62,9 +64,10 @@ IP_TOTALS_SCHEMA = T.StructType(
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
 
-def _start(
+def start_query(
     writer: DataStreamWriter, checkpoint: str, name: str, trigger: dict | None
 ) -> StreamingQuery:
+    """Start a query with its checkpoint, by default with the live jobs' trigger."""
     return (
         writer.option("checkpointLocation", checkpoint)
         .queryName(name)
@@ -73,7 +76,9 @@ def _start(
     )
 
 
-def _batch_store(target: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def store_batches_of(target: str, shape: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A sink that stores what ``shape`` makes of each micro-batch, under the batch's id."""
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         sinks.store_batch(shape(batch), batch_id, target)
 
@@ -98,17 +103,17 @@ def run_request_counts(
     ``companies`` is the one-name-per-id lookup; both lookups are prepared once.
     """
     decoded = events.decode_events(stream, keep=()).withWatermark("ts", watermark)
-    windowed = counts.window_request_counts(decoded)
+    windowed = counts.window_request_counts(decoded, n_events=True)
     index = region_index if isinstance(region_index, PreparedIndex) else prepare_index(region_index)
 
     def shape(batch: DataFrame) -> DataFrame:
         with_num = batch.withColumn("ip_num", ip_to_number("ip"))
         located = geolocate(with_num, index)
         named = located.join(companies, "cik", "left")
-        return named.select("ip", "cik", "start", "req_count", "region_id", "company")
+        return named.select("ip", "cik", "start", "req_count", "region_id", "company", "n_events")
 
-    writer = windowed.writeStream.outputMode("update").foreachBatch(_batch_store(target, shape))
-    return _start(writer, checkpoint, name, trigger)
+    writer = windowed.writeStream.outputMode("update").foreachBatch(store_batches_of(target, shape))
+    return start_query(writer, checkpoint, name, trigger)
 
 
 def request_counts_result(spark: SparkSession, target: str) -> DataFrame:
@@ -122,7 +127,52 @@ def request_counts_result(spark: SparkSession, target: str) -> DataFrame:
 
 def request_count_updates(spark: SparkSession, target: str) -> DataFrame:
     """The change log as stored: every running total emitted, with the batch that emitted it."""
-    return sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA)
+    return sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA).drop("n_events")
+
+
+def _with_late_events(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Every window of ``events`` with all its events, next to what was stored of it last (null if nothing was)."""
+    keys = ["ip", "cik", "start"]
+    latest = counts.latest_rows(stored, keys, ["batch_id", "n_events"], ["region_id", "company"])
+    known = latest.select(*(F.col(k).alias(f"known_{k}") for k in keys), F.col("n_events").alias("counted"), "region_id", "company")
+    whole = counts.window_request_counts(events, n_events=True)
+    same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys]
+    return whole.join(known, same, "left").drop(*(f"known_{k}" for k in keys))
+
+
+def late_events(spark: SparkSession, target: str, events: DataFrame) -> DataFrame:
+    """How many events the counting stream dropped as late, by the minute in which they happened.
+
+    ``events`` are the decoded messages that the stream has read.  Those of a window that the
+    latest stored count does not hold were dropped; events without a valid time are in no window.
+    Columns: minute, events, dropped.
+    """
+    windows = _with_late_events(sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA), events)
+    return windows.groupBy(F.date_trunc("minute", "start").alias("minute")).agg(
+        F.sum("n_events").alias("events"), F.sum(F.col("n_events") - F.coalesce("counted", F.lit(0))).alias("dropped"))
+
+
+#: Repairs of stored counts have batch ids from here on, so that they are later than any batch of the stream.
+FIRST_REPAIR = 1 << 62
+
+
+def repair_late_counts(spark: SparkSession, target: str, events: DataFrame, region_index: DataFrame | PreparedIndex, companies: DataFrame) -> int:
+    """Add to the stored counts what the counting stream dropped as late; returns the number of windows repaired.
+
+    ``events`` are the decoded messages that the stream has read.  Only windows with events
+    missing are written, with their full counts and as one more batch.  The watermark has passed them, so the
+    stream does not write them again.  Where nothing is missing, as after a repair, nothing is written.
+    """
+    stored = sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA)
+    lacking = _with_late_events(stored, events).where("n_events > coalesce(counted, 0)").select("ip", "cik", "start", "req_count", "n_events")
+    located = geolocate(lacking.withColumn("ip_num", ip_to_number("ip")), region_index)
+    repaired = cut_lineage(located.join(companies, "cik", "left").select(
+        "ip", "cik", "start", "req_count", "region_id", "company", "n_events"))
+    n = repaired.count()
+    if n:
+        last = stored.agg(F.max("batch_id")).first()[0]
+        sinks.store_batch(repaired, max(FIRST_REPAIR, (last or 0) + 1), target)
+    return n
 
 
 def run_location_counts(
@@ -146,8 +196,8 @@ def run_location_counts(
         located = geolocate(per_address, index)
         return counts.count_by_location(located, weight="n")
 
-    writer = fields.writeStream.outputMode("append").foreachBatch(_batch_store(target, shape))
-    return _start(writer, checkpoint, name, trigger)
+    writer = fields.writeStream.outputMode("append").foreachBatch(store_batches_of(target, shape))
+    return start_query(writer, checkpoint, name, trigger)
 
 
 def location_counts_result(spark: SparkSession, target: str) -> DataFrame:
@@ -169,7 +219,7 @@ def run_suspicious_ips(
 ) -> StreamingQuery:
     """Alerts for addresses above ``threshold`` requests in a sliding window, with crawler counts.
 
-    A request counts when its status reads as a number; a crawler request when
+    A request counts when its status reads as an integer code; a crawler request when
     its flag reads as 1.  Alerts are stored per batch; a window's latest alert
     carries its running counts.
     """
@@ -177,7 +227,7 @@ def run_suspicious_ips(
     typed = fields.select(
         "ip",
         parse_event_time("date", "time").alias("ts"),
-        F.col("code").try_cast("double").alias("code"),
+        parse_status_code("code").alias("code"),
         parse_flag("crawler").alias("crawler"),
     ).withWatermark("ts", watermark)
     activity = counts.sliding_ip_activity(typed, size, slide)
@@ -185,8 +235,8 @@ def run_suspicious_ips(
     def shape(batch: DataFrame) -> DataFrame:
         return counts.filter_suspicious_ips(batch, threshold)
 
-    writer = activity.writeStream.outputMode("update").foreachBatch(_batch_store(target, shape))
-    return _start(writer, checkpoint, name, trigger)
+    writer = activity.writeStream.outputMode("update").foreachBatch(store_batches_of(target, shape))
+    return start_query(writer, checkpoint, name, trigger)
 
 
 def suspicious_ips_result(spark: SparkSession, target: str) -> DataFrame:
@@ -208,8 +258,8 @@ def run_ip_totals(
     """
     decoded = events.decode_events(stream, keep=())
     totals = decoded.groupBy("ip").agg(F.count("code").alias("req_count"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(_batch_store(target, lambda b: b))
-    return _start(writer, checkpoint, name, trigger)
+    writer = totals.writeStream.outputMode("update").foreachBatch(store_batches_of(target, lambda b: b))
+    return start_query(writer, checkpoint, name, trigger)
 
 
 def ip_totals_result(spark: SparkSession, target: str) -> DataFrame:
@@ -232,16 +282,7 @@ def run_capture(
         .format("parquet")
         .option("path", target)
     )
-    return _start(writer, checkpoint, name, trigger)
-
-
-def late_data_report(query: StreamingQuery) -> list[tuple[int, int, int, str | None]]:
-    """Per batch of a finished query: (batch_id, input rows, rows dropped as late, watermark)."""
-    report = []
-    for progress in query.recentProgress:
-        dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
-        report.append((progress.batchId, progress.numInputRows, dropped, progress.eventTime.get("watermark")))
-    return report
+    return start_query(writer, checkpoint, name, trigger)
 
 
 def await_completion(query: StreamingQuery) -> StreamingQuery:

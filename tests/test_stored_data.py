@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import json
 import time
 import zipfile
 
 from pyspark.sql import functions as F
 
 from loglens.functions import parse_event_json, parse_status_code
-from loglens.operators.counts import late_events
 from loglens.operators.events import clean_access_log
 from loglens.operators.history import expired_rows
 from loglens.operators.sketches import approx_distinct_ips_per_company
 from loglens.plans import common
 from loglens.sources import archives, sinks
 from loglens.sources.tables import LOG_COLUMNS
+from loglens.sources.topic import WIRE_SCHEMA, read_event_stream
+from loglens.streaming import jobs
 from loglens.streaming import queries as streaming
 
 
@@ -87,13 +89,6 @@ def test_a_replaced_lookup_is_read_again(spark, scratch):
     assert names == [["OLD BANK"], ["NEW BANK"]]
 
 
-def test_every_late_event_counts(spark):
-    at = lambda s: dt.datetime(2017, 6, 24, 12, 0, s)
-    rows = [(at(1), at(0)), (at(6), at(6)), (at(11), at(4)), *[(at(12), at(3))] * 5, (at(13), at(5)), (at(14), None)]
-    found = late_events(spark.createDataFrame(rows, "timestamp timestamp, ts timestamp")).orderBy("arrived").collect()
-    assert [(r.events, r.dropped) for r in found] == [(1, 0), (1, 0), (7, 6)]
-
-
 def test_small_companies_have_exact_numbers_of_clients(spark):
     visits = spark.range(200_000).selectExpr("cast(id % 3000 AS string) AS cik", "cast(id % 3000 * 100 + id % (id % 3000 % 60 + 1) AS string) AS ip")
     exact = visits.groupBy("cik").agg(F.countDistinct("ip").alias("n"))
@@ -105,6 +100,19 @@ def test_only_decimal_numbers_and_valid_json_are_read(spark):
     codes = {"200.0": 200, "200": 200, " 4e2 ": 400, "200d": None, "200f": None, "0x1p3": None, "NaN": None, "": None, None: None}
     rows = spark.createDataFrame([(c,) for c in codes], "code string").select("code", parse_status_code("code").alias("n")).collect()
     assert {r.code: r.n for r in rows} == codes
-    values = ['{"ip": "a"}', "{'ip': 'a'}", '{"ip": "a"} x', '{"ip": "a", "code": NaN}', '{"ip": "a"']
-    rows = spark.createDataFrame([(v,) for v in values], "value string").select(parse_event_json("value")["ip"].alias("ip")).collect()
-    assert [r.ip for r in rows] == ["a", None, None, None, None]
+    values = {
+        '{"ip": "a"}': "a", "{'ip': 'a'}": None, '{"ip": "a"} x': None, '{"ip": "a", "code": NaN}': None, '{"ip": "a"': None,
+        '{"ip": "a"}]': None, '{"ip": "a"}] x': None, '{"ip": "a"},{"ip": "b"}': None, '{"ip": 1.50}': "1.50", '{"ip":-1e3,"code":2}': "-1e3",
+        '{"ip": 01}': None, '{"ip": true}': "true", '{"ip": {"a": [1, 2]}, "code": 7.0}': '{"a":[1,2]}', '{"ip": "x: 5, y", "code": 7}': "x: 5, y"}
+    rows = spark.createDataFrame([(v,) for v in values], "value string").select("value", parse_event_json("value")["ip"].alias("ip")).collect()
+    assert {r.value: r.ip for r in rows} == values
+
+
+def test_alerts_count_integer_codes_only(spark, scratch):
+    # Made-up messages: of these codes, only the first reads as a status.
+    messages = [json.dumps({"ip": "a", "date": "2017-06-24", "time": "00:00:01", "code": c}).encode() for c in ("200.0", "1e12", "200d", "NaN")]
+    wire = spark.createDataFrame([("log", 0, n, None, 0, None, m) for n, m in enumerate(messages)], WIRE_SCHEMA)
+    wire.write.parquet(str(scratch / "in"))
+    stream = read_event_stream(spark, "parquet", str(scratch / "in"))
+    jobs.await_completion(jobs.run_suspicious_ips(stream, str(scratch / "out"), str(scratch / "cp"), threshold=0, trigger={"availableNow": True}))
+    assert {r.req_count for r in jobs.suspicious_ips_result(spark, str(scratch / "out")).collect()} == {1}

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from loglens.operators.enrich import prepared_company_lookup
+from loglens.operators.events import decode_events
 from loglens.operators.lookup import region_index
 from loglens.sources import sinks
 from loglens.sources.topic import read_event_stream
@@ -66,9 +67,8 @@ def run_counts(spark, source: Path, out: Path, checkpoint: Path):
 
 def test_late_rows_are_dropped_and_latest_totals_are_right(spark, scratch):
     write_batches(scratch / "in", SCRIPT)
-    query = run_counts(spark, scratch / "in", scratch / "out", scratch / "cp")
-    dropped = sum(d for _, _, d, _ in jobs.late_data_report(query))
-    assert dropped == 1
+    run_counts(spark, scratch / "in", scratch / "out", scratch / "cp")
+    assert late(spark, scratch) == [(BASE, 9, 1)]
     latest = jobs.request_counts_result(spark, str(scratch / "out"))
     assert latest.agg(F.sum("req_count")).first()[0] == 8
     updates = jobs.request_count_updates(spark, str(scratch / "out"))
@@ -77,6 +77,29 @@ def test_late_rows_are_dropped_and_latest_totals_are_right(spark, scratch):
     assert (row.req_count, row.region_id, row.company) == (3, 1, "SEVEN BANK")
 
 
+def late(spark, scratch):
+    events = decode_events(spark.read.parquet(str(scratch / "in")), keep=())
+    return [tuple(r) for r in jobs.late_events(spark, str(scratch / "out"), events).orderBy("minute").collect()]
+
+
+def test_a_watermark_drops_late_rows_one_batch_later(spark, scratch):
+    # The second and third file have a row 50 seconds late; only the third is read with a watermark beyond it.
+    write_batches(scratch / "in", [[100], [101, 50], [102, 50], [103, 100]])
+    run_counts(spark, scratch / "in", scratch / "out", scratch / "cp")
+    assert sum(dropped for _, _, dropped in late(spark, scratch)) == 1
+
+
+def test_repairing_late_counts_once_is_enough(spark, scratch):
+    write_batches(scratch / "in", [[100], [101, 50], [102, 50, 40], [103, 100]])
+    run_counts(spark, scratch / "in", scratch / "out", scratch / "cp")
+    events = decode_events(spark.read.parquet(str(scratch / "in")), keep=())
+    companies, index = lookups(spark)
+    assert [jobs.repair_late_counts(spark, str(scratch / "out"), events, index, companies) for _ in range(2)] == [2, 0]
+    counts = {(r.start - BASE).seconds: (r.req_count, r.region_id, r.company) for r in jobs.request_counts_result(spark, str(scratch / "out")).collect()}
+    assert counts == {s: (n, 1, "SEVEN BANK") for s, n in {40: 1, 50: 2, 100: 2, 101: 1, 102: 1, 103: 1}.items()}
+    assert sum(dropped for _, _, dropped in late(spark, scratch)) == 0
+
+
 def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, scratch):
     write_batches(scratch / "all", SCRIPT)
     run_counts(spark, scratch / "all", scratch / "out_all", scratch / "cp_all")
