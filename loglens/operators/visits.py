@@ -7,12 +7,30 @@ A client is an address as given in the log, as a masked network mixes many.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from decimal import Decimal
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import cut_lineage
+
 #: A client that is silent for longer than this has left.
 PAUSE = dt.timedelta(minutes=30)
+#: Steps of the company ranks that are planned together; the lineage is cut after them.
+STEPS_PER_ROUND = 4
+
+
+def _visit_of_each_second(active: DataFrame, pause: dt.timedelta) -> DataFrame:
+    """Columns client, ts and start: every second in which a client was active, with the start of the visit it belongs to."""
+    in_time = Window.partitionBy("client").orderBy("ts")
+    opens = F.coalesce(F.col("ts") > F.lag("ts").over(in_time) + F.lit(pause), F.lit(True))
+    return (
+        active.select("client", "ts").distinct()
+        .withColumn("opened", F.when(opens, F.col("ts")))
+        .select("client", "ts", F.max("opened").over(in_time).alias("start"))
+    )
 
 
 def client_sessions(requests: DataFrame, pause: dt.timedelta = PAUSE) -> DataFrame:
@@ -26,20 +44,87 @@ def client_sessions(requests: DataFrame, pause: dt.timedelta = PAUSE) -> DataFra
     """
     active = requests.where("client IS NOT NULL AND ts IS NOT NULL")
     counted = active.groupBy("client", "ts", "cik").agg(F.count(F.lit(1)).alias("n"))
-    in_time = Window.partitionBy("client").orderBy("ts")
-    opens = F.coalesce(F.col("ts") > F.lag("ts").over(in_time) + F.lit(pause), F.lit(True))
-    seconds = (
-        counted.select("client", "ts").distinct()
-        .withColumn("opened", F.when(opens, F.col("ts")))
-        .withColumn("start", F.max("opened").over(in_time))
-    )
     return (
-        counted.join(seconds, ["client", "ts"])
+        counted.join(_visit_of_each_second(counted, pause), ["client", "ts"])
         .groupBy(F.col("client").alias("ip"), "start")
         .agg(F.max("ts").alias("end"), F.sum("n").alias("req_count"), F.count_distinct("cik").alias("n_companies"))
     )
 
 
+def peak_clients_per_day(requests: DataFrame, pause: dt.timedelta = PAUSE) -> DataFrame:
+    """The most clients present in one second of each day, and the first such second: day, peak_clients, peak_at.
+
+    A client is present from the first to the last request of a visit, both seconds included; a
+    visit over midnight counts on both days.  Rows without client or time are left out.
+
+    Arrivals and departures are added up for each second before they are put in order, so
+    a task sorts the seconds of one day, however many visits there are.
+    """
+    active = requests.where("client IS NOT NULL AND ts IS NOT NULL")
+    visits = _visit_of_each_second(active, pause).groupBy("client", "start").agg(F.max("ts").alias("end"))
+    by_day = visits.select("start", "end", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))).alias("day"))
+    midnight = F.col("day").cast("timestamp")
+    arrival = F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change"))
+    departure = F.struct((F.col("end") + F.lit(dt.timedelta(seconds=1))).alias("at"), F.lit(-1).alias("change"))
+    changes = by_day.select("day", F.inline(F.array(arrival, departure))).groupBy("day", "at").agg(F.sum("change").alias("change"))
+    # Who leaves after midnight leaves behind all seconds of the day.
+    present = changes.where(F.to_date("at") == F.col("day")).withColumn(
+        "present", F.sum("change").over(Window.partitionBy("day").orderBy("at")))
+    best = present.groupBy("day").agg(F.max(F.struct("present", (-F.unix_seconds("at")).alias("before"))).alias("best"))
+    return best.select("day", F.col("best.present").alias("peak_clients"), F.timestamp_seconds(-F.col("best.before")).alias("peak_at"))
+
+
+def visit_sequences(requests: DataFrame, min_share: Decimal = Decimal("0.0002"), pause: dt.timedelta = PAUSE) -> DataFrame:
+    """Sequences of two or more companies that many visits share: companies (in order), n_visits.
+
+    A visit's companies are in the order of its first request for each, within a second by id.  It
+    contains a sequence whose companies it has in the same order, whatever lies between.  A
+    sequence counts from ``min_share`` of all visits on, and from two visits.  Needs column crawler;
+    crawlers' requests and rows without client, time or company are left out.
+    """
+    people = requests.where("client IS NOT NULL AND ts IS NOT NULL AND cik IS NOT NULL AND NOT coalesce(crawler, false)")
+    clicks = people.select("client", "ts", "cik").distinct()
+    firsts = clicks.join(_visit_of_each_second(clicks, pause), ["client", "ts"]).groupBy("client", "start", "cik").agg(F.min("ts").alias("ts"))
+    ordered = F.array_sort(F.collect_list(F.struct("ts", "cik")))
+    visits = cut_lineage(firsts.groupBy("client", "start").agg(F.transform(ordered, lambda x: F.array(x["cik"])).alias("sequence")).select("sequence"))
+    enough = max(2, math.ceil(min_share * visits.count()))
+    several = visits.where(F.size("sequence") > 1)
+    n = several.count()
+    if n < enough:
+        return requests.sparkSession.createDataFrame([], "companies array<string>, n_visits long")
+    # Half a visit less, so that rounding the share up again gives the same number.
+    miner = PrefixSpan(minSupport=(enough - 0.5) / n, maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    found = miner.findFrequentSequentialPatterns(several).where(F.size("sequence") > 1)
+    return found.select(F.flatten("sequence").alias("companies"), F.col("freq").alias("n_visits"))
+
+
+def company_rank(steps: DataFrame, damping: float = 0.85, precision: float = 1e-10) -> DataFrame:
+    """PageRank of companies over the steps between them: cik, rank; ranks sum to 1.
+
+    ``steps`` has from_cik, to_cik and n_steps.  A company passes its rank on by the shares of
+    its steps; one that no step leaves passes it on to all alike.
+
+    Ranks are in proportion to the sum of what one unit at every company passes on over 0, 1, 2, ...
+    steps, ranks that end at a company without steps left aside, as what they pass on to all changes all ranks by one factor.  The
+    sum ends where the rest is below ``precision`` of it.
+    """
+    leaving = steps.groupBy("from_cik").agg(F.sum("n_steps").alias("n"))
+    shares = cut_lineage(steps.join(leaving, "from_cik").select(
+        "from_cik", "to_cik", (F.col("n_steps") / F.col("n") * damping).alias("share")))
+    companies = shares.select(F.col("from_cik").alias("cik")).union(shares.select("to_cik")).distinct()
+    ranks = cut_lineage(companies.select("cik", F.lit(1.0).alias("rank"), F.lit(1.0).alias("passed")))
+    while True:
+        for _ in range(STEPS_PER_ROUND):
+            moved = ranks.join(shares, F.col("cik") == F.col("from_cik")).groupBy("to_cik").agg(F.sum(F.col("passed") * F.col("share")).alias("moved"))
+            arrived = F.coalesce("moved", F.lit(0.0))
+            ranks = ranks.join(moved, F.col("cik") == F.col("to_cik"), "left").select(
+                "cik", (F.col("rank") + arrived).alias("rank"), arrived.alias("passed"))
+        ranks = cut_lineage(ranks)
+        total, rest = ranks.agg(F.sum("rank"), F.sum("passed")).first()
+        if not total or rest * damping / (1 - damping) <= precision * total:
+            return ranks.select("cik", (F.col("rank") / F.lit(total)).alias("rank"))
+
+
 def company_click_paths(requests: DataFrame, pause: dt.timedelta = PAUSE) -> DataFrame:
     """How often clients went from one company to another: from_cik, to_cik, n_steps, n_clients.
 

@@ -41,6 +41,12 @@ JOBS: dict[str, Job] = {
     "client_sessions": logs.client_sessions,
     "company_click_paths": logs.company_click_paths,
     "filing_readership": logs.filing_readership,
+    "peak_clients_per_day": logs.peak_clients_per_day,
+    "visit_sequences": logs.visit_sequences,
+    "company_rank": logs.company_rank,
+    "heavy_networks": logs.heavy_networks,
+    "returning_networks": logs.returning_networks,
+    "traffic_cube": logs.traffic_cube,
     # Topic messages.
     "parse_event_json": messages.parse_event_json,
     "decode_events": messages.decode_events,
@@ -105,6 +111,10 @@ JOBS: dict[str, Job] = {
     "stream_request_counts": streaming.stream_request_counts,
     "stream_count_updates": streaming.stream_count_updates,
     "stream_late_data": streaming.stream_late_data,
+    "repair_late_counts": streaming.repair_late_counts,
+    "stream_unique_requests": streaming.stream_unique_requests,
+    "stream_recovered_failures": streaming.stream_recovered_failures,
+    "stream_silent_clients": streaming.stream_silent_clients,
     "stream_location_counts": streaming.stream_location_counts,
     "stream_suspicious_ips": streaming.stream_suspicious_ips,
     "stream_ip_totals": streaming.stream_ip_totals,

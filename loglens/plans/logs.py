@@ -10,7 +10,7 @@ from loglens.functions import mask_ip as _mask_expr
 from loglens.functions import normalize_cik as _normalize
 from loglens.functions import parse_event_time as _event_time
 from loglens.functions import parse_status_code as _status
-from loglens.operators import counts, enrich, events, visits
+from loglens.operators import counts, enrich, events, networks, visits
 from loglens.operators.lookup import geolocate as locate
 from loglens.operators.lookup import lookup_region_id as floor_lookup
 from loglens.plans import common
@@ -199,3 +199,35 @@ def new_networks_per_day(spark: SparkSession, root: str) -> DataFrame:
     req = common.requests(spark, _started(spark, root)).where(F.col("ts").isNotNull() & F.col("ip").isNotNull())
     first_seen = req.groupBy("ip").agg(F.min("date").alias("day"))
     return first_seen.groupBy("day").agg(F.count(F.lit(1)).alias("new_networks"))
+
+
+def heavy_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Networks at /8, /16 and /24 with at least 1% of all requests beyond their heavy parts."""
+    return networks.heavy_networks(common.requests(spark, _started(spark, root)))
+
+
+def returning_networks(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each day's client networks come back one to six days later."""
+    return networks.returning_networks(common.requests(spark, _started(spark, root)))
+
+
+def traffic_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Requests by day, country and status class with all subtotals; each address is located once a day."""
+    timed = common.requests(spark, _started(spark, root)).where("ts IS NOT NULL")
+    counted = timed.groupBy(F.col("date").alias("day"), "ip_num", "code").agg(F.count(F.lit(1)).alias("n"))
+    return networks.traffic_cube(locate(counted, common.prepared_region_index(spark, root)), weight="n")
+
+
+def peak_clients_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The most clients present at once on each day, and when."""
+    return visits.peak_clients_per_day(_by_client(spark, root))
+
+
+def visit_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of companies that many visits share."""
+    return visits.visit_sequences(_by_client(spark, root))
+
+
+def company_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Companies ranked by how people's clicks lead to them."""
+    return visits.company_rank(visits.company_click_paths(_by_client(spark, root)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 
 TABLES = [
     "access_log", "wire_events", "request_counts", "day_history", "week_history", "geo_counts",
-    "branches", "companies", "ip_ranges", "places", "log_archives",
+    "branches", "companies", "ip_ranges", "places", "log_archives", "delayed_events",
 ]
 # Queries whose text values are JSON documents, compared as parsed documents.
 JSON_VALUES = {"encode_event_json", "replay_log_to_topic"}
