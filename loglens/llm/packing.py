@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,18 @@ PART = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)*|'[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 CONTROL = re.compile("[\x1c-\x1f]")
 
 
+#: Characters above U+FFFF, which few texts have.
+HIGH = re.compile("[\U00010000-\U0010ffff]")
+
+
+def _unassigned(top: int) -> Iterator[str]:
+    """Ranges of the code points up to ``top`` that Python knows no character for."""
+    for unknown, points in groupby(range(top + 1), lambda n: unicodedata.category(chr(n)) == "Cn"):
+        if unknown:
+            first, *_, last = [*points] * 2
+            yield f"{chr(first)}-{chr(last)}"
+
+
 class WordTokens:
     """Token ids of texts under a lower-casing tokenizer that splits words from digits and signs.
 
@@ -52,6 +65,8 @@ class WordTokens:
         self.model, self.splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join([CONTROL.pattern, *map(re.escape, added)]))
+        # Characters newer than Python's tables, which the tokenizer may know: those up to U+FFFF, and all.
+        self.unknown = [re.compile(f"[{''.join(_unassigned(top))}]") for top in (0xFFFF, 0x10FFFF)]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, part: str) -> bytes:
@@ -61,7 +76,7 @@ class WordTokens:
 
     def ids(self, text: str) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit numbers."""
-        if self.special.search(text):
+        if self.special.search(text) or (not text.isascii() and self.unknown[bool(HIGH.search(text))].search(text)):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         text = unicodedata.normalize("NFC", text)
         # Python alone writes a sigma at the end of a word in another way.
@@ -151,10 +166,12 @@ def packing_patterns(histogram: dict[int, int], size: int) -> list[tuple[list[tu
 def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each piece lies, gapless from offset 0.
 
-    Needs columns doc_id, start and length (1 to ``sequence_tokens``); all others are
-    carried along, so leave wide ones out that are not wanted.  ``pieces`` is read
-    several times: pass a stored table, not a computation.  No piece, no sequence.
+    Needs column length (1 to ``sequence_tokens``); all others are carried along, so leave
+    wide ones out that are not wanted.  Pieces of equal length are dealt to the sequences at
+    random, so copies of a document share one no more often than other documents.  No piece, no sequence.
     """
+    # Stored with their random numbers: the pieces are read several times and must keep their order.
+    pieces = stored(pieces.withColumn("_random", F.rand()), "token-pieces")
     histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     slots, used, base = [], dict.fromkeys(histogram, 0), 0
     for pattern, packs in packing_patterns(histogram, sequence_tokens):
@@ -169,12 +186,12 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
 
     # Rank among pieces of equal length: a common length is dealt into parts, each ranked after those before it.
     parts = -(-max(histogram.values(), default=1) // RANKED_ROWS)
-    dealt = pieces.withColumn("_part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts)))
+    dealt = pieces.withColumn("_part", F.floor(F.col("_random") * parts))
     sizes = dealt.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = sizes.select(
         "length", "_part",
         (F.sum("_n").over(Window.partitionBy("length").orderBy("_part")) - F.col("_n")).alias("_before"))
-    nth = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "start")) - 1
+    nth = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_random")) - 1
     ranked = dealt.withColumn("_nth", nth).join(before, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_nth"))
     # The slots number a few thousand at most, as the histogram has one row per length.
     placed = ranked.join(
@@ -182,7 +199,7 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
         (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
     inside = F.col("_rank") - F.col("_from")
     return placed.select(
-        *(F.col(c) for c in pieces.columns),
+        *(F.col(c) for c in pieces.columns if c != "_random"),
         (F.col("_base") + F.floor(inside / F.col("_times"))).cast("long").alias("sequence_id"),
         (F.col("_at") + inside % F.col("_times") * F.col("length")).cast("long").alias("offset"),
     )
@@ -190,4 +207,4 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
 
 def packed_documents(docs: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise and pack: the columns of ``token_pieces`` with sequence_id and offset."""
-    return pack(stored(token_pieces(docs, tokenizer, sequence_tokens=sequence_tokens), "token-pieces"), sequence_tokens)
+    return pack(token_pieces(docs, tokenizer, sequence_tokens=sequence_tokens), sequence_tokens)

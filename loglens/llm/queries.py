@@ -71,7 +71,7 @@ def placed_pieces(docs: DataFrame) -> DataFrame:
     """Pieces of ``docs`` in their sequences, with a checksum in place of the token ids."""
     pieces = packing.token_pieces(docs).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(stored(pieces, "token-pieces"))
+    return packing.pack(pieces)
 
 
 def predict_languages(spark: SparkSession, root: str) -> DataFrame:

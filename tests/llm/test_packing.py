@@ -66,6 +66,23 @@ def test_parts_give_the_ids_of_the_whole_text(monkeypatch):
         assert np.frombuffer(words.ids(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_every_character_has_the_ids_of_the_whole_text():
+    words = WordTokens(tokenizer_file())
+    every = [chr(n) for n in (*range(0xD800), *range(0xE000, 0x110000))]
+    for n in range(0, len(every), 64):
+        text = "a ".join(every[n : n + 64]) + "b"
+        assert np.frombuffer(words.ids(text), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, hex(n)
+
+
+def test_copies_are_spread_over_the_sequences(spark):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["stone", "river", "light", "paper"], k=20)) for _ in range(150)] * 4  # as mixing repeats documents
+    rows = packed_documents(documents(spark, texts, doc_id=[n % 150 for n in range(600)]), sequence_tokens=256).collect()
+    together = Counter((r.doc_id, r.sequence_id) for r in rows)
+    # Of 900 pairs of copies, 17 should meet in one of the 50 sequences.
+    assert sum(n - 1 for n in together.values()) < 50
+
+
 def test_empty_table_and_rows_without_ids(spark):
     assert packed_documents(documents(spark, [])).collect() == []
     assert len(packed_documents(documents(spark, ["a", "a", "a"], doc_id=[1, 1, None])).collect()) == 3
