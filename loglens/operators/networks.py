@@ -29,8 +29,9 @@ def heavy_networks(requests: DataFrame, min_share: Decimal = Decimal("0.01")) ->
     networks inside.  Every row with a valid address counts.  Columns: prefix, network,
     req_count (all its requests), own_count (those in no heavy network of a longer prefix).
     """
-    inner = requests.where("ip_num IS NOT NULL").groupBy(F.col("ip_num").alias("number")).agg(F.count(F.lit(1)).alias("req_count"))
-    level = cut_lineage(inner.withColumn("own_count", F.col("req_count")))
+    inner = requests.groupBy(F.col("ip_num").alias("number")).agg(F.count(F.lit(1)).alias("req_count"))
+    # Rows without an address go after the count: a filter before it would work out every address number twice.
+    level = cut_lineage(inner.withColumn("own_count", F.col("req_count"))).where("number IS NOT NULL")
     total = level.agg(F.sum("req_count")).first()[0] or 0
     enough = F.col("own_count") >= max(1, math.ceil(min_share * total))
     found = []

@@ -19,7 +19,7 @@ from loglens.session import cut_lineage
 #: A client that is silent for longer than this has left.
 PAUSE = dt.timedelta(minutes=30)
 #: Steps of the company ranks that are planned together; the lineage is cut after them.
-STEPS_PER_ROUND = 4
+STEPS_PER_ROUND = 8
 
 
 def _visit_of_each_second(active: DataFrame, pause: dt.timedelta) -> DataFrame:
@@ -109,16 +109,19 @@ def company_rank(steps: DataFrame, damping: float = 0.85, precision: float = 1e-
     sum ends where the rest is below ``precision`` of it.
     """
     leaving = steps.groupBy("from_cik").agg(F.sum("n_steps").alias("n"))
-    shares = cut_lineage(steps.join(leaving, "from_cik").select(
-        "from_cik", "to_cik", (F.col("n_steps") / F.col("n") * damping).alias("share")))
-    companies = shares.select(F.col("from_cik").alias("cik")).union(shares.select("to_cik")).distinct()
+    shares = steps.join(leaving, "from_cik").select(
+        F.col("from_cik").alias("cik"), F.struct("to_cik", (F.col("n_steps") / F.col("n") * damping).alias("share")).alias("follower"))
+    # One row for each company, with those that follow it: at most as many as there are companies.
+    followers = cut_lineage(shares.groupBy("cik").agg(F.collect_list("follower").alias("followers")))
+    companies = followers.select("cik").union(followers.select(F.explode("followers.to_cik"))).distinct()
     ranks = cut_lineage(companies.select("cik", F.lit(1.0).alias("rank"), F.lit(1.0).alias("passed")))
     while True:
         for _ in range(STEPS_PER_ROUND):
-            moved = ranks.join(shares, F.col("cik") == F.col("from_cik")).groupBy("to_cik").agg(F.sum(F.col("passed") * F.col("share")).alias("moved"))
-            arrived = F.coalesce("moved", F.lit(0.0))
-            ranks = ranks.join(moved, F.col("cik") == F.col("to_cik"), "left").select(
-                "cik", (F.col("rank") + arrived).alias("rank"), arrived.alias("passed"))
+            part = lambda cik, rank, passed: F.struct(cik.alias("cik"), rank.alias("rank"), passed.alias("passed"))
+            moved = F.transform("followers", lambda f: part(f["to_cik"], F.col("passed") * f["share"], F.col("passed") * f["share"]))
+            kept = F.array(part(F.col("cik"), F.col("rank"), F.lit(0.0)))
+            parts = ranks.join(followers, "cik", "left").select(F.inline(F.concat(kept, F.coalesce(moved, F.array()))))
+            ranks = parts.groupBy("cik").agg(F.sum("rank").alias("rank"), F.sum("passed").alias("passed"))
         ranks = cut_lineage(ranks)
         total, rest = ranks.agg(F.sum("rank"), F.sum("passed")).first()
         if not total or rest * damping / (1 - damping) <= precision * total:

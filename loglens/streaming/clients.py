@@ -107,16 +107,19 @@ def _follow_client(pause: int, busy: int, delay: int) -> Callable[[tuple, Iterat
             if settled >= last:  # nothing that is still to come can be so old
                 state.remove()
                 return
-            if sum(numbers[i] for i, s in enumerate(known) if s >= last - pause) >= busy:
-                yield pd.DataFrame({"ip": [key[0]], "second": [last], "req_count": [sum(n for s, n in zip(known, numbers, strict=True) if s >= last - pause)]})
+            requests = sum(n for s, n in zip(known, numbers, strict=True) if s >= last - pause)
+            if requests >= busy:
+                yield pd.DataFrame({"ip": [key[0]], "second": [last], "req_count": [requests]})
             state.update((known, numbers, last))
             state.setTimeoutTimestamp(max(last + pause, watermark + 1) * 1000)
             return
-        total = pd.Series(numbers, index=known, dtype="int64")
-        for rows in batches:  # a busy client's rows come in several parts
-            total = total.add(rows["second"].value_counts(), fill_value=0)
-        total = total.sort_index().astype("int64")
-        seconds, up_to = total.index.to_numpy(np.int64), np.cumsum(total.to_numpy())
+        parts = [(np.array(known, np.int64), np.array(numbers, np.int64))]
+        # A busy client's rows come in several parts, of which one row for each second is kept.
+        parts += [np.unique(rows["second"].to_numpy(), return_counts=True) for rows in batches]
+        seconds, place = np.unique(np.concatenate([s for s, _ in parts]), return_inverse=True)
+        total = np.zeros(len(seconds), np.int64)
+        np.add.at(total, place, np.concatenate([n for _, n in parts]))
+        up_to = np.cumsum(total)
         before = np.r_[0, up_to][np.searchsorted(seconds, seconds - pause)]
         silent = np.r_[np.diff(seconds) > pause, False] & (seconds > settled)
         alert = silent & (up_to - before >= busy)
@@ -125,8 +128,8 @@ def _follow_client(pause: int, busy: int, delay: int) -> Callable[[tuple, Iterat
         if silent.any():
             settled = int(seconds[silent][-1])
         last = int(seconds[-1])
-        recent = total[seconds >= min(last, max(watermark, int(seconds[0]))) - pause]
-        state.update((recent.index.tolist(), recent.tolist(), settled))
+        recent = seconds >= min(last, max(watermark, int(seconds[0]))) - pause
+        state.update((seconds[recent].tolist(), total[recent].tolist(), settled))
         # The latest time of all clients lies ``delay`` before the watermark, so the client's pause is over that much earlier.
         state.setTimeoutTimestamp(max((last + pause - delay) * 1000, state.getCurrentWatermarkMs() + 1))
 

@@ -19,7 +19,7 @@ def requests(spark, rows):
 
 def random_requests(seed, n=400):
     rng = random.Random(seed)
-    rows = [(rng.choice("abcdefgh"), rng.randrange(60) * 3600 + rng.randrange(900), rng.choice("1234567"), rng.choice([None, False, False, True])) for _ in range(n)]
+    rows = [(rng.choice("abcdefgh"), rng.randrange(24) * 7200 + rng.randrange(900), rng.choice("1234567"), rng.choice([None, False, False, True])) for _ in range(n)]
     return rows + rows[:20] + [(None, 5, "1", None), ("a", None, "1", None), ("a", 7, None, None)]
 
 
