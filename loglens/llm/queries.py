@@ -33,11 +33,12 @@ ALLOWED_URLS = ["example.net/en/", "org/fr/"]
 def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its url: page_id, host, path, rule, verdict, mined_tokens, confidence.
 
-    A page whose document is labelled toxic or of low quality is a bad example to learn from.
+    What the given rules agree on, such as a section that they block on several sites, is
+    mined and applied to the urls that none of them fits.
     """
     pages = read_table(spark, root, "pages").select("page_id", "url")
-    labels = read_table(spark, root, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
-    mined = url_filter.mine_url_rules(pages.join(labels, F.col("page_id") == F.col("doc_id")))
+    examples = url_filter.labelled_by_rules(pages, BLOCKED_URLS, ALLOWED_URLS)
+    mined = url_filter.mine_url_rules(examples, min_support=0.01, min_confidence=0.95)
     return url_filter.judge_urls(pages, mined, BLOCKED_URLS, ALLOWED_URLS).drop("url")
 
 

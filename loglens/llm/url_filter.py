@@ -1,9 +1,11 @@
 """Judge urls by given rules first, then by associations mined from labelled urls.
 
 FP-growth finds combinations of url tokens that go with a bad label often
-enough (support) and reliably enough (confidence).  Matching uses an inverted
-index: each mined rule is filed under its rarest token, a url looks up its own
-tokens, and a found rule fits if the url has all its tokens.
+enough (support) and reliably enough (confidence).  The urls that given rules
+judge are labelled examples: what several rules agree on is carried over to the
+urls that none of them fits.  Matching uses an inverted index: each mined rule
+is filed under its rarest token, a url looks up its own tokens, and a found rule
+fits if the url has all its tokens.
 """
 
 from __future__ import annotations
@@ -36,10 +38,10 @@ def _after_scheme(url: Column) -> Column:
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """Distinct tokens: the labels of the host, and the words of the path, each marked as such."""
+    """Distinct tokens: the words of the host, also those around a hyphen, and of the path, each marked as such."""
     words = lambda text, kind, pattern: F.transform(
         F.filter(F.split(text, pattern), lambda w: w != ""), lambda w: F.concat(F.lit(kind), w))
-    return F.array_distinct(F.concat(words(host, "host:", "\\."), words(F.lower(path), "path:", "[^\\p{L}\\p{N}]+")))
+    return F.array_distinct(F.concat(words(host, "host:", "[.-]"), words(F.lower(path), "path:", "[^\\p{L}\\p{N}]+")))
 
 
 def given_rule(host: Column, path: Column, rules: list[str]) -> Column:
@@ -55,20 +57,29 @@ def given_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
+def labelled_by_rules(pages: DataFrame, block: list[str], allow: list[str]) -> DataFrame:
+    """The urls of ``pages`` that a given rule judges: url, bad (whether it blocks them), origin (the rule)."""
+    judged = pages.select("url", given_rule(url_host(F.col("url")), url_path(F.col("url")), [*block, *allow]).alias("origin"))
+    return judged.where("origin IS NOT NULL").select("url", F.col("origin").isin(block).alias("bad"), "origin")
+
+
 def mine_url_rules(
     labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.7, min_examples: int = 20
 ) -> DataFrame:
-    """Token combinations that predict a bad label; ``labelled`` has columns url and bad.
+    """Token combinations that predict a bad label; ``labelled`` has columns url and bad, and may have origin.
 
     A rule needs a share of ``min_support`` of the labelled urls and ``min_examples``
-    of them, so that a few urls prove nothing in a small table either.
+    of them, so that a few urls prove nothing in a small table either.  Where labels name
+    their origin, each token of a rule must occur under two origins at least: what is
+    known from one origin alone only repeats it.
     Columns: tokens, confidence, support, key (the rarest token).  Rows without a url
     or a label teach nothing; without labelled urls there are no rules.
     """
     tokens = url_tokens(url_host(F.col("url")), url_path(F.col("url")))
+    by_origin = "origin" in labelled.columns
     baskets = cut_lineage(
         labelled.where("url IS NOT NULL AND bad IS NOT NULL").select(
-            F.concat(tokens, F.when(F.col("bad").cast("boolean"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")))
+            F.col("origin") if by_origin else F.lit(None).cast("string").alias("origin"), F.concat(tokens, F.when(F.col("bad").cast("boolean"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")))
     none = "tokens array<string>, confidence double, support double, key string"
     examples = baskets.count()
     if examples < min_examples:
@@ -77,13 +88,18 @@ def mine_url_rules(
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(
         F.col("antecedent").alias("tokens"), "confidence", "support")
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("_token"), "freq")
+    if by_origin:
+        origins = baskets.select(F.explode("items").alias("_token"), "origin").groupBy("_token").agg(
+            F.min("origin").alias("_least"), F.max("origin").alias("_most"))
+        single = single.join(origins.where("_least != _most").select("_token"), "_token")
     filed = (
         rules.withColumn("_token", F.explode("tokens"))
         .join(single, "_token")
         .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("freq", "_token"))["_token"].alias("key"))
+        .agg(F.min(F.struct("freq", "_token"))["_token"].alias("key"), F.count(F.lit(1)).alias("_known"))
+        .where(F.col("_known") == F.size("tokens"))
     )
-    return cut_lineage(filed)
+    return cut_lineage(filed.drop("_known"))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, block: list[str], allow: list[str]) -> DataFrame:
