@@ -3,12 +3,12 @@
 Training counts n-grams per language on the executors; the model is a matrix of
 log probabilities with one row per language and one column per hash bucket.
 Its size is fixed by the number of languages and buckets, so it is broadcast,
-and each text is scored by multiplying its sparse n-gram counts with it.
+and texts are scored in batches, as one product of their sparse n-gram counts with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -22,6 +22,8 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 #: Characters scored at a time, for texts of any length.
 PIECE_CHARS = 1 << 20
+#: N-gram counts that are multiplied with the model at a time.
+BATCH_COUNTS = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -55,14 +57,35 @@ class LanguageModel:
     log_probability: np.ndarray
     n: int = 3
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability; undetermined without letters or languages."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        buckets, counts = ngram_counts(text, self.n)
-        scores = self.prior + self.log_probability[:, buckets] @ counts.astype(np.float64)
-        best = int(scores.argmax())
-        return self.languages[best], float(1 / np.exp(scores - scores[best]).sum())
+    def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """For each text, the likeliest language and its posterior probability; undetermined without letters or languages."""
+        batch: list[tuple[np.ndarray, np.ndarray] | None] = []
+        size = 0
+        for text in texts:
+            known = text and self.languages and any(map(str.isalpha, text))
+            batch.append(ngram_counts(text, self.n) if known else None)
+            size += len(batch[-1][0]) if known else 0
+            if size >= BATCH_COUNTS:
+                yield from self._score(batch)
+                batch, size = [], 0
+        yield from self._score(batch)
+
+    def _score(self, batch: list[tuple[np.ndarray, np.ndarray] | None]) -> Iterator[tuple[str, float]]:
+        """Languages of texts given as sparse rows of counts; a row without counts is undetermined."""
+        rows = [r for r in batch if r is not None]
+        if rows:
+            buckets, counts = (np.concatenate(c) for c in zip(*rows, strict=True))
+            starts = np.cumsum([0, *(len(b) for b, _ in rows[:-1])])
+            scores = np.stack([np.add.reduceat(line[buckets] * counts, starts) for line in self.log_probability]) + self.prior[:, None]
+            best = scores.argmax(axis=0)
+            certain = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
+            found = zip(best.tolist(), certain.tolist(), strict=True)
+        for row in batch:
+            if row is None:
+                yield UNDETERMINED, 0.0
+            else:
+                language, score = next(found)
+                yield self.languages[language], score
 
 
 def _most_per_language(counts: list[int], limit: int) -> float:
@@ -133,7 +156,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame(shared.value.predict(texts), columns=["lang_pred", "score"])
 
     own = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return docs.select(*own, predict("text").alias("_found")).select(*own, "_found.lang_pred", "_found.score")

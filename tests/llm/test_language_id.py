@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus import documents
+from corpus import documents, sentence
 from loglens.llm import language_id
 from loglens.llm.language_id import identify_languages, ngram_counts, train
 
@@ -49,7 +53,7 @@ def test_rare_languages_stay_in_a_bounded_sample(spark):
     texts = [f"the text {'x' * i}" for i in range(400)] + list(rare.values())
     model = train(documents(spark, texts, lang=["en"] * 400 + list(rare)), max_documents=60)
     assert model.languages == sorted(["en", *rare])
-    assert [model.predict(t)[0] for t in rare.values()] == list(rare)
+    assert [lang for lang, _ in model.predict(rare.values())] == list(rare)
     assert np.exp(model.prior) == pytest.approx([1 / 405, 400 / 405] + [1 / 405] * 4)
 
 
@@ -60,3 +64,26 @@ def test_pieces_of_a_long_text_add_up(monkeypatch):
     _, pieces = ngram_counts(text)
     assert abs(pieces.sum() - whole[1].sum()) <= 2 * len(text) // 100
     assert np.all(whole[1] > 0)
+
+
+def test_batches_equal_plain_naive_bayes(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "BATCH_COUNTS", 100)  # so that several products are needed
+    rng = random.Random(5)
+    texts = [sentence(rng, 12)[::step] for _ in range(30) for step in (1, -1)]
+    langs = ["forth", "back"] * 30
+    model = train(documents(spark, texts[:40], lang=langs[:40]))
+
+    grams = lambda text: Counter(dict(zip(*(x.tolist() for x in ngram_counts(text)), strict=True)))
+    seen = {lang: sum((grams(t) for t, x in zip(texts[:40], langs) if x == lang), Counter()) for lang in ("back", "forth")}
+    mixed = [t[:15] + u[:15] for t, u in zip(texts[40:], texts[41:])]
+    odd = [None, "", "12 !?"]
+    for text, (lang, score) in zip([*mixed, *odd], model.predict([*mixed, *odd]), strict=True):
+        if text in odd:
+            assert (lang, score) == ("und", 0.0)
+            continue
+        log = {
+            x: math.log(0.5) + sum(k * math.log((c[g] + 0.5) / (c.total() + 0.5 * language_id.BUCKETS)) for g, k in grams(text).items())
+            for x, c in seen.items()
+        }
+        assert lang == max(log, key=log.get)
+        assert score == pytest.approx(1 / sum(math.exp(v - log[lang]) for v in log.values()))
