@@ -70,7 +70,7 @@ def mine_url_rules(
 
     A rule needs a share of ``min_support`` of the labelled urls and ``min_examples``
     of them, so that a few urls prove nothing in a small table either.  Where labels name
-    their origin, each token of a rule must occur under two origins at least: what is
+    their origin, the bad urls behind a rule must have two origins at least: what is
     known from one origin alone only repeats it.
     Columns: tokens, confidence, support, key (the rarest token).  Rows without a url
     or a label teach nothing; without labelled urls there are no rules.
@@ -88,18 +88,18 @@ def mine_url_rules(
     rules = model.associationRules.where(F.array_contains("consequent", BAD)).select(
         F.col("antecedent").alias("tokens"), "confidence", "support")
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("_token"), "freq")
-    if by_origin:
-        origins = baskets.select(F.explode("items").alias("_token"), "origin").groupBy("_token").agg(
-            F.min("origin").alias("_least"), F.max("origin").alias("_most"))
-        single = single.join(origins.where("_least != _most").select("_token"), "_token")
-    filed = (
+    filed = cut_lineage(
         rules.withColumn("_token", F.explode("tokens"))
         .join(single, "_token")
         .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("freq", "_token"))["_token"].alias("key"), F.count(F.lit(1)).alias("_known"))
-        .where(F.col("_known") == F.size("tokens"))
+        .agg(F.min(F.struct("freq", "_token"))["_token"].alias("key"))
     )
-    return cut_lineage(filed.drop("_known"))
+    if not by_origin:
+        return filed
+    bad = baskets.where(F.array_contains("items", BAD)).select("items", "origin", F.explode("items").alias("key"))
+    behind = bad.join(broadcast_if_small(filed, BROADCAST_RULES), "key").where(F.size(F.array_except("tokens", "items")) == 0)
+    origins = behind.groupBy("tokens").agg(F.min("origin").alias("_least"), F.max("origin").alias("_most"))
+    return cut_lineage(filed.join(origins.where("_least != _most").select("tokens"), "tokens"))
 
 
 def judge_urls(pages: DataFrame, mined: DataFrame, block: list[str], allow: list[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def test_rules_learned_from_judged_urls_hold_on_hidden_ones(spark):
     mined = mine_url_rules(labelled_by_rules(shown, BLOCK, ALLOW), 0.01, 0.95)
     # Both blocking rules cover German pages; Spanish ones are known from one rule alone.
     assert ["path:de"] in [r.tokens for r in mined.collect()]
-    assert not [r for r in mined.collect() if {"host:com", "path:es"} & set(r.tokens)]
+    assert not [r for r in mined.collect() if "path:de" not in r.tokens]
     truth = {r.url: r.bad for r in labelled_by_rules(hidden, BLOCK, ALLOW).collect()}
     judged = judge_urls(hidden, mined, [], []).collect()
     blocked = [r for r in judged if r.verdict == "block"]
