@@ -74,15 +74,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
+#: A lookup whose rows take more than this as text is not broadcast, however few they are.
+MAX_BROADCAST_BYTES = 256 << 20
 
-    The check runs a bounded count (``limit(max_rows + 1)``), so it stops early on
-    a large input; above the bound the join falls back to a shuffle join, which
-    adaptive execution can still split when a key is skewed.
+
+def _is_small(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows and ``max_bytes`` bytes; stops counting beyond the rows."""
+    sizes = df.select(F.octet_length(F.struct("*").cast("string")).alias("size")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count(F.lit(1)), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    Above either bound the join falls back to a shuffle join, which adaptive
+    execution can still split when a key is skewed.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if _is_small(df, max_rows, max_bytes) else df
 
 
 @dataclass(frozen=True)
@@ -97,7 +106,7 @@ class Lookup:
         self.cached.unpersist()
 
 
-def cached_lookup(df: DataFrame, max_broadcast_rows: int) -> Lookup:
+def cached_lookup(df: DataFrame, max_broadcast_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> Lookup:
     """Materialise a derived lookup in memory once, and hint a broadcast if its exact size allows.
 
     Lookups built here (range indexes, deduplicated names) have short lineage, a
@@ -105,8 +114,7 @@ def cached_lookup(df: DataFrame, max_broadcast_rows: int) -> Lookup:
     Callers release the lookup when done with it.
     """
     cached = df.cache()
-    frame = F.broadcast(cached) if cached.count() <= max_broadcast_rows else cached
-    return Lookup(frame, cached)
+    return Lookup(broadcast_if_small(cached, max_broadcast_rows, max_bytes), cached)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

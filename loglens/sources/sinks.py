@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import time
+import uuid
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +78,54 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
+def compact_batches(
+    spark: SparkSession, target: str, schema: T.StructType, latest: Callable[[DataFrame], DataFrame], below: int
+) -> int | None:
+    """Gather the batches of a live store in one table, so that readers need not open a folder for each.
+
+    ``latest`` reduces stored rows to the last of each key.  The table holds all batches up to the last
+    but one with an id under ``below``; the last may still be written.  It lies beside the store, in a
+    folder for each day of column ``start``, and counts once it is listed as complete, so a failed run
+    changes nothing.  The store itself stays as it is.  Returns the last batch gathered, null if none is new.
+    """
+    done = last_compacted(spark, target)
+    after = -1 if done is None else done["upto"]
+    ids = read_batches(spark, target, schema).where((F.col("batch_id") < below) & (F.col("batch_id") > after)).select("batch_id")
+    newest = [r["batch_id"] for r in ids.distinct().orderBy(F.desc("batch_id")).limit(2).collect()]
+    if len(newest) < 2:
+        return None
+    rows = latest(read_compacted_batches(spark, target, schema).where(F.col("batch_id") <= newest[1]))
+    folder = f"{target}-compacted/rows-{uuid.uuid4().hex[:12]}"
+    # Rebalanced, so that days have few files each and a large day is split over tasks.
+    by_day = rows.select(*schema.fieldNames(), F.to_date("start").alias("day")).hint("rebalance", "day")
+    by_day.write.partitionBy("day").parquet(folder)
+    listed = spark.range(1).select(F.lit(newest[1]).cast("long").alias("upto"), F.lit(folder).alias("folder"))
+    listed.write.mode("append").parquet(f"{target}-compacted/complete")
+    return newest[1]
+
+
+def last_compacted(spark: SparkSession, target: str) -> Row | None:
+    """The newest complete table of gathered batches: upto, folder."""
+    try:
+        return spark.read.schema("upto long, folder string").parquet(f"{target}-compacted/complete").orderBy(F.desc("upto")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_compacted_batches(spark: SparkSession, target: str, schema: T.StructType, since: date | None = None) -> DataFrame:
+    """A store of single batches, with gathered batches read from their table; from day ``since`` on, if given."""
+    batches = read_batches(spark, target, schema)
+    done = last_compacted(spark, target)
+    if done is not None:
+        gathered = spark.read.schema(T.StructType([*schema.fields, T.StructField("day", T.DateType())])).parquet(done["folder"])
+        if since is not None:
+            gathered = gathered.where(F.col("day") >= F.lit(since))
+        batches = batches.where(F.col("batch_id") > done["upto"]).unionByName(gathered.drop("day"))
+    return batches if since is None else batches.where(F.to_date("start") >= F.lit(since))
+
+
 def write_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
     """Create or replace a stored table with ``df``'s columns and types."""
     writer = df.write.mode("overwrite")

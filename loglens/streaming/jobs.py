@@ -11,6 +11,7 @@ the latest batch per key.  The ``run_*`` functions start a query; the
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,13 +117,25 @@ def run_request_counts(
     return start_query(writer, checkpoint, name, trigger)
 
 
-def request_counts_result(spark: SparkSession, target: str) -> DataFrame:
-    """The stored counts read correctly: the latest running total per (ip, cik, start)."""
-    stored = sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA)
-    latest = counts.latest_rows(
-        stored, ["ip", "cik", "start"], ["batch_id", "req_count", "region_id"], ["company"]
-    )
-    return latest.select("ip", "cik", "start", "req_count", "region_id", "company")
+def _latest_counts(stored: DataFrame) -> DataFrame:
+    """The last stored row of each (ip, cik, start)."""
+    return counts.latest_rows(
+        stored, ["ip", "cik", "start"], ["batch_id", "req_count", "region_id"], ["company", "n_events"])
+
+
+def request_counts_result(spark: SparkSession, target: str, since: date | None = None) -> DataFrame:
+    """The stored counts read correctly: the latest running total per (ip, cik, start), from day ``since`` on."""
+    stored = sinks.read_compacted_batches(spark, target, REQUEST_COUNTS_SCHEMA, since)
+    return _latest_counts(stored).select("ip", "cik", "start", "req_count", "region_id", "company")
+
+
+def compact_request_counts(spark: SparkSession, target: str) -> int | None:
+    """Gather the latest counts in one table by day, which readers then use in place of the batches in it.
+
+    It may run beside the stream, say once a day; windows that are still open go on in later batches.
+    Repairs stay outside.  Returns the last batch gathered, null if there was nothing new.
+    """
+    return sinks.compact_batches(spark, target, REQUEST_COUNTS_SCHEMA, _latest_counts, FIRST_REPAIR)
 
 
 def request_count_updates(spark: SparkSession, target: str) -> DataFrame:
@@ -147,7 +160,7 @@ def late_events(spark: SparkSession, target: str, events: DataFrame) -> DataFram
     latest stored count does not hold were dropped; events without a valid time are in no window.
     Columns: minute, events, dropped.
     """
-    windows = _with_late_events(sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA), events)
+    windows = _with_late_events(sinks.read_compacted_batches(spark, target, REQUEST_COUNTS_SCHEMA), events)
     return windows.groupBy(F.date_trunc("minute", "start").alias("minute")).agg(
         F.sum("n_events").alias("events"), F.sum(F.col("n_events") - F.coalesce("counted", F.lit(0))).alias("dropped"))
 
@@ -163,7 +176,7 @@ def repair_late_counts(spark: SparkSession, target: str, events: DataFrame, regi
     missing are written, with their full counts and as one more batch.  The watermark has passed them, so the
     stream does not write them again.  Where nothing is missing, as after a repair, nothing is written.
     """
-    stored = sinks.read_batches(spark, target, REQUEST_COUNTS_SCHEMA)
+    stored = sinks.read_compacted_batches(spark, target, REQUEST_COUNTS_SCHEMA)
     lacking = _with_late_events(stored, events).where("n_events > coalesce(counted, 0)").select("ip", "cik", "start", "req_count", "n_events")
     located = geolocate(lacking.withColumn("ip_num", ip_to_number("ip")), region_index)
     repaired = cut_lineage(located.join(companies, "cik", "left").select(

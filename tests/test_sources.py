@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from loglens.operators.events import to_wire_messages
+from loglens.session import broadcast_if_small
 from loglens.sources import sinks
 from loglens.sources.tables import LOG_COLUMNS, read_access_log_csv, scan_access_log
 from loglens.sources.topic import publish_events
@@ -42,3 +43,11 @@ def test_append_keeps_every_row_and_batches_replace(spark, scratch):
     sinks.store_batches(df, str(scratch / "b"))
     sinks.store_batches(df, str(scratch / "b"))
     assert sinks.read_stored_batches(spark, str(scratch / "b"), sinks.COUNTS_SCHEMA).count() == 1
+
+
+def test_lookups_are_broadcast_within_rows_and_bytes_only(spark):
+    names = spark.createDataFrame([(str(i), "x" * 1000) for i in range(100)], "cik string, name string")
+    hinted = lambda *bounds: "broadcast" in broadcast_if_small(names, *bounds)._jdf.queryExecution().logical().toString().lower()
+    assert hinted(100) and hinted(100, 200_000)
+    assert not hinted(99) and not hinted(100, 50_000)
+    assert broadcast_if_small(names.limit(0), 0, 0).count() == 0

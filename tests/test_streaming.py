@@ -113,6 +113,32 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, scratch):
     assert got == expected
 
 
+def test_gathering_batches_changes_no_count(spark, scratch):
+    out = str(scratch / "out")
+    read = lambda **since: sorted(tuple(r) for r in jobs.request_counts_result(spark, out, **since).collect())
+    day = 86_400
+    offset = write_batches(scratch / "in", [[0, 0], [0, 1], [day], [day, day + 1]])
+    run_counts(spark, scratch / "in", scratch / "out", scratch / "cp")
+    before = read()
+    assert jobs.compact_request_counts(spark, out) is not None and read() == before
+    # The newest batch stays outside, so there is nothing new to gather until the stream goes on.
+    assert jobs.compact_request_counts(spark, out) is None
+    tomorrow = (BASE + dt.timedelta(days=1)).date()
+    assert read(since=tomorrow) == [r for r in before if r[2].date() >= tomorrow] != before
+
+    write_batches(scratch / "in", [[day + 1, 50], [day + 2], [day + 2]], first_offset=offset, first_file=4)
+    run_counts(spark, scratch / "in", scratch / "out", scratch / "cp")
+    after = read()
+    assert {r[2]: r[3] for r in after}[BASE + dt.timedelta(seconds=day + 1)] == 2
+    # A repair made before the next gathering still counts after it.
+    events = decode_events(spark.read.parquet(str(scratch / "in")), keep=())
+    companies, index = lookups(spark)
+    assert jobs.repair_late_counts(spark, out, events, index, companies) == 1
+    repaired = read()
+    assert len(repaired) == len(after) + 1
+    assert jobs.compact_request_counts(spark, out) is not None and read() == repaired
+
+
 def test_replayed_batch_replaces_itself(spark, scratch):
     batch = spark.createDataFrame([("a", "1", BASE, 2, None, None)], "ip string, cik string, start timestamp, req_count bigint, region_id bigint, batch_id bigint")
     sinks.store_batch(batch, 3, str(scratch / "store"))
