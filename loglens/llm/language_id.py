@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 #: Characters scored at a time, for texts of any length.
 PIECE_CHARS = 1 << 20
 #: N-gram counts that are multiplied with the model at a time.
-BATCH_COUNTS = 1 << 20
+BATCH_COUNTS = 1 << 17
 
 
 @lru_cache(maxsize=1)
