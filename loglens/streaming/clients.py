@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -64,6 +64,8 @@ def run_recovered_failures(
     Two streams of the same log meet on client and company.  Both sides forget a request
     once the watermark, ``delay`` behind the latest time, has passed it by ``bound``.  Each
     second counts once on either side, so a busy client adds at most one pair for each second of the bound.
+    They also meet on the span of time, as long as the bound, that the success lies in: a failure
+    is compared with two spans and not with all that the client ever requested of the company.
     """
     requests = client_requests(log).where("ip IS NOT NULL AND cik IS NOT NULL AND ts IS NOT NULL").withWatermark("ts", _interval(delay))
 
@@ -74,9 +76,14 @@ def run_recovered_failures(
 
     failed = seconds("code BETWEEN 400 AND 599", "failed_at", "ip", "cik")
     passed = seconds("code BETWEEN 200 AND 299", "recovered_at", "ip_after", "cik_after")
+
+    def span(at: str) -> Column:
+        return F.floor(F.unix_millis(at) / max(1, bound // dt.timedelta(milliseconds=1)))
+
+    failed = failed.withColumn("span", F.explode(F.array(span("failed_at"), span("failed_at") + 1)))
     pairs = failed.join(
-        passed,
-        (F.col("ip") == F.col("ip_after")) & (F.col("cik") == F.col("cik_after"))
+        passed.withColumn("span_after", span("recovered_at")),
+        (F.col("ip") == F.col("ip_after")) & (F.col("cik") == F.col("cik_after")) & (F.col("span") == F.col("span_after"))
         & (F.col("recovered_at") > F.col("failed_at")) & (F.col("recovered_at") <= F.col("failed_at") + F.lit(bound)))
 
     def earliest(batch: DataFrame) -> DataFrame:

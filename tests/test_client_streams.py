@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -78,6 +79,24 @@ def test_requests_are_forgotten_after_the_bound(spark, scratch):
     assert states[-1] == 2 * 2
 
 
+def test_a_failure_meets_only_successes_of_its_time(spark, scratch):
+    plans = []
+
+    def run(log, out, cp):
+        query = clients.run_recovered_failures(log, out, cp, trigger=NOW)
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+        return query
+
+    minutes = range(0, 6000, 60)
+    files = [[("a", s, "7", "404") for s in minutes] + [("a", s + 59 + s // 60 % 2, "7", "200") for s in minutes]]
+    # A success in the second of a failure does not count for it, but for the failure before.
+    found = after_each_file(spark, scratch, run, clients.recovered_failures_result, files)[-1]
+    assert found == [("a", "7", s, s + 59 + s // 60 % 2) for s in minutes]
+    keys = re.search(r"StreamingSymmetricHashJoin \[(.*?)\]", plans[-1])[1]
+    assert "span" in keys
+
+
 @pytest.mark.parametrize("delay", [0, 30])
 def test_silences_are_reported_while_they_last(spark, scratch, delay):
     busy = [("a", s, "7", "200") for s in (0, 50, 50, 100)]
