@@ -99,64 +99,79 @@ def recovered_failures_result(spark: SparkSession, target: str) -> DataFrame:
     return stored.groupBy("ip", "cik", "failed_at").agg(F.min("recovered_at").alias("recovered_at"))
 
 
-def _follow_client(pause: int, busy: int, delay: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """What happens to one client in a batch, or when its time is up; all lengths are in seconds.
+def _by_client_and_second(parts: list[pd.DataFrame]) -> pd.DataFrame:
+    """One row for each client and second, in order, with the sums of n and done."""
+    return pd.concat(parts).groupby(["ip", "second"], as_index=False)[["n", "done"]].sum()
 
-    The state holds the seconds of the client's recent requests with their numbers, and the
-    start of the last silence that was dealt with.
+
+def _follow_clients(pause: int, busy: int, delay: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """What happens to one group of clients in a batch, or when the time of one is up; all lengths are in seconds.
+
+    The state holds the seconds of the clients' recent requests with their numbers, and after which
+    of them a silence was dealt with.  A call for each client would take far longer than its work,
+    so those of one group are handled together.
     """
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known, numbers, settled = state.get if state.exists else ([], [], -(1 << 62))
-        watermark = state.getCurrentWatermarkMs() // 1000
-        if state.hasTimedOut:
-            last = known[-1]
-            if settled >= last:  # nothing that is still to come can be so old
-                state.remove()
+        watermark = state.getCurrentWatermarkMs()
+        known = state.get if state.exists else ([], [], [], [])
+        parts = [pd.DataFrame({"ip": np.array(known[0], object)} | {c: np.array(x, np.int64) for c, x in zip(("second", "n", "done"), known[1:], strict=True)})]
+        size, most = 0, 1 << 20
+        for rows in () if state.hasTimedOut else batches:
+            rows = rows[rows["second"] * 1000 >= watermark] if watermark > 0 else rows
+            parts.append(_by_client_and_second([rows[["ip", "second"]].assign(n=1, done=0)]))
+            size += len(parts[-1])
+            if size > most:  # a busy client's rows come in many parts that share their seconds
+                parts = [_by_client_and_second(parts)]
+                size, most = 0, max(most, len(parts[0]))
+        table = _by_client_and_second(parts)
+        if not table.empty:
+            second, number, done = (table[c].to_numpy(np.int64) for c in ("second", "n", "done"))
+            client = pd.factorize(table["ip"])[0]
+            is_last = np.r_[client[1:] != client[:-1], True]
+            # The latest time known of any client: the watermark lies ``delay`` before that of earlier batches.
+            latest = max(int(second.max()), -(-watermark // 1000) + delay if watermark > 0 else int(second.max()))
+            silent = np.where(is_last, latest, np.r_[second[1:], 0]) - second > pause
+            # The clients' times are laid end to end, so that one search finds where each request's pause begins.
+            start = int(second.min()) - pause
+            line = client * (int(second.max()) - start + 1) + second - start
+            up_to = np.r_[0, np.cumsum(number)]
+            requests = up_to[1:] - up_to[np.searchsorted(line, line - pause)]
+            alert = silent & (done == 0) & (requests >= busy)
+            if alert.any():
+                yield pd.DataFrame({"ip": table["ip"][alert], "second": second[alert], "req_count": requests[alert]})
+            done = (silent | (done > 0)).astype(np.int64)
+            # What is still to come is at most ``delay`` older than the latest time.
+            last, waits = second[is_last], done[is_last] == 0
+            needed = np.where(waits, np.minimum(last, latest - delay), latest - delay) - pause
+            recent = second >= needed[client]
+            if recent.any():
+                state.update((table["ip"][recent].tolist(), *(x[recent].tolist() for x in (second, number, done))))
+                due = (last + pause - np.where(waits, delay, 0))[np.unique(client[recent])].min()
+                state.setTimeoutTimestamp(max(int(due) * 1000, watermark + 1))
                 return
-            requests = sum(n for s, n in zip(known, numbers, strict=True) if s >= last - pause)
-            if requests >= busy:
-                yield pd.DataFrame({"ip": [key[0]], "second": [last], "req_count": [requests]})
-            state.update((known, numbers, last))
-            state.setTimeoutTimestamp(max(last + pause, watermark + 1) * 1000)
-            return
-        parts = [(np.array(known, np.int64), np.array(numbers, np.int64))]
-        # A busy client's rows come in several parts, of which one row for each second is kept.
-        parts += [np.unique(rows["second"].to_numpy(), return_counts=True) for rows in batches]
-        seconds, place = np.unique(np.concatenate([s for s, _ in parts]), return_inverse=True)
-        total = np.zeros(len(seconds), np.int64)
-        np.add.at(total, place, np.concatenate([n for _, n in parts]))
-        up_to = np.cumsum(total)
-        before = np.r_[0, up_to][np.searchsorted(seconds, seconds - pause)]
-        silent = np.r_[np.diff(seconds) > pause, False] & (seconds > settled)
-        alert = silent & (up_to - before >= busy)
-        if alert.any():
-            yield pd.DataFrame({"ip": key[0], "second": seconds[alert], "req_count": (up_to - before)[alert]})
-        if silent.any():
-            settled = int(seconds[silent][-1])
-        last = int(seconds[-1])
-        recent = seconds >= min(last, max(watermark, int(seconds[0]))) - pause
-        state.update((seconds[recent].tolist(), total[recent].tolist(), settled))
-        # The latest time of all clients lies ``delay`` before the watermark, so the client's pause is over that much earlier.
-        state.setTimeoutTimestamp(max((last + pause - delay) * 1000, state.getCurrentWatermarkMs() + 1))
+        if state.exists:
+            state.remove()
 
     return follow
 
 
 def run_silent_clients(
     log: DataFrame, target: str, checkpoint: str, pause: dt.timedelta = dt.timedelta(minutes=10), busy: int = 20,
-    delay: dt.timedelta = dt.timedelta(minutes=1), trigger: dict | None = None, name: str = "silent_clients",
+    delay: dt.timedelta = dt.timedelta(minutes=1), trigger: dict | None = None, name: str = "silent_clients", groups: int = 1024,
 ) -> StreamingQuery:
     """Alert once when a client with at least ``busy`` requests makes none for longer than ``pause``.
 
     The alert comes from a timer as soon as other clients' requests show that the time is
     over, not at the client's next request.  ``pause`` is in whole seconds.  Rows may come up to ``delay``
-    late, which is less than ``pause``; older ones are dropped.
+    late, which is less than ``pause``; older ones are dropped.  Clients are dealt into ``groups``
+    by their address; a checkpoint goes on with the number that it began with.
     """
-    requests = client_requests(log).where("ip IS NOT NULL AND ts IS NOT NULL").select("ip", "ts", F.unix_seconds("ts").alias("second"))
-    follow = _follow_client(*(int(x.total_seconds()) if isinstance(x, dt.timedelta) else x for x in (pause, busy, delay)))
-    alerts = requests.withWatermark("ts", _interval(delay)).groupBy("ip").applyInPandasWithState(
-        follow, "ip string, second long, req_count long", "seconds array<long>, numbers array<long>, settled long",
+    requests = client_requests(log).where("ip IS NOT NULL AND ts IS NOT NULL").select(
+        "ip", "ts", F.unix_seconds("ts").alias("second"), F.pmod(F.xxhash64("ip"), F.lit(groups)).alias("group"))
+    follow = _follow_clients(*(int(x.total_seconds()) if isinstance(x, dt.timedelta) else x for x in (pause, busy, delay)))
+    alerts = requests.withWatermark("ts", _interval(delay)).groupBy("group").applyInPandasWithState(
+        follow, "ip string, second long, req_count long", "ips array<string>, seconds array<long>, numbers array<long>, done array<long>",
         "append", GroupStateTimeout.EventTimeTimeout)
 
     def shape(batch: DataFrame) -> DataFrame:

@@ -112,3 +112,22 @@ def test_silences_are_reported_while_they_last(spark, scratch, delay):
     found = after_each_file(spark, scratch, run, clients.silent_clients_result, files)
     first = [("a", 100, 4)]
     assert found == [[], [], first, first, [*first, ("a", 299, 3), ("b", 290, 3)]]
+
+
+def test_clients_are_followed_in_groups(spark, scratch):
+    names = [f"c{n}" for n in range(3000)]
+    files = [
+        [(ip, second, "7", "200") for ip in names for second in (0, 5)] + [("late", 300, "7", "200")],
+        [(ip, 310, "7", "200") for ip in names],
+    ]
+    states = []
+
+    def run(log, out, cp):
+        query = clients.run_silent_clients(log, out, cp, pause=dt.timedelta(seconds=100), busy=2, delay=dt.timedelta(0), trigger=NOW)
+        query.awaitTermination()
+        states.append(query.lastProgress.stateOperators[0].numRowsTotal)
+        return query
+
+    found = after_each_file(spark, scratch, run, clients.silent_clients_result, files)
+    assert found == [sorted((ip, 5, 2) for ip in names)] * 2
+    assert states[-1] <= 1024
