@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from loglens.operators import clustering, graph, sketches
+from loglens.operators import clustering, components, graph, sketches
+from loglens.session import cut_lineage
 
 
 def visits_df(spark, pairs):
@@ -95,3 +96,18 @@ def test_sketches_within_bounds(spark):
     assert all(abs(approx[c] - exact[c]) <= 0.05 * exact[c] for c in exact)
     hitters = {r.ip: r.approx_share for r in sketches.heavy_hitter_ips(df).collect()}
     assert set(hitters) == {"hot"} and abs(hitters["hot"] - 0.2) < 1e-9
+
+
+def test_components_of_a_dense_graph_carry_few_edges(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        sizes.append(df.count())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(components, "cut_lineage", counted)
+    dense = [(f"{group}{a:02}", f"{group}{b:02}") for group in "xy" for a in range(40) for b in range(a)]
+    edges = spark.createDataFrame([*dense, ("x07", "z"), ("w", "w"), (None, "y01")], "a string, b string")
+    found = {r.node: r.component for r in components.connected_components(edges, "a", "b").collect()}
+    assert found == {f"{group}{n:02}": f"{group}00" for group in "xy" for n in range(40)} | {"z": "x00"}
+    assert max(sizes) <= 2 * len(found)
