@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.session import cut_lineage
+from loglens.session import cut_lineage, hand_over_few_texts
 
 PRIME = (1 << 31) - 1
 #: The points at which texts are evaluated.
@@ -121,6 +121,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Should texts with one fingerprint ever differ, their group is split by SHA-256.
     """
+    hand_over_few_texts(docs.sparkSession)
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised(F.col("text")).alias("text"))
     texts = text.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.col("text").cast("binary").alias("text"))
     marks = cut_lineage(texts.mapInArrow(_mark, "doc_id long, text_sha256 string, high long, low long, n_bytes long"))

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import hand_over_few_texts
+
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 #: Characters scored at a time, for texts of any length.
@@ -121,6 +123,7 @@ def train(labelled: DataFrame, n: int = 3, max_documents: int = 200_000, max_lan
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(seen)), pa.array(seen), pa.array(total[seen])], names=["lang", "bucket", "n"])
 
+    hand_over_few_texts(labelled.sparkSession)
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("text", "lang")
     per_language = known.groupBy("lang").count().limit(max_languages + 1).collect()
     if len(per_language) > max_languages:
@@ -151,6 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``und`` with score 0.  All rows and columns come back; columns that are called
     lang_pred or score are replaced.
     """
+    hand_over_few_texts(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.session import stored
+from loglens.session import hand_over_few_texts, stored
 
 SEQUENCE_TOKENS = 2048
-#: Parts of texts whose token ids a worker remembers (about 200 bytes each); beyond that it starts afresh.
-REMEMBERED_PARTS = 1_000_000
+#: Parts of texts whose token ids a worker remembers (about 150 bytes each); beyond that it forgets those not seen lately.
+REMEMBERED_PARTS = 400_000
 #: Rows of one length that are ranked together; more are dealt into several parts.
 RANKED_ROWS = 50_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -68,6 +68,7 @@ class WordTokens:
         # Characters newer than Python's tables, which the tokenizer may know: those up to U+FFFF, and all.
         self.unknown = [re.compile(f"[{''.join(_unassigned(top))}]") for top in (0xFFFF, 0x10FFFF)]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, part: str) -> bytes:
         plain = part.isascii() and part.isalpha()
@@ -88,9 +89,11 @@ class WordTokens:
         except KeyError:
             pass
         different = set(parts)
-        if len(known) + len(different) > REMEMBERED_PARTS:
-            known.clear()
-        known.update((p, self._encode(p)) for p in different.difference(known))
+        if len(known) + len(different) > REMEMBERED_PARTS // 2:
+            self.older, self.known = known, {}
+            known = self.known
+        older = self.older
+        known.update((p, older.get(p) or self._encode(p)) for p in different.difference(known))
         return b"".join([known[p] for p in parts])
 
 
@@ -130,6 +133,7 @@ def token_pieces(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
+    hand_over_few_texts(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     return texts.mapInArrow(cut, PIECES)
@@ -182,7 +186,9 @@ def pack(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame
             at += length * times
         base += packs
     spark = pieces.sparkSession
-    places = spark.createDataFrame(slots, "_length long, _from long, _to long, _times long, _base long, _at long")
+    columns = np.array(slots, np.int64).reshape(-1, 6).T
+    # As an Arrow table, which executors read without Python workers of their own for it.
+    places = spark.createDataFrame(pa.table([*columns], names=["_length", "_from", "_to", "_times", "_base", "_at"]))
 
     # Rank among pieces of equal length: a common length is dealt into parts, each ranked after those before it.
     parts = -(-max(histogram.values(), default=1) // RANKED_ROWS)

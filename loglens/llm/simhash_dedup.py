@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.components import connected_components
-from loglens.session import cut_lineage
+from loglens.session import cut_lineage, hand_over_few_texts
 
 #: x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, a generator of the (23, 12) Golay code.
 GENERATOR = 0b101011100011
@@ -76,6 +76,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
                 [batch["doc_id"], batch["text_hash"], pa.array(np.array(bits, np.uint64).view(np.int64))],
                 names=["doc_id", "text_hash", "fingerprint"])
 
+    hand_over_few_texts(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), text_hash(F.col("text")).alias("text_hash"),
         F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))

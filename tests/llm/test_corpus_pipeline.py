@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
@@ -41,3 +43,21 @@ def test_empty_table_passes_all_stages(spark):
     for _, stage in pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.collect() == []
+
+
+@pytest.mark.parametrize("name", ["language", "exact copies", "near copies", "packing"])
+def test_workers_get_few_megabytes_of_text_at_a_time(spark, name):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(key)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    try:
+        dict(pipeline.STAGES)[name](spark, documents(spark, ["a few words", "some other words"]), "")
+        texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))  # 30 MB
+        found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) >= 30_000_000 and max(found) < 5_000_000
+    finally:
+        spark.conf.unset(key)
