drop_unlocated: number each address once, not again in filters

Symptom: drop_unlocated spent about 70 microseconds of CPU on each request of the log, nearly all of it in the one stage that scans the log and looks addresses up.
Evidence: An inner join on a key that may be null makes Spark filter for nulls before it. Those filters repeated the whole expression that turns the text of an address into a number, once for each mention of one of its parts. That stage took 200 s of task time for 2.8 million requests.
Fix: Inner range lookups give an address without a number the key -1, which no range holds, so that there is no null to filter. Should the range table be too large to broadcast, such rows now go through the shuffle of the join; before, they were dropped ahead of it.
Effect: at 1 GB of input CPU 2332 -> 252 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 214 -> 9 s, peak JVM execution memory of a task 217 -> 217 MB; at 6 GB of input CPU 12653 -> 603 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 317 -> 14 s, peak JVM execution memory of a task 217 -> 217 MB; with hot keys, at 1 GB of input CPU 2286 -> 251 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 196 -> 9 s, peak JVM execution memory of a task 217 -> 217 MB.

@@ -328,6 +328,10 @@ def join_index(
     if not isinstance(index, PreparedIndex):
         index = prepare_index(index, max_broadcast_rows, bucket_bits, fine_bits, cache=False)
     key = F.col(ip_num) if isinstance(ip_num, str) else ip_num
+    if how == "inner":
+        # No segment holds -1.  With a key that may be null, Spark puts filters for it before the
+        # join, and these work the number out from its text again for every mention of a part.
+        key = F.coalesce(key, F.lit(-1))
     coarse_key = F.shiftright(key, bucket_bits)
     if index.dense is None:
         probe = df.withColumns({"_probe_level": F.lit(0), "_probe_key": coarse_key})

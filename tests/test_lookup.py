@@ -5,6 +5,7 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loglens.functions import ip_to_number
 from loglens.operators.lookup import floor_index, geolocate, lookup_region_id, region_index
 
 RANGE_SCHEMA = "region_id bigint, lo bigint, hi bigint, country string, state string, city string"
@@ -100,6 +101,17 @@ def test_probe_plan_is_an_equi_join_without_python(spark):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_filters_before_an_inner_lookup_do_not_number_addresses(spark):
+    ranges = spark.createDataFrame([(1, 0, 200, "A", None, None), (2, 2**32 - 9, 2**32 - 1, "B", None, None)], RANGE_SCHEMA)
+    texts = ["0.0.0.150", "0.0.0.150", "0.0.0.0", "0.0.0.201", "255.255.255.255", "1.2.3", "nodot", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "ip string").withColumn("ip_num", ip_to_number("ip"))
+    located = geolocate(df, region_index(ranges), how="inner")
+    found = sorted((r.ip, r.ip_num, r.region_id) for r in located.collect())
+    assert found == [("0.0.0.0", 0, 1), *[("0.0.0.150", 150, 1)] * 2, ("255.255.255.255", 2**32 - 1, 2)]
+    plan = located._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "split(" in line]
+
+
 @settings(max_examples=40, deadline=None)
 @given(st.integers(0, 2**32 - 1), st.integers(0, 2**32 - 1))
 def test_dyadic_blocks_tile_the_range_exactly(spark, a, b):
